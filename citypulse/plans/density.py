@@ -9,6 +9,7 @@ from citypulse.operators import density
 from citypulse.operators.spatial import locate
 from citypulse.plans import inputs
 from citypulse.sources import phones
+from citypulse.plans import reference_ctes as _q
 
 FEEDS = {"telecom": "phone_telecom", "unicom": "phone_unicom"}
 
@@ -49,3 +50,27 @@ def zone_hourly_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_rounded_cells(spark: SparkSession, data_dir: str, digits: int = 3) -> DataFrame:
     """Distinct users per 5-minute slot on coordinate cells rounded to `digits` decimals."""
     return density.density_rounded(_records(spark, data_dir), digits)
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+VISIT_COUNTS_SQL = "WITH " + _q.TELECOM + """
+SELECT slot, lon, lat, user_id, count(*) AS visits FROM phone_recs GROUP BY 1, 2, 3, 4"""
+CROWD_DENSITY_5MIN_SQL = "WITH " + _q.TELECOM + """
+SELECT slot, CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOUBLE) AS lat, users FROM (
+  SELECT slot, lon, lat, count(DISTINCT user_id) AS users FROM phone_recs GROUP BY 1, 2, 3)
+ORDER BY slot, 2, 3"""
+DENSITY_BY_DATE_SQL = "WITH " + _q.TELECOM + """
+SELECT date, slot, CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOUBLE) AS lat, users FROM (
+  SELECT CAST(regexp_extract(file, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS date, slot, lon, lat,
+         count(DISTINCT user_id) AS users
+  FROM phone_recs GROUP BY 1, 2, 3, 4)
+ORDER BY date, slot, 3, 4"""
+DENSITY_ROUNDED_CELLS_SQL = "WITH " + _q.TELECOM + """
+SELECT slot, CAST(round(CAST(lon AS DECIMAL(38, 18)), 3) AS DOUBLE) AS cell_lon,
+       CAST(round(CAST(lat AS DECIMAL(38, 18)), 3) AS DOUBLE) AS cell_lat, count(DISTINCT user_id) AS users
+FROM phone_recs GROUP BY 1, 2, 3"""
+ZONE_HOURLY_DENSITY_SQL = "WITH " + _q.TELECOM + "," + _q.polygon_edges("zone", "zone") + """,
+recs AS (SELECT user_id, time, date, CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOUBLE) AS lat FROM phone_recs),
+""" + _q.locate_points("recs", "zone", "zone", "-1", box=True).strip() + """
+SELECT r.date, CAST(hour(r.time) AS INTEGER) AS hour, z.zone, count(DISTINCT r.user_id) AS users, count(*) AS records
+FROM recs r JOIN zone_of z ON z.lon = r.lon AND z.lat = r.lat GROUP BY 1, 2, 3"""

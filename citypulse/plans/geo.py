@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citypulse.operators.spatial import grid_listing, locate, zone_index
 from citypulse.plans import inputs
 from citypulse.sources import gps
+from citypulse.plans import reference_ctes as _q
 
 
 def zones_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,13 @@ def point_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """District of every distinct GPS position of the taxi and car feeds."""
     _, didx = inputs.indexes(spark, data_dir)
     return locate(_positions(spark, data_dir), didx, "district")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each lookup returns.
+_POSITIONS = "WITH " + _q.TAXI_FIXES + "," + _q.CAR_FIXES + """,
+positions AS (SELECT lon, lat FROM taxi_fixes UNION SELECT lon, lat FROM car_fixes),
+"""
+POINT_ZONE_SQL = _POSITIONS + _q.polygon_edges("zone", "zone").strip() + "," + _q.locate_points(
+    "positions", "zone", "zone", "-1", box=True) + "SELECT lon, lat, zone FROM zone_of"
+POINT_DISTRICT_SQL = _POSITIONS + _q.polygon_edges("district", "dist").strip() + "," + _q.locate_points(
+    "positions", "dist", "district", "None", box=False) + "SELECT lon, lat, district FROM district_of"

@@ -9,6 +9,7 @@ from citypulse.functions.text import field, fields, mask_id
 from citypulse.operators.spatial import tag_zone_district
 from citypulse.plans import inputs
 from citypulse.sources import cards, gps, phones, points
+from citypulse.plans import reference_ctes as _q
 
 
 def ingest_subway_taps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +96,41 @@ def records_json(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("train_id"),
     )
     return taps.select(F.to_json(rec).alias("json"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each ingest returns.
+INGEST_SUBWAY_TAPS_SQL = "WITH " + _q.TAPS + "SELECT card_id, time, tap_in, station, line, train_id FROM subway_taps"
+INGEST_BUS_TAPS_SQL = "WITH " + _q.TAPS + """
+SELECT card_id, time, false AS tap_in, station, line, train_id, 'bus' AS mode FROM bus_taps"""
+INGEST_TELECOM_SQL = "WITH " + _q.TELECOM + "SELECT user_id, time, slot, lon, lat, date FROM phone_recs"
+INGEST_UNICOM_SQL = "WITH " + _q.UNICOM + "SELECT user_id, time, slot, lon, lat, date FROM phone_recs"
+KEYED_POINTS_SQL = """
+SELECT split_part(line, ':', 1) AS key, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS point
+FROM (SELECT line, string_split(substr(line, strpos(line, ':') + 1), '|') AS parts FROM point_lists
+      WHERE strpos(line, ':') > 0),
+     LATERAL (SELECT unnest(generate_series(1, len(parts))) AS i)"""
+MASK_CARD_IDS_SQL = """
+SELECT card_id, CASE WHEN length(card_id) >= 4 THEN right(card_id, 2) || substr(card_id, 3, length(card_id) - 4) || left(card_id, 2)
+                     WHEN length(card_id) = 3 THEN right(card_id, 2) || left(card_id, 1)
+                     ELSE card_id END AS masked
+FROM (SELECT DISTINCT string_split(line, ',')[2] AS card_id FROM card_taps WHERE len(string_split(line, ',')) >= 2)"""
+_REJECT_REASON = "CASE WHEN n < {m} THEN 'short' WHEN NOT ok_num THEN 'bad_number' ELSE 'bad_time' END"
+INGEST_REJECTS_SQL = "WITH " + _q.TAPS + "," + _q.TAXI_FIXES + "," + _q.CAR_FIXES + """,
+tel AS (SELECT string_split(line, ',') AS f, line FROM phone_telecom),
+uni AS (SELECT string_split(line, ',') AS f, line FROM phone_unicom),
+tel_p AS (SELECT line, len(f) AS n, """ + _q.DECIMAL.format(f="f[3]") + " AND " + _q.DECIMAL.format(f="f[4]") + """ AS ok_num,
+                 """ + _q.ISO_TIME.format(f="f[2]") + """ AS time FROM tel),
+uni_p AS (SELECT line, len(f) AS n, """ + _q.DECIMAL.format(f="f[4]") + " AND " + _q.DECIMAL.format(f="f[5]") + """ AS ok_num,
+                 """ + _q.ISO_TIME.format(f="f[3]") + """ AS time FROM uni)
+SELECT 'card_taps' AS feed, raw AS line, CASE WHEN n < 15 THEN 'short' ELSE 'bad_time' END AS reason
+FROM taps_all WHERE n < 5 OR (code IN ('21', '22', '31') AND (n < 15 OR time IS NULL))
+UNION ALL
+SELECT 'taxi_gps', raw, CASE WHEN len(string_split(raw, ',')) < 4 THEN 'short' WHEN NOT ok_num THEN 'bad_number' ELSE 'bad_time' END
+FROM taxi_ok WHERE NOT ok_num OR time IS NULL
+UNION ALL
+SELECT 'car_gps', raw, CASE WHEN len(string_split(raw, ',')) < 4 THEN 'short' WHEN NOT ok_num THEN 'bad_number' ELSE 'bad_time' END
+FROM car_ok WHERE NOT ok_num OR time IS NULL
+UNION ALL
+SELECT 'phone_telecom', line, """ + _REJECT_REASON.format(m=4) + """ FROM tel_p WHERE n < 4 OR NOT ok_num OR time IS NULL
+UNION ALL
+SELECT 'phone_unicom', line, """ + _REJECT_REASON.format(m=5) + """ FROM uni_p WHERE n < 5 OR NOT ok_num OR time IS NULL"""

@@ -11,6 +11,7 @@ from citypulse.operators.trips import subway_trips as pair_taps
 from citypulse.plans import inputs
 from citypulse.plans.network import DEFAULT_DISTRICT, normalise_station
 from citypulse.sources import cards, geo, network
+from citypulse.plans import reference_ctes as _q
 
 # Station pair used when none is given.
 DEFAULT_ORIGIN = "康白"
@@ -167,3 +168,67 @@ def bus_boardings_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame
     taps = cards.bus_taps(inputs.feed(spark, data_dir, "card_taps"))
     return taps.groupBy(F.col("line").alias("route"), F.to_date("time").alias("day"), F.hour("time").alias("hour")).agg(
         F.count(F.lit(1)).alias("boardings"), F.count_distinct("card_id").alias("cards"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+SUBWAY_TRIPS_SQL = "WITH " + _q.TRIPS + "SELECT card_id, o, d, start_time, end_time, trip_s FROM trips"
+IN_VEHICLE_TIME_SQL = "WITH " + _q.TRIPS + "SELECT o, d, min_trip_s, trips FROM od_min"
+OD_MEAN_TIME_SQL = "WITH " + _q.TRIPS + "SELECT o, d, avg(trip_s) AS mean_trip_s, count(*) AS trips FROM trips GROUP BY o, d"
+OD_HOUR_MATRIX_SQL = "WITH " + _q.TRIPS + """
+SELECT o, d, CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS trips, min(trip_s) AS min_trip_s,
+       avg(trip_s) AS mean_trip_s, max(trip_s) AS max_trip_s
+FROM trips GROUP BY o, d, hour(start_time)"""
+TRIP_WAITING_ROWS_SQL = "WITH " + _q.TRIPS + "SELECT card_id, o, d, start_time, trip_s, in_vehicle_s, waiting_s FROM waiting"
+SECOND_OF_DAY = "CAST(hour(start_time) * 3600 + minute(start_time) * 60 + second(start_time) AS INTEGER)"
+CITY_WAITING_BY_SECOND_SQL = "WITH " + _q.TRIPS + f"""
+SELECT {SECOND_OF_DAY} AS slot, avg(waiting_s) AS avg_waiting_s, count(*) AS trips FROM waiting GROUP BY 1"""
+WAITING_BY_HOUR_SQL = "WITH " + _q.TRIPS + """
+SELECT CAST(hour(start_time) AS INTEGER) AS slot, avg(waiting_s) AS avg_waiting_s, count(*) AS trips FROM waiting GROUP BY 1"""
+WAITING_BY_HOUR_MINUTES_SQL = "WITH " + _q.TRIPS + """,
+all_min AS (SELECT o, d, min(trip_s) AS m FROM trips_all GROUP BY o, d)
+SELECT CAST(hour(t.start_time) AS INTEGER) AS slot, avg((t.trip_s - a.m) / 60.0) AS avg_waiting_min, count(*) AS trips
+FROM trips_all t JOIN all_min a USING (o, d) GROUP BY 1"""
+TRIPS_PER_USER_SQL = "WITH " + _q.TRIPS + """
+SELECT card_id,
+       list({'o': o, 'd': d, 'start_time': start_time, 'end_time': end_time, 'trip_s': trip_s}
+            ORDER BY start_time, end_time, o, d) AS trips,
+       CAST(count(*) AS INTEGER) AS n_trips
+FROM trips GROUP BY card_id"""
+WAITING_STATION_PAIR_SQL = "WITH " + _q.TRIPS + f"""
+SELECT {SECOND_OF_DAY} AS slot, waiting_s FROM waiting WHERE o = '{DEFAULT_ORIGIN}' AND d = '{DEFAULT_DESTINATION}'"""
+WAITING_FROM_STATION_SQL = "WITH " + _q.TRIPS + f"""
+SELECT d, {SECOND_OF_DAY} AS slot, waiting_s FROM waiting WHERE o = '{DEFAULT_ORIGIN}'"""
+START_VS_TRAVEL_SQL = "WITH " + _q.TRIPS + f"""
+SELECT CAST({SECOND_OF_DAY} // 60 AS INTEGER) AS start_min, trip_s FROM trips
+WHERE o = '{DEFAULT_ORIGIN}' AND d = '{DEFAULT_DESTINATION}'"""
+WAITING_BY_DISTRICT_SQL = "WITH " + _q.TRIPS + "," + _q.DISTRICT_NAMES + "," + _q.STATION_ROWS + f""",
+members AS (SELECT * FROM subway_members WHERE district IN (SELECT district FROM district_names)),
+sides AS (
+  SELECT 'start' AS side, m.district, w.* FROM waiting w JOIN members m ON m.station = w.o
+  UNION ALL
+  SELECT 'end' AS side, m.district, w.* FROM waiting w JOIN members m ON m.station = w.d
+)
+SELECT side, district, {SECOND_OF_DAY} AS slot, avg(waiting_s) AS avg_waiting_s, count(*) AS trips
+FROM sides GROUP BY side, district, slot"""
+TAPS_IN_DISTRICT_TRIPS_SQL = "WITH " + _q.TAPS + "," + _q.STATION_ROWS + f""",
+kept AS (SELECT * FROM subway_taps WHERE station IN (SELECT station FROM subway_members WHERE district = '{DEFAULT_DISTRICT}')),
+seq AS (
+  SELECT card_id, station, tap_in, time, lag(tap_in) OVER w AS p_in, lag(station) OVER w AS p_station,
+         lag(time) OVER w AS p_time
+  FROM kept WINDOW w AS (PARTITION BY card_id ORDER BY time, train_id, raw)
+)
+SELECT card_id, p_station AS o, station AS d, p_time AS start_time, time AS end_time,
+       CAST(date_diff('second', p_time, time) AS BIGINT) AS trip_s
+FROM seq WHERE p_in AND NOT tap_in AND p_station <> station"""
+TRIP_DISTRICT_TAGS_SQL = "WITH " + _q.TRIPS + "," + _q.STATION_ROWS + """,
+sd AS (SELECT regexp_replace(name, '地铁站$', '') AS station, min(district) AS district FROM station_rows GROUP BY 1)
+SELECT t.card_id, t.o, t.d, t.start_time, t.end_time, t.trip_s, a.district AS o_district, b.district AS d_district
+FROM trips t LEFT JOIN sd a ON a.station = t.o LEFT JOIN sd b ON b.station = t.d"""
+STATION_HOURLY_FLOWS_SQL = "WITH " + _q.TAPS + """
+SELECT station, CAST(time AS DATE) AS day, CAST(hour(time) AS INTEGER) AS hour,
+       count(*) FILTER (WHERE tap_in) AS entries, count(*) FILTER (WHERE NOT tap_in) AS exits
+FROM subway_taps GROUP BY 1, 2, 3"""
+BUS_BOARDINGS_BY_ROUTE_HOUR_SQL = "WITH " + _q.TAPS + """
+SELECT line AS route, CAST(time AS DATE) AS day, CAST(hour(time) AS INTEGER) AS hour,
+       count(*) AS boardings, count(DISTINCT card_id) AS cards
+FROM bus_taps GROUP BY 1, 2, 3"""

@@ -10,6 +10,7 @@ from citypulse.operators.spatial import NO_DISTRICT
 from citypulse.plans import inputs
 from citypulse.plans.subway import trip_district_tags
 from citypulse.sources import gps
+from citypulse.plans import reference_ctes as _q
 
 
 def _taxi(spark: SparkSession, data_dir: str, with_route: bool = False) -> DataFrame:
@@ -90,3 +91,47 @@ def multimode_district_od_time(spark: SparkSession, data_dir: str) -> DataFrame:
     car = _cars(spark, data_dir).where(known).select(F.lit("car").alias("mode"), "o_district", "d_district", "trip_s")
     return sub.unionByName(taxi).unionByName(car).groupBy("mode", "o_district", "d_district").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("trip_s").alias("mean_trip_s"), F.min("trip_s").alias("min_trip_s"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+def _vehicle_sql(fixes_cte: str, fixes: str, entity: str, opens: str) -> str:
+    return (
+        "WITH " + fixes_cte + "," + _q.vehicle_trips(fixes, entity, opens) + """,
+vends AS (SELECT start_lon AS lon, start_lat AS lat FROM vsegs UNION SELECT end_lon, end_lat FROM vsegs),
+""" + _q.polygon_edges("zone", "zone").strip() + "," + _q.polygon_edges("district", "dist")
+        + "," + _q.locate_points("vends", "zone", "zone", "-1", box=True)
+        + "," + _q.locate_points("vends", "dist", "district", "None", box=False)
+        + "," + _q.vehicle_trip_table(entity)
+    )
+
+
+_TAXI = _vehicle_sql(_q.TAXI_FIXES, "taxi_fixes", "plate", "NOT occupied") + """,
+kept AS (SELECT * FROM vtrips WHERE o <> d AND trip_s > 30)
+"""
+_CAR = _vehicle_sql(_q.CAR_FIXES, "car_fixes", "car_id", "date_diff('second', p_time, time) > 30") + """,
+kept AS (SELECT * FROM vtrips WHERE o <> d)
+"""
+_VCOLS = ("start_time, end_time, trip_s, o, d, o_district, d_district, start_lon, start_lat, end_lon, end_lat, "
+          "n_points, start_slot, end_slot")
+TAXI_TRIPS_SQL = _TAXI + f"SELECT plate, {_VCOLS} FROM kept"
+CAR_SESSIONS_SQL = _CAR + f"SELECT car_id, {_VCOLS} FROM kept"
+TAXI_OD_MIN_SQL = _TAXI + "SELECT o, d, min(trip_s) AS min_trip_s, count(*) AS trips FROM kept GROUP BY o, d"
+CAR_OD_MIN_SQL = _CAR + "SELECT o, d, min(trip_s) AS min_trip_s, count(*) AS trips FROM kept GROUP BY o, d"
+_DELAY = """,
+m AS (SELECT o, d, min(trip_s) AS m FROM kept GROUP BY o, d),
+delays AS (SELECT k.*, k.trip_s - m.m AS delay_s FROM kept k JOIN m USING (o, d))
+"""
+TAXI_DELAY_BY_HOUR_SQL = _TAXI + _DELAY + """
+SELECT CAST(hour(start_time) AS INTEGER) AS slot, avg(delay_s) AS avg_delay_s, count(*) AS trips FROM delays GROUP BY 1"""
+CAR_DELAY_BY_HOUR_SQL = _CAR + _DELAY + """
+SELECT CAST(hour(start_time) AS INTEGER) AS slot, avg(delay_s) AS avg_delay_s, count(*) AS trips FROM delays GROUP BY 1"""
+_BY_DISTRICT = "," + _q.DISTRICT_NAMES + """
+SELECT 'start' AS scope, o_district, CAST(NULL AS VARCHAR) AS d_district, CAST(hour(start_time) AS INTEGER) AS slot,
+       avg(delay_s) AS avg_delay_s, count(*) AS trips
+FROM delays WHERE o_district IN (SELECT district FROM district_names) GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT 'start_end', o_district, d_district, CAST(hour(start_time) AS INTEGER), avg(delay_s), count(*)
+FROM delays WHERE o_district IN (SELECT district FROM district_names) AND d_district IN (SELECT district FROM district_names)
+GROUP BY 1, 2, 3, 4"""
+TAXI_DELAY_BY_DISTRICT_SQL = _TAXI + _DELAY + _BY_DISTRICT
+CAR_DELAY_BY_DISTRICT_SQL = _CAR + _DELAY + _BY_DISTRICT

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citypulse.operators import network as net
 from citypulse.plans import inputs
 from citypulse.plans.network import normalise_station
+from citypulse.plans import reference_ctes as _q
 
 # Target station used when none is given.
 DEFAULT_TARGET = "康白"
@@ -80,3 +81,54 @@ def walking_time(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGE
 def walking_time_by_hour(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Transfer walking time at the target per hour of day."""
     return net.walking_time_by_hour(inputs.trips(spark, data_dir), inputs.line_stops(spark, data_dir), _t(target))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+_T = DEFAULT_TARGET
+_AROUND = "WITH " + _q.LINE_STOPS + "," + _q.around_target(_T)
+_TRIPS_AROUND = "WITH " + _q.TRIPS + "," + _q.LINE_STOPS + "," + _q.around_target(_T)
+PREV_STATIONS_SQL = _AROUND + "SELECT line, station, pos FROM prev_st"
+NEXT_STATIONS_SQL = _AROUND + "SELECT line, station, pos FROM next_st"
+STATION_PAIRS_SQL = _AROUND + "SELECT line, prev_station, next_station FROM pairs"
+_COLS = "card_id, o, d, start_time, end_time, trip_s"
+TO_TARGET_FROM_PREV_SQL = _TRIPS_AROUND + f"SELECT {_COLS} FROM trips WHERE d = '{_T}' AND o IN (SELECT station FROM prev_st)"
+FROM_TARGET_TO_PREV_SQL = _TRIPS_AROUND + f"SELECT {_COLS} FROM trips WHERE o = '{_T}' AND d IN (SELECT station FROM prev_st)"
+FROM_TARGET_TO_NEXT_SQL = _TRIPS_AROUND + f"SELECT {_COLS} FROM trips WHERE o = '{_T}' AND d IN (SELECT station FROM next_st)"
+TO_TARGET_FROM_NEXT_SQL = _TRIPS_AROUND + f"SELECT {_COLS} FROM trips WHERE d = '{_T}' AND o IN (SELECT station FROM next_st)"
+THROUGH_TARGET_SAME_LINE_SQL = _TRIPS_AROUND + f"""
+SELECT {_COLS} FROM trips t WHERE EXISTS (SELECT 1 FROM pairs p WHERE p.prev_station = t.o AND p.next_station = t.d)"""
+_FASTEST = f""",
+into_t AS (SELECT * FROM trips WHERE d = '{_T}' AND o IN (SELECT station FROM prev_st)),
+ranked AS (
+  SELECT *, CAST(hour(end_time) AS INTEGER) AS arr_hour,
+         row_number() OVER (PARTITION BY hour(end_time), o, d ORDER BY trip_s, start_time, card_id, end_time) AS r
+  FROM into_t
+),
+fastest AS (SELECT arr_hour, o, d, card_id, start_time, end_time, trip_s FROM ranked WHERE r = 1)
+"""
+FASTEST_BY_ARRIVAL_HOUR_SQL = _TRIPS_AROUND + _FASTEST + "SELECT * FROM fastest"
+TRIP_COMMON_LINES_SQL = _TRIPS_AROUND + _FASTEST + f"""
+SELECT DISTINCT a.line, '{_T}' AS target, f.arr_hour, f.o, f.d, f.trip_s
+FROM fastest f JOIN line_stops a ON a.station = f.o JOIN line_stops b ON b.station = f.d AND b.line = a.line"""
+_LEGS = """,
+legs AS (
+  SELECT line, 'forward' AS direction, prev_station AS from_station, next_station AS to_station FROM pairs
+  UNION ALL
+  SELECT line, 'reverse', next_station, prev_station FROM pairs
+)
+"""
+WALKING_TIME_SQL = _TRIPS_AROUND + _LEGS + f"""
+SELECT l.line, l.direction, l.from_station, l.to_station, m1.min_trip_s + m2.min_trip_s - m3.min_trip_s AS walk_s
+FROM legs l
+JOIN od_min m1 ON m1.o = l.from_station AND m1.d = '{_T}'
+JOIN od_min m2 ON m2.o = '{_T}' AND m2.d = l.to_station
+JOIN od_min m3 ON m3.o = l.from_station AND m3.d = l.to_station"""
+WALKING_TIME_BY_HOUR_SQL = _TRIPS_AROUND + _LEGS + f""",
+m1 AS (SELECT o, hour(end_time) AS h, min(trip_s) AS m FROM trips WHERE d = '{_T}' GROUP BY 1, 2),
+m2 AS (SELECT d, hour(start_time) AS h, min(trip_s) AS m FROM trips WHERE o = '{_T}' GROUP BY 1, 2),
+m3 AS (SELECT o, d, hour(start_time) AS h, min(trip_s) AS m FROM trips GROUP BY 1, 2, 3)
+SELECT l.line, l.direction, l.from_station, l.to_station, CAST(m1.h AS INTEGER) AS hour, m1.m + m2.m - m3.m AS walk_s
+FROM legs l
+JOIN m1 ON m1.o = l.from_station
+JOIN m2 ON m2.d = l.to_station AND m2.h = m1.h
+JOIN m3 ON m3.o = l.from_station AND m3.d = l.to_station AND m3.h = m1.h"""
