@@ -2,15 +2,21 @@
 
 Trips are built from each entity's records in time order (a card's taps, a
 taxi's fixes).  A plain window partitioned by entity would send all records of
-a busy entity to one task.  Here the window is partitioned by entity *and* a
-time bucket (one hour by default), and the few facts that cross a bucket edge
-(the last record of the previous bucket, the latest segment start so far) are
-carried over through a small per-bucket summary: one row per entity and bucket.
-Work per task is then bounded by what one entity records in one bucket, which
-the feeds' physical rates cap, not by the size of the data.
-
-Exact repeats of a record are folded first (with a multiplicity) by callers
-whose semantics allow it, so floods of copies never reach the window.
+a busy entity to one task.  Here the records are hash-partitioned once by
+entity *and* a time bucket (one hour by default); windows run per (entity,
+bucket), and the few facts that cross a bucket edge (the last record of the
+previous bucket, the latest segment start so far) are carried over through a
+small per-bucket summary: one row per entity and bucket.  Work per task is then
+bounded by what one entity records in one bucket, which the feeds' physical
+rates cap, not by the size of the data.
+
+Every step after the first exchange (folding exact copies, the windows, the
+per-bucket summaries and the join of the summary back to the records) groups by
+a superset of (entity, bucket), so the planner keeps that one partitioning: the
+records are shuffled once, and branches that read them share that exchange.
+
+A record whose entity key or time is null has no place in a sequence and is
+left out.
 """
 
 from __future__ import annotations
@@ -32,19 +38,40 @@ def time_bucket(time_col: str = "time", hours: int = BUCKET_HOURS) -> Column:
     return F.floor(h / F.lit(hours))
 
 
+def bucketed(df: DataFrame, keys: Sequence[str], time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
+    """Records with a bucket column, hash-partitioned by (keys, bucket).
+
+    Callers that fold or aggregate records before ordering them start here, so
+    that folding and ordering share one shuffle.  A frame that already carries
+    the bucket column is returned unchanged.
+    """
+    keys = list(keys)
+    if BUCKET in df.columns:
+        return df
+    present = F.col(time_col).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.where(present).withColumn(BUCKET, time_bucket(time_col, hours)).repartition(*keys, BUCKET)
+
+
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def _finish(d: DataFrame, had_bucket: bool, temp: Sequence[str]) -> DataFrame:
+    return d.drop(*temp) if had_bucket else d.drop(*temp, BUCKET)
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
                   time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
     """Add prev_<v> for each value column: the value on the entity's previous record.
 
-    `order` must start with the time column and make the order total (add a
-    tie-break).  The first record of an entity gets nulls.
+    `order` must start with the time column and make the order total up to
+    exact copies of a record.  The first record of an entity gets nulls.
     """
     keys, order, values = list(keys), list(order), list(values)
-    d = df.withColumn(BUCKET, time_bucket(time_col, hours))
+    had_bucket = BUCKET in df.columns
+    d = bucketed(df, keys, time_col, hours)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     d = d.withColumn("_rn", F.row_number().over(w))
     for v in values:
@@ -59,7 +86,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
         d = d.withColumn(
             "prev_" + v, F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col("prev_" + v))
         )
-    return d.drop("_rn", "_carry", BUCKET)
+    return _finish(d, had_bucket, ["_rn", "_carry"])
 
 
 def with_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], starts: Column,
@@ -71,8 +98,9 @@ def with_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], start
     before it.  Records of one segment share the same seg_col value.
     """
     keys, order = list(keys), list(order)
+    had_bucket = BUCKET in df.columns
     key = _order_struct(order)
-    d = df.withColumn(BUCKET, time_bucket(time_col, hours)).withColumn("_start", F.when(starts, key))
+    d = bucketed(df, keys, time_col, hours).withColumn("_start", F.when(starts, key))
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_open", F.max("_start").over(w))
     summary = d.groupBy(*keys, BUCKET).agg(F.max("_start").alias("_bstart"), F.min(key).alias("_bfirst"))
@@ -84,20 +112,21 @@ def with_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], start
         F.first("_bfirst").over(wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_efirst"),
     )
     d = d.join(carry, [*keys, BUCKET], "left")
-    return d.withColumn(seg_col, F.coalesce("_open", "_carry", "_efirst")).drop(
-        "_start", "_open", "_carry", "_efirst", BUCKET
-    )
+    d = d.withColumn(seg_col, F.coalesce("_open", "_carry", "_efirst"))
+    return _finish(d, had_bucket, ["_start", "_open", "_carry", "_efirst"])
 
 
 def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
                      time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
     """Add out = sum of `value` over the entity's records up to and including this one."""
     keys, order = list(keys), list(order)
-    d = df.withColumn(BUCKET, time_bucket(time_col, hours))
+    had_bucket = BUCKET in df.columns
+    d = bucketed(df, keys, time_col, hours)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_run", F.sum(value).over(w))
     summary = d.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_bsum"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, BUCKET, F.coalesce(F.sum("_bsum").over(wb), F.lit(0)).alias("_carry"))
     d = d.join(carry, [*keys, BUCKET], "left")
-    return d.withColumn(out, F.col("_run") + F.col("_carry")).drop("_run", "_carry", BUCKET)
+    d = d.withColumn(out, F.col("_run") + F.col("_carry"))
+    return _finish(d, had_bucket, ["_run", "_carry"])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.timeparse import second_of_day, seconds_between
-from citypulse.operators.sequences import with_previous, with_running_sum, with_segment
+from citypulse.operators.sequences import BUCKET, bucketed, with_previous, with_running_sum, with_segment
 from citypulse.operators.spatial import CellIndex, locate
 
 TRIP_COLUMNS = ["card_id", "o", "d", "start_time", "end_time", "trip_s"]
@@ -39,8 +39,10 @@ def subway_trips(taps: DataFrame, keep_same_station: bool = False) -> DataFrame:
     Every (tap-in, tap-out) pair of consecutive taps is a trip; trips that
     start and end at the same station are dropped unless keep_same_station.
     """
-    folded = taps.select("card_id", "time", "train_id", "raw", "tap_in", "station").distinct()
-    paired = with_previous(folded, ["card_id"], ["time", "train_id", "raw"], ["tap_in", "station", "time"])
+    # Exact copies of a tap sort next to each other, so pairing the sequence
+    # with its copies gives the same trips as pairing it without them.
+    seq = taps.select("card_id", "time", "train_id", "raw", "tap_in", "station")
+    paired = with_previous(seq, ["card_id"], ["time", "train_id", "raw"], ["tap_in", "station", "time"])
     trips = paired.where(F.col("prev_tap_in") & ~F.col("tap_in")).select(
         "card_id",
         F.col("prev_station").alias("o"),
@@ -55,7 +57,13 @@ def subway_trips(taps: DataFrame, keep_same_station: bool = False) -> DataFrame:
 
 
 def _fold(fixes: DataFrame, entity: str, extra: list[str]) -> DataFrame:
-    return fixes.groupBy(entity, "time", "raw", "lon", "lat", *extra).agg(F.count(F.lit(1)).alias("m"))
+    """Exact copies of a fix folded into one row with multiplicity m.
+
+    The grouping includes (entity, bucket), so it runs on the same shuffle as
+    the ordering windows that follow.
+    """
+    b = bucketed(fixes, [entity])
+    return b.groupBy(entity, BUCKET, "time", "raw", "lon", "lat", *extra).agg(F.count(F.lit(1)).alias("m"))
 
 
 def _point(prefix: str) -> list[Column]:
