@@ -59,11 +59,18 @@ def subway_trips(taps: DataFrame, keep_same_station: bool = False) -> DataFrame:
 def _fold(fixes: DataFrame, entity: str, extra: list[str]) -> DataFrame:
     """Exact copies of a fix folded into one row with multiplicity m.
 
-    The grouping includes (entity, bucket), so it runs on the same shuffle as
-    the ordering windows that follow.
+    Copies are found by a window over the whole record (the raw line and the
+    fields parsed from it) inside the (entity, bucket) partitioning, so
+    folding runs on the same shuffle as the ordering windows that follow.
     """
     b = bucketed(fixes, [entity])
-    return b.groupBy(entity, BUCKET, "time", "raw", "lon", "lat", *extra).agg(F.count(F.lit(1)).alias("m"))
+    copies = Window.partitionBy(entity, BUCKET, "raw", "time", "lon", "lat", *extra)
+    return (
+        b.withColumn("m", F.count(F.lit(1)).over(copies))
+        .withColumn("_copy", F.row_number().over(copies.orderBy("raw")))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+    )
 
 
 def _point(prefix: str) -> list[Column]:
