@@ -39,15 +39,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     Jobs cut lineage and keep streaming progress there, so it must be a folder
-    every executor and the driver can reach (HDFS, S3, a shared mount).
+    every executor and the driver can reach (HDFS, S3, a shared mount).  When
+    the setting is absent, a checkpoint folder already given to the Spark
+    context (SparkContext.setCheckpointDir) is used instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+    else:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder that "
             "all executors can reach"
         )
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

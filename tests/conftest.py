@@ -20,8 +20,10 @@ def spark():
         "citypulse-tests", master="local[8]", **{"spark.sql.shuffle.partitions": "8"}
     )
     spark.sparkContext.setLogLevel("ERROR")
+    # The setting is read-only once the session runs; without it, give the
+    # context a scratch checkpoint folder, which the jobs fall back to.
     if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="citypulse-ckpt-"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="citypulse-ckpt-"))
     yield spark
 
 
