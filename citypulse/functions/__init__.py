@@ -3,6 +3,7 @@
 from citypulse.functions.text import (
     field,
     fields,
+    fields_once,
     is_decimal,
     mask_id,
     n_fields,
@@ -23,6 +24,7 @@ from citypulse.functions.geometry import point_in_edges, point_in_ring, ring_edg
 __all__ = [
     "field",
     "fields",
+    "fields_once",
     "is_decimal",
     "mask_id",
     "n_fields",

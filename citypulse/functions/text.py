@@ -24,6 +24,18 @@ def fields(line: Column | str) -> Column:
     return F.split(F.col(line) if isinstance(line, str) else line, ",", -1)
 
 
+def fields_once(line: Column | str) -> Column:
+    """fields(line) as a generator column, for use in select(): one array per line.
+
+    A plain split column is inlined by the optimizer into every filter that
+    tests a parsed field, so each line would be split once per field tested.
+    A generated column stays one value per row that filters and projections
+    read, which keeps parsing to a single split of each line.  The generator
+    yields exactly one row per input row (the array always has one element).
+    """
+    return F.explode(F.array(fields(line)))
+
+
 def n_fields(parts: Column) -> Column:
     return F.size(parts)
 

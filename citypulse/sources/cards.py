@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.functions.text import field, fields, strip_station_suffix
+from citypulse.functions.text import field, fields_once, strip_station_suffix
 from citypulse.functions.timeparse import parse_wall_time
 
 # Tap type codes of the smart-card feed.
@@ -33,8 +33,7 @@ def parse_taps(feed: DataFrame) -> DataFrame:
     reject) or a reject reason ('short', 'bad_time').  The raw line stays in
     `raw` so later steps can break time ties on it.
     """
-    parts = fields("line")
-    df = feed.select(F.col("line").alias("raw"), parts.alias("_f"))
+    df = feed.select(F.col("line").alias("raw"), fields_once("line").alias("_f"))
     n = F.size("_f")
     code = field(F.col("_f"), 4)
     time = parse_wall_time(field(F.col("_f"), 8))

@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.functions.text import field, fields, is_decimal
+from citypulse.functions.text import field, fields_once, is_decimal
 from citypulse.functions.timeparse import parse_wall_time
 
 GPS_FIELDS = 4
 
 
 def _parse_fix(feed: DataFrame, trim_dots: bool) -> DataFrame:
-    parts = fields("line")
-    df = feed.select(F.col("line").alias("raw"), parts.alias("_f"))
+    df = feed.select(F.col("line").alias("raw"), fields_once("line").alias("_f"))
     f = F.col("_f")
     n = F.size(f)
     lon_t, lat_t, time_t = field(f, 1), field(f, 2), field(f, 3)

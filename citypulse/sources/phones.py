@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.functions.text import field, fields, is_decimal
+from citypulse.functions.text import field, fields_once, is_decimal
 from citypulse.functions.timeparse import five_minute_slot, parse_iso_wall_time
 
 # Where user, time, lon and lat sit in each feed, and the fields a line needs.
@@ -27,7 +27,7 @@ PHONE_COLUMNS = ["user_id", "time", "slot", "lon", "lat", "date"]
 
 def parse_phone(feed: DataFrame, layout: dict) -> DataFrame:
     """Every line with user_id, time, slot, lon/lat text, date, raw and status."""
-    df = feed.select(F.col("line").alias("raw"), fields("line").alias("_f"), *(
+    df = feed.select(F.col("line").alias("raw"), fields_once("line").alias("_f"), *(
         [F.col("file")] if "file" in feed.columns else []
     ))
     f = F.col("_f")
