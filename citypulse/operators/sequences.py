@@ -73,60 +73,82 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     had_bucket = BUCKET in df.columns
     d = bucketed(df, keys, time_col, hours)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    d = d.withColumn("_rn", F.row_number().over(w))
-    for v in values:
-        d = d.withColumn("prev_" + v, F.lag(v).over(w))
+    d = d.withColumns({"_rn": F.row_number().over(w), **{"prev_" + v: F.lag(v).over(w) for v in values}})
     last = d.groupBy(*keys, BUCKET).agg(
         F.max_by(F.struct(*values), _order_struct(order)).alias("_last")
     )
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = last.select(*keys, BUCKET, F.lag("_last").over(wb).alias("_carry"))
     d = d.join(carry, [*keys, BUCKET], "left")
-    for v in values:
-        d = d.withColumn(
-            "prev_" + v, F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col("prev_" + v))
-        )
+    d = d.withColumns({
+        "prev_" + v: F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col("prev_" + v)) for v in values
+    })
     return _finish(d, had_bucket, ["_rn", "_carry"])
 
 
-def with_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], starts: Column,
-                 time_col: str = "time", hours: int = BUCKET_HOURS, seg_col: str = "seg") -> DataFrame:
-    """Add seg_col = order key of the record that opened the record's segment.
+def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                 segments: dict[str, Column] | None = None, sums: dict[str, str] | None = None,
+                 time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
+    """Add several running quantities over each entity's ordered records in one pass.
 
-    A segment opens at every record where `starts` holds and at the entity's
-    first record; every other record belongs to the latest segment opened at or
-    before it.  Records of one segment share the same seg_col value.
+    segments maps an output column to a condition: a segment opens at every
+    record where the condition holds and at the entity's first record; the
+    column holds the order key (a struct of the order columns) of the record
+    that opened the record's segment.  sums maps an output column to a value
+    column: the sum of that value over the entity's records up to and
+    including this one.  All quantities share one per-bucket summary and one
+    join of it back to the records.
     """
     keys, order = list(keys), list(order)
+    segments, sums = dict(segments or {}), dict(sums or {})
     had_bucket = BUCKET in df.columns
     key = _order_struct(order)
-    d = bucketed(df, keys, time_col, hours).withColumn("_start", F.when(starts, key))
+    d = bucketed(df, keys, time_col, hours)
+    d = d.withColumns({f"_start_{i}": F.when(c, key) for i, c in enumerate(segments.values())})
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_open", F.max("_start").over(w))
-    summary = d.groupBy(*keys, BUCKET).agg(F.max("_start").alias("_bstart"), F.min(key).alias("_bfirst"))
+    d = d.withColumns({
+        **{f"_open_{i}": F.max(f"_start_{i}").over(w) for i in range(len(segments))},
+        **{f"_run_{j}": F.sum(v).over(w) for j, v in enumerate(sums.values())},
+    })
+    summary = d.groupBy(*keys, BUCKET).agg(
+        F.min(key).alias("_bfirst"),
+        *[F.max(f"_start_{i}").alias(f"_bstart_{i}") for i in range(len(segments))],
+        *[F.sum(v).alias(f"_bsum_{j}") for j, v in enumerate(sums.values())],
+    )
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys,
         BUCKET,
-        F.max("_bstart").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
         F.first("_bfirst").over(wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_efirst"),
+        *[F.max(f"_bstart_{i}").over(before).alias(f"_carry_{i}") for i in range(len(segments))],
+        *[F.coalesce(F.sum(f"_bsum_{j}").over(before), F.lit(0)).alias(f"_carrysum_{j}") for j in range(len(sums))],
     )
     d = d.join(carry, [*keys, BUCKET], "left")
-    d = d.withColumn(seg_col, F.coalesce("_open", "_carry", "_efirst"))
-    return _finish(d, had_bucket, ["_start", "_open", "_carry", "_efirst"])
+    d = d.withColumns({
+        **{name: F.coalesce(f"_open_{i}", f"_carry_{i}", "_efirst") for i, name in enumerate(segments)},
+        **{name: F.col(f"_run_{j}") + F.col(f"_carrysum_{j}") for j, name in enumerate(sums)},
+    })
+    temp = ["_efirst"]
+    for i in range(len(segments)):
+        temp += [f"_start_{i}", f"_open_{i}", f"_carry_{i}"]
+    for j in range(len(sums)):
+        temp += [f"_run_{j}", f"_carrysum_{j}"]
+    return _finish(d, had_bucket, temp)
+
+
+def with_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], starts: Column,
+                 time_col: str = "time", hours: int = BUCKET_HOURS, seg_col: str = "seg") -> DataFrame:
+    """Add seg_col = order key of the record that opened the record's segment.
+
+    A segment opens at every record where `starts` holds and at the entity's
+    first record; every other record belongs to the latest segment opened at or
+    before it.  Records of one segment share the same seg_col value.
+    """
+    return with_running(df, keys, order, segments={seg_col: starts}, time_col=time_col, hours=hours)
 
 
 def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
                      time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
     """Add out = sum of `value` over the entity's records up to and including this one."""
-    keys, order = list(keys), list(order)
-    had_bucket = BUCKET in df.columns
-    d = bucketed(df, keys, time_col, hours)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_run", F.sum(value).over(w))
-    summary = d.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_bsum"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, BUCKET, F.coalesce(F.sum("_bsum").over(wb), F.lit(0)).alias("_carry"))
-    d = d.join(carry, [*keys, BUCKET], "left")
-    d = d.withColumn(out, F.col("_run") + F.col("_carry"))
-    return _finish(d, had_bucket, ["_run", "_carry"])
+    return with_running(df, keys, order, sums={out: value}, time_col=time_col, hours=hours)

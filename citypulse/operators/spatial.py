@@ -61,12 +61,11 @@ def _clip(c: Column, n: int) -> Column:
     return F.least(F.greatest(c, F.lit(0)), F.lit(n - 1))
 
 
-def build_index(polys: DataFrame, id_col: str, box: Box, default: str, box_test: bool,
-                n: int = GRID_CELLS) -> CellIndex:
-    """Cell table (cx, cy, cands sorted by ord) for polygons with ord, id_col, ring."""
+def _spans(polys: DataFrame, id_col: str, box: Box, n: int) -> DataFrame:
+    """Per polygon: ord, id, edges and the range of cells its bounding box covers."""
     xs = F.transform("ring", lambda v: v["x"])
     ys = F.transform("ring", lambda v: v["y"])
-    spans = polys.select(
+    return polys.select(
         "ord",
         F.col(id_col).alias("id"),
         ring_edges(F.col("ring")).alias("edges"),
@@ -75,7 +74,11 @@ def build_index(polys: DataFrame, id_col: str, box: Box, default: str, box_test:
         _clip(cell_of(F.array_min(ys), box.min_y, box.max_y, n), n).alias("cy0"),
         _clip(cell_of(F.array_max(ys), box.min_y, box.max_y, n), n).alias("cy1"),
     ).where((F.col("cx0") <= F.col("cx1")) & (F.col("cy0") <= F.col("cy1")))
-    cells = (
+
+
+def _cell_table(spans: DataFrame) -> DataFrame:
+    """cx, cy, cands: the polygons covering each cell, earliest document position first."""
+    return (
         spans.select(
             F.explode(F.sequence("cx0", "cx1")).alias("cx"),
             "cy0",
@@ -86,16 +89,40 @@ def build_index(polys: DataFrame, id_col: str, box: Box, default: str, box_test:
         .groupBy("cx", "cy")
         .agg(F.sort_array(F.collect_list("cand")).alias("cands"))
     )
-    size = cells.agg(
-        F.sum(F.aggregate("cands", F.lit(0), lambda acc, c: acc + F.size(c["edges"]))).alias("edges")
-    ).first()
-    est_bytes = 40 * int(size["edges"] or 0) + 64 * n * n
-    return CellIndex(box, cells, default, box_test, n, est_bytes <= MAX_BROADCAST_BYTES)
+
+
+def _edge_cells(spans: DataFrame) -> Column:
+    """Sum over polygons of (cells covered x edges): the edges the cell table holds."""
+    cells = (F.col("cx1") - F.col("cx0") + 1) * (F.col("cy1") - F.col("cy0") + 1)
+    return F.coalesce(F.sum(cells.cast("bigint") * F.size("edges")), F.lit(0)).alias("edge_cells")
+
+
+def _fits_broadcast(edge_cells: int, n: int) -> bool:
+    """Size check of a cell table: about 40 bytes per stored edge plus a row per cell."""
+    return 40 * int(edge_cells) + 64 * n * n <= MAX_BROADCAST_BYTES
+
+
+def build_index(polys: DataFrame, id_col: str, box: Box, default: str, box_test: bool,
+                n: int = GRID_CELLS) -> CellIndex:
+    """Cell table (cx, cy, cands sorted by ord) for polygons with ord, id_col, ring."""
+    spans = _spans(polys, id_col, box, n)
+    size = spans.agg(_edge_cells(spans)).first()
+    return CellIndex(box, _cell_table(spans), default, box_test, n, _fits_broadcast(size["edge_cells"], n))
+
+
+def _zone_box(zones: DataFrame) -> DataFrame:
+    return zones.agg(*[F.min(c).alias(c) for c in ("min_x", "min_y", "max_x", "max_y")])
+
+
+def _vertex_box(polys: DataFrame) -> DataFrame:
+    v = polys.select(F.explode("ring").alias("v"))
+    return v.agg(F.min("v.x").alias("min_x"), F.min("v.y").alias("min_y"),
+                 F.max("v.x").alias("max_x"), F.max("v.y").alias("max_y"))
 
 
 def zone_index(zones: DataFrame, n: int = GRID_CELLS) -> CellIndex:
     """Index of the zones over the document's box; misses are '-1'."""
-    b = zones.select("min_x", "min_y", "max_x", "max_y").first()
+    b = _zone_box(zones).first()
     box = Box(b["min_x"], b["min_y"], b["max_x"], b["max_y"])
     return build_index(zones, "zone_id", box, NO_ZONE, box_test=True, n=n)
 
@@ -106,14 +133,36 @@ def district_index(districts: DataFrame, n: int = GRID_CELLS) -> CellIndex:
     District lookup has no box test of its own; a point outside every ring's
     extent is in no district, so using the extent as the box changes nothing.
     """
-    v = districts.select(F.explode("ring").alias("v")).agg(
-        F.min("v.x").alias("min_x"), F.min("v.y").alias("min_y"),
-        F.max("v.x").alias("max_x"), F.max("v.y").alias("max_y"),
-    ).first()
-    box = Box(v["min_x"], v["min_y"], v["max_x"], v["max_y"])
+    b = _vertex_box(districts).first()
+    box = Box(b["min_x"], b["min_y"], b["max_x"], b["max_y"])
     return build_index(districts, "district", box, NO_DISTRICT, box_test=True, n=n)
 
 
+def zone_and_district_indexes(zones: DataFrame, districts: DataFrame,
+                              n: int = GRID_CELLS) -> tuple[CellIndex, CellIndex]:
+    """Both indexes of zone_index and district_index with two small jobs in all.
+
+    One job reads both frames' boxes, one both cell-table size checks.
+    """
+    boxes = {r["kind"]: Box(r["min_x"], r["min_y"], r["max_x"], r["max_y"]) for r in (
+        _zone_box(zones).select(F.lit("zone").alias("kind"), "*")
+        .unionByName(_vertex_box(districts).select(F.lit("district").alias("kind"), "*"))
+        .collect()
+    )}
+    zspans = _spans(zones, "zone_id", boxes["zone"], n)
+    dspans = _spans(districts, "district", boxes["district"], n)
+    sizes = {r["kind"]: r["edge_cells"] for r in (
+        zspans.agg(_edge_cells(zspans)).select(F.lit("zone").alias("kind"), "edge_cells")
+        .unionByName(dspans.agg(_edge_cells(dspans)).select(F.lit("district").alias("kind"), "edge_cells"))
+        .collect()
+    )}
+    return (
+        CellIndex(boxes["zone"], _cell_table(zspans), NO_ZONE, True, n, _fits_broadcast(sizes["zone"], n)),
+        CellIndex(boxes["district"], _cell_table(dspans), NO_DISTRICT, True, n,
+                  _fits_broadcast(sizes["district"], n)),
+    )
+
+
 def grid_listing(index: CellIndex) -> DataFrame:
     """cx, cy and the ids of the cell's candidate polygons in document order."""
     return index.cells.select("cx", "cy", F.transform("cands", lambda c: c["id"]).alias("zone_ids"))
@@ -124,17 +173,16 @@ def locate(points: DataFrame, index: CellIndex, out_col: str, lon: str = "lon",
     b = index.box
     x, y = F.col(lon), F.col(lat)
     inside = x.between(b.min_x, b.max_x) & y.between(b.min_y, b.max_y)
-    keyed = points.withColumn("_cx", F.when(inside, cell_of(x, b.min_x, b.max_x, index.n))).withColumn(
-        "_cy", F.when(inside, cell_of(y, b.min_y, b.max_y, index.n))
-    )
+    keyed = points.withColumns({
+        "_cx": F.when(inside, cell_of(x, b.min_x, b.max_x, index.n)),
+        "_cy": F.when(inside, cell_of(y, b.min_y, b.max_y, index.n)),
+    })
     cells = index.cells.select(F.col("cx").alias("_kx"), F.col("cy").alias("_ky"), F.col("cands").alias("_cands"))
     if index.broadcast_ok:
         cells = F.broadcast(cells)
     joined = keyed.join(cells, (F.col("_cx") == F.col("_kx")) & (F.col("_cy") == F.col("_ky")), "left")
     hit = F.filter("_cands", lambda c: point_in_edges(c["edges"], x, y))
-    return joined.withColumn(out_col, F.coalesce(F.get(hit, 0)["id"], F.lit(index.default))).drop(
-        "_cx", "_cy", "_kx", "_ky", "_cands"
-    )
+    return joined.select(*points.columns, F.coalesce(F.get(hit, 0)["id"], F.lit(index.default)).alias(out_col))
 
 
 def tag_zone_district(points: DataFrame, zidx: CellIndex, didx: CellIndex,

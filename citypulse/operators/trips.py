@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.timeparse import second_of_day, seconds_between
-from citypulse.operators.sequences import BUCKET, bucketed, with_previous, with_running_sum, with_segment
+from citypulse.operators.sequences import BUCKET, bucketed, with_previous, with_running, with_segment
 from citypulse.operators.spatial import CellIndex, locate
 
 TRIP_COLUMNS = ["card_id", "o", "d", "start_time", "end_time", "trip_s"]
@@ -142,12 +142,17 @@ def taxi_trips(fixes: DataFrame, zidx: CellIndex, didx: CellIndex, with_route: b
     return segs.where((F.col("o") != F.col("d")) & (F.col("trip_s") > min_s))
 
 
-def _car_drives(fixes: DataFrame, gap_s: int) -> DataFrame:
+def _car_gaps(fixes: DataFrame, gap_s: int) -> DataFrame:
+    """Folded car fixes with the previous fix's time and position, and _opens
+    where a drive starts (first fix, or a gap over gap_s seconds)."""
     folded = _fold(fixes, "car_id", [])
     prev = with_previous(folded, ["car_id"], ["time", "raw"], ["time", "lon", "lat"])
     gap = seconds_between(F.col("prev_time"), F.col("time"))
-    opens = F.col("prev_time").isNull() | (gap > gap_s)
-    return with_segment(prev.withColumn("_opens", opens), ["car_id"], ["time", "raw"], F.col("_opens"))
+    return prev.withColumn("_opens", F.col("prev_time").isNull() | (gap > gap_s))
+
+
+def _car_drives(fixes: DataFrame, gap_s: int) -> DataFrame:
+    return with_segment(_car_gaps(fixes, gap_s), ["car_id"], ["time", "raw"], F.col("_opens"))
 
 
 def car_sessions(fixes: DataFrame, zidx: CellIndex, didx: CellIndex, gap_s: int = CAR_GAP_S,
@@ -178,11 +183,12 @@ def car_stop_split(fixes: DataFrame, gap_s: int = CAR_GAP_S, dwell_s: int = CAR_
     first fix and the next piece starts at its last fix.  Pieces that start and
     end at the same position are dropped.
     """
-    drives = _car_drives(fixes, gap_s)
+    gaps = _car_gaps(fixes, gap_s)
     same_pos = (F.col("lon") == F.col("prev_lon")) & (F.col("lat") == F.col("prev_lat"))
     runs_opened = F.col("_opens") | ~F.coalesce(same_pos, F.lit(False))
-    d = with_segment(drives, ["car_id"], ["time", "raw"], runs_opened, seg_col="run")
-    d = with_running_sum(d, ["car_id"], ["time", "raw"], "m", "cum")
+    # Drives, stop runs and fix positions in one pass over the ordered fixes.
+    d = with_running(gaps, ["car_id"], ["time", "raw"], segments={"seg": F.col("_opens"), "run": runs_opened},
+                     sums={"cum": "m"})
     # Fix positions in the unfolded sequence: first and last copy of a row.
     d = d.withColumn("p_first", F.col("cum") - F.col("m") + 1).withColumn("p_last", F.col("cum"))
     pt_first = F.struct("time", "raw", "lon", "lat", F.col("p_first").alias("pos"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citypulse.operators.spatial import CellIndex, district_index, zone_index
+from citypulse.operators.spatial import CellIndex, zone_and_district_indexes
 from citypulse.sources import geo, network
 from citypulse.sources.cards import subway_taps
 from citypulse.sources.tables import read_table
@@ -25,7 +25,7 @@ def districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexes(spark: SparkSession, data_dir: str) -> tuple[CellIndex, CellIndex]:
     """Zone and district cell indexes of the polygon documents."""
-    return zone_index(zones(spark, data_dir)), district_index(districts(spark, data_dir))
+    return zone_and_district_indexes(zones(spark, data_dir), districts(spark, data_dir))
 
 
 def line_stops(spark: SparkSession, data_dir: str) -> DataFrame:
