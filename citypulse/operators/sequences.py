@@ -10,10 +10,13 @@ small per-bucket summary: one row per entity and bucket.  Work per task is then
 bounded by what one entity records in one bucket, which the feeds' physical
 rates cap, not by the size of the data.
 
-Every step after the first exchange (folding exact copies, the windows, the
-per-bucket summaries and the join of the summary back to the records) groups by
-a superset of (entity, bucket), so the planner keeps that one partitioning: the
-records are shuffled once, and branches that read them share that exchange.
+Exact copies of a record are folded first, with map-side partial
+aggregation, so a flood of copies never reaches one task.  Every later step
+(the windows, the per-bucket summaries and the join of the summary back to the
+records) groups by a superset of (entity, bucket), so the planner keeps that
+one partitioning, and branches that read it share that exchange.  Callers list
+every record column in the order (after the columns that make it total), so
+no branch prunes a column the others keep and the exchanges stay identical.
 
 A record whose entity key or time is null has no place in a sequence and is
 left out.
@@ -54,6 +57,29 @@ def bucketed(df: DataFrame, keys: Sequence[str], time_col: str = "time", hours:
     return df.where(present).withColumn(BUCKET, time_bucket(time_col, hours)).repartition(*keys, BUCKET)
 
 
+def fold_copies(df: DataFrame, keys: Sequence[str], columns: Sequence[str], count_col: str | None = "m",
+                time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
+    """Exact copies of a record folded into one row, hash-partitioned by (keys, bucket).
+
+    Copies are counted by an aggregation whose partial step runs inside each
+    input task, so even a flood of copies of one record is reduced before it
+    is shuffled.  The folded rows are then partitioned by (keys, bucket) for
+    the ordering windows.  count_col (None for none) holds the number of
+    copies.  Records with a null key or time are left out.
+    """
+    keys = list(keys)
+    present = F.col(time_col).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    b = df.where(present).withColumn(BUCKET, time_bucket(time_col, hours))
+    cols = [*keys, BUCKET, *[c for c in columns if c not in keys]]
+    if count_col:
+        folded = b.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
+    else:
+        folded = b.select(*cols).distinct()
+    return folded.repartition(*keys, BUCKET)
+
+
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 

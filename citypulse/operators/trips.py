@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.timeparse import second_of_day, seconds_between
-from citypulse.operators.sequences import BUCKET, bucketed, with_previous, with_running, with_segment
+from citypulse.operators.sequences import fold_copies, with_previous, with_running, with_segment
 from citypulse.operators.spatial import CellIndex, locate
 
 TRIP_COLUMNS = ["card_id", "o", "d", "start_time", "end_time", "trip_s"]
@@ -27,6 +27,11 @@ TRIP_COLUMNS = ["card_id", "o", "d", "start_time", "end_time", "trip_s"]
 VEHICLE_SLOT_S = 300
 # Shortest taxi trip kept, in seconds (strictly longer).
 TAXI_MIN_S = 30
+# Order of a vehicle's folded fixes: time, then raw line text.  After folding,
+# (time, raw) is unique per vehicle; the other columns follow only so that
+# every plan branch keeps every column (see operators.sequences).
+TAXI_ORDER = ["time", "raw", "lon", "lat", "occupied", "m"]
+CAR_ORDER = ["time", "raw", "lon", "lat", "m"]
 # Private-car defaults: drive gap and stop dwell, in seconds.
 CAR_GAP_S = 30
 CAR_DWELL_S = 20
@@ -39,10 +44,11 @@ def subway_trips(taps: DataFrame, keep_same_station: bool = False) -> DataFrame:
     Every (tap-in, tap-out) pair of consecutive taps is a trip; trips that
     start and end at the same station are dropped unless keep_same_station.
     """
-    # Exact copies of a tap sort next to each other, so pairing the sequence
-    # with its copies gives the same trips as pairing it without them.
-    seq = taps.select("card_id", "time", "train_id", "raw", "tap_in", "station")
-    paired = with_previous(seq, ["card_id"], ["time", "train_id", "raw"], ["tap_in", "station", "time"])
+    # Exact copies of a tap would sort next to each other and pair to the same
+    # trips as one tap, so they are folded away before the shuffle.
+    cols = ["time", "train_id", "raw", "tap_in", "station"]
+    seq = fold_copies(taps, ["card_id"], cols, count_col=None)
+    paired = with_previous(seq, ["card_id"], cols, ["tap_in", "station", "time"])
     trips = paired.where(F.col("prev_tap_in") & ~F.col("tap_in")).select(
         "card_id",
         F.col("prev_station").alias("o"),
@@ -57,20 +63,8 @@ def subway_trips(taps: DataFrame, keep_same_station: bool = False) -> DataFrame:
 
 
 def _fold(fixes: DataFrame, entity: str, extra: list[str]) -> DataFrame:
-    """Exact copies of a fix folded into one row with multiplicity m.
-
-    Copies are found by a window over the whole record (the raw line and the
-    fields parsed from it) inside the (entity, bucket) partitioning, so
-    folding runs on the same shuffle as the ordering windows that follow.
-    """
-    b = bucketed(fixes, [entity])
-    copies = Window.partitionBy(entity, BUCKET, "raw", "time", "lon", "lat", *extra)
-    return (
-        b.withColumn("m", F.count(F.lit(1)).over(copies))
-        .withColumn("_copy", F.row_number().over(copies.orderBy("raw")))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
-    )
+    """Exact copies of a fix folded into one row with multiplicity m (see fold_copies)."""
+    return fold_copies(fixes, [entity], ["time", "raw", "lon", "lat", *extra])
 
 
 def _point(prefix: str) -> list[Column]:
@@ -110,7 +104,7 @@ def _tag_ends(segs: DataFrame, zidx: CellIndex, didx: CellIndex) -> DataFrame:
 def taxi_segments(fixes: DataFrame, zidx: CellIndex, didx: CellIndex, with_route: bool = False) -> DataFrame:
     """All passenger segments of typed taxi fixes (with raw line), before the keep rule."""
     folded = _fold(fixes, "plate", ["occupied"])
-    segd = with_segment(folded, ["plate"], ["time", "raw"], ~F.col("occupied"))
+    segd = with_segment(folded, ["plate"], TAXI_ORDER, ~F.col("occupied"))
     rec = F.struct("time", "raw", "lon", "lat", "occupied", "m")
     aggs = [F.min(rec).alias("first"), F.max(rec).alias("last"), F.sum("m").alias("_n")]
     if with_route:
@@ -146,13 +140,13 @@ def _car_gaps(fixes: DataFrame, gap_s: int) -> DataFrame:
     """Folded car fixes with the previous fix's time and position, and _opens
     where a drive starts (first fix, or a gap over gap_s seconds)."""
     folded = _fold(fixes, "car_id", [])
-    prev = with_previous(folded, ["car_id"], ["time", "raw"], ["time", "lon", "lat"])
+    prev = with_previous(folded, ["car_id"], CAR_ORDER, ["time", "lon", "lat"])
     gap = seconds_between(F.col("prev_time"), F.col("time"))
     return prev.withColumn("_opens", F.col("prev_time").isNull() | (gap > gap_s))
 
 
 def _car_drives(fixes: DataFrame, gap_s: int) -> DataFrame:
-    return with_segment(_car_gaps(fixes, gap_s), ["car_id"], ["time", "raw"], F.col("_opens"))
+    return with_segment(_car_gaps(fixes, gap_s), ["car_id"], CAR_ORDER, F.col("_opens"))
 
 
 def car_sessions(fixes: DataFrame, zidx: CellIndex, didx: CellIndex, gap_s: int = CAR_GAP_S,
@@ -187,7 +181,7 @@ def car_stop_split(fixes: DataFrame, gap_s: int = CAR_GAP_S, dwell_s: int = CAR_
     same_pos = (F.col("lon") == F.col("prev_lon")) & (F.col("lat") == F.col("prev_lat"))
     runs_opened = F.col("_opens") | ~F.coalesce(same_pos, F.lit(False))
     # Drives, stop runs and fix positions in one pass over the ordered fixes.
-    d = with_running(gaps, ["car_id"], ["time", "raw"], segments={"seg": F.col("_opens"), "run": runs_opened},
+    d = with_running(gaps, ["car_id"], CAR_ORDER, segments={"seg": F.col("_opens"), "run": runs_opened},
                      sums={"cum": "m"})
     # Fix positions in the unfolded sequence: first and last copy of a row.
     d = d.withColumn("p_first", F.col("cum") - F.col("m") + 1).withColumn("p_last", F.col("cum"))
