@@ -34,8 +34,20 @@ def stream_tap_rejects(spark: SparkSession, data_dir: str, state_dir: str | None
 
 
 def stream_crowd_density(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Daily crowd density per day folder, kept current by a file stream."""
+    """Daily crowd density per day folder, kept current by a stateful file stream.
+
+    Runs the density stream and the rejects stream to the end of the files
+    present, then returns the current table.
+    """
     src = _source(data_dir, "phone_telecom")
-    base = state_dir or state_folder(spark, "stream_crowd_density", src)
+    base = state_dir or state_folder(spark, "stream_crowd_density/stateful", src)
     run_until_caught_up(density_stream.start_density(spark, src, f"{base}/out", f"{base}/checkpoint"))
+    run_until_caught_up(density_stream.start_rejects(spark, src, f"{base}/out", f"{base}/checkpoint"))
     return density_stream.read_density(spark, f"{base}/out")
+
+
+def stream_density_rejects(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rejected phone lines of the density stream (run stream_crowd_density first)."""
+    src = _source(data_dir, "phone_telecom")
+    base = state_dir or state_folder(spark, "stream_crowd_density/stateful", src)
+    return density_stream.read_rejects(spark, f"{base}/out")

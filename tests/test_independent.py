@@ -167,15 +167,19 @@ def _write_parts(table: pa.Table, files: list[str], dest: str, first: int) -> No
 
 
 def _arrive_in_two_steps(src: str, dest_root: str, name: str):
-    """Yield after the first half of the upload files is in place, then after the rest."""
+    """Yield after every other upload file is in place (two parts), then after the rest.
+
+    Files of every day arrive in both steps, so the second run updates counts
+    that the first run already wrote.
+    """
     table = pq.read_table(f"{src}/{name}.parquet")
     files = sorted(set(table.column("file").to_pylist()))
-    half = len(files) // 2
+    first, rest = files[0::2], files[1::2]
     dest = os.path.join(dest_root, f"{name}.parquet")
-    _write_parts(table, files[:half // 2], dest, 0)
-    _write_parts(table, files[half // 2:half], dest, 1)
+    _write_parts(table, first[0::2], dest, 0)
+    _write_parts(table, first[1::2], dest, 1)
     yield
-    _write_parts(table, files[half:], dest, 2)
+    _write_parts(table, rest, dest, 2)
     yield
 
 
@@ -191,6 +195,11 @@ def test_density_stream_restart_equals_batch(spark, tmp_path):
     assert got == want, diff(got, want)
     again = spark_rows(streams.stream_crowd_density(spark, feeds, state))
     assert again == want, diff(again, want)
+    from pyspark.sql import functions as F
+
+    rejects = spark_rows(streams.stream_density_rejects(spark, feeds, state))
+    want_rejects = spark_rows(ingest.ingest_rejects(spark, src).where(F.col("feed") == "phone_telecom"))
+    assert rejects == want_rejects, diff(rejects, want_rejects)
 
 
 def test_tap_stream_restart_equals_batch(spark, tmp_path):
