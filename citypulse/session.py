@@ -7,8 +7,6 @@ partition coalescing) when a caller builds the session through `build_session`.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes.  The broadcast threshold is the size check behind
@@ -64,8 +62,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder name under the shared checkpoint folder."""
-    return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
