@@ -67,6 +67,7 @@ REPORTS = {
     "car_delay_by_hour": (vehicles.car_delay_by_hour, sinks.write_table, {}),
     "car_delay_by_district": (vehicles.car_delay_by_district, sinks.write_per_group, {"keys": ["scope", "o_district"]}),
     "multimode_district_od_time": (vehicles.multimode_district_od_time, sinks.write_table, {}),
+    "taxi_occupancy_by_zone_hour": (vehicles.taxi_occupancy_by_zone_hour, sinks.write_table, {}),
     "visit_counts": (density.visit_counts, sinks.write_table, {}),
     "crowd_density_5min": (density.crowd_density_5min, sinks.write_table, {}),
     "density_by_date": (density.density_by_date, sinks.write_per_group, {"keys": ["date"]}),

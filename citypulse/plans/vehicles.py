@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import metrics, trips
-from citypulse.operators.spatial import NO_DISTRICT
+from citypulse.operators.spatial import NO_DISTRICT, locate
 from citypulse.plans import inputs
 from citypulse.plans.subway import trip_district_tags
 from citypulse.sources import gps
@@ -93,6 +93,27 @@ def multimode_district_od_time(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.avg("trip_s").alias("mean_trip_s"), F.min("trip_s").alias("min_trip_s"))
 
 
+def taxi_occupancy_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi supply and use per traffic zone, day and hour.
+
+    From the typed taxi fixes (repeated lines counted as they come): fixes in
+    the zone, fixes carrying a passenger, their share, and the distinct taxis
+    seen there.  Zones come from the fix position by the zone lookup; fixes
+    outside every zone count under '-1'.  One map-side-combined aggregation
+    over the fixes, so a busy zone is reduced inside each task.
+    """
+    zidx, _ = inputs.indexes(spark, data_dir)
+    fixes = gps.taxi_fixes(inputs.feed(spark, data_dir, "taxi_gps"))
+    tagged = locate(fixes, zidx, "zone")
+    out = tagged.groupBy("zone", F.to_date("time").alias("day"), F.hour("time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.count(F.when(F.col("occupied"), 1)).alias("occupied_fixes"),
+        F.count_distinct("plate").alias("taxis"),
+    )
+    return out.select("zone", "day", "hour", "fixes", "occupied_fixes",
+                      (F.col("occupied_fixes") / F.col("fixes")).alias("occupied_share"), "taxis")
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 def _vehicle_sql(fixes_cte: str, fixes: str, entity: str, opens: str) -> str:
     return (
@@ -135,3 +156,10 @@ FROM delays WHERE o_district IN (SELECT district FROM district_names) AND d_dist
 GROUP BY 1, 2, 3, 4"""
 TAXI_DELAY_BY_DISTRICT_SQL = _TAXI + _DELAY + _BY_DISTRICT
 CAR_DELAY_BY_DISTRICT_SQL = _CAR + _DELAY + _BY_DISTRICT
+TAXI_OCCUPANCY_BY_ZONE_HOUR_SQL = "WITH " + _q.TAXI_FIXES + "," + _q.polygon_edges("zone", "zone").strip() + "," + \
+    _q.locate_points("taxi_fixes", "zone", "zone", "-1", box=True) + """
+SELECT z.zone, CAST(f.time AS DATE) AS day, CAST(hour(f.time) AS INTEGER) AS hour, count(*) AS fixes,
+       count(*) FILTER (WHERE f.occupied) AS occupied_fixes,
+       (count(*) FILTER (WHERE f.occupied)) / count(*) AS occupied_share, count(DISTINCT f.plate) AS taxis
+FROM taxi_fixes f JOIN zone_of z ON z.lon = f.lon AND z.lat = f.lat
+GROUP BY 1, 2, 3"""

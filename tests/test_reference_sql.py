@@ -45,6 +45,7 @@ CASES = [
     (vehicles.car_delay_by_hour, vehicles.CAR_DELAY_BY_HOUR_SQL),
     (vehicles.taxi_delay_by_district, vehicles.TAXI_DELAY_BY_DISTRICT_SQL),
     (vehicles.car_delay_by_district, vehicles.CAR_DELAY_BY_DISTRICT_SQL),
+    (vehicles.taxi_occupancy_by_zone_hour, vehicles.TAXI_OCCUPANCY_BY_ZONE_HOUR_SQL),
     (density.visit_counts, density.VISIT_COUNTS_SQL),
     (density.crowd_density_5min, density.CROWD_DENSITY_5MIN_SQL),
     (density.density_by_date, density.DENSITY_BY_DATE_SQL),
