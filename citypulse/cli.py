@@ -64,6 +64,7 @@ REPORTS = {
     "car_sessions": (vehicles.car_sessions, sinks.write_table, {}),
     "car_stop_split": (vehicles.car_stop_split, sinks.write_table, {}),
     "car_od_min": (vehicles.car_od_min, sinks.write_table, {}),
+    "car_stop_split_od_min": (vehicles.car_stop_split_od_min, sinks.write_table, {}),
     "car_delay_by_hour": (vehicles.car_delay_by_hour, sinks.write_table, {}),
     "car_delay_by_district": (vehicles.car_delay_by_district, sinks.write_per_group, {"keys": ["scope", "o_district"]}),
     "multimode_district_od_time": (vehicles.multimode_district_od_time, sinks.write_table, {}),

@@ -64,6 +64,21 @@ def car_stop_split(spark: SparkSession, data_dir: str, gap_s: int = trips.CAR_GA
     return trips.car_stop_split(fixes, gap_s=gap_s, dwell_s=dwell_s)
 
 
+def car_stop_split_od_min(spark: SparkSession, data_dir: str, gap_s: int = trips.CAR_GAP_S,
+                          dwell_s: int = trips.CAR_DWELL_S) -> DataFrame:
+    """Fastest private-car time per zone pair over drives split at long stops.
+
+    The pieces of car_stop_split are tagged with the zones of their start and
+    end positions (only piece ends are looked up); pieces that stay in one zone
+    are left out, as for whole drives.  One row per ordered zone pair:
+    min_trip_s and the number of pieces.
+    """
+    zidx, _ = inputs.indexes(spark, data_dir)
+    pieces = car_stop_split(spark, data_dir, gap_s, dwell_s)
+    tagged = locate(locate(pieces, zidx, "o", "start_lon", "start_lat"), zidx, "d", "end_lon", "end_lat")
+    return metrics.od_minimum(tagged.where(F.col("o") != F.col("d")))
+
+
 def car_od_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastest private-car trip per zone pair."""
     return metrics.od_minimum(_cars(spark, data_dir))

@@ -220,3 +220,23 @@ def test_tap_stream_restart_equals_batch(spark, tmp_path):
     assert rejects == want_rejects, diff(rejects, want_rejects)
     again = spark_rows(streams.stream_ingest_taps(spark, feeds, state))
     assert again == want, diff(again, want)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stop_split_od_min_from_pieces(spark, name):
+    d = folder(name)
+    pieces = vehicles.car_stop_split(spark, d).collect()
+    zones = geo_doc(d, "zone")
+    xs = np.array([p.start_lon for p in pieces] + [p.end_lon for p in pieces])
+    ys = np.array([p.start_lat for p in pieces] + [p.end_lat for p in pieces])
+    tags = lookup(xs, ys, zones, "-1", box=True)
+    n = len(pieces)
+    groups = defaultdict(list)
+    for i, p in enumerate(pieces):
+        o, dd = tags[i], tags[n + i]
+        if o != dd:
+            groups[(o, dd)].append(p.trip_s)
+    want = Counter((o, dd, min(v), len(v)) for (o, dd), v in groups.items())
+    got = spark_rows(vehicles.car_stop_split_od_min(spark, d))
+    assert got == want, diff(got, want)
+    assert len(want) > 0
