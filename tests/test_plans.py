@@ -60,3 +60,11 @@ def test_flood_of_copies_pairs_like_one_tap(spark):
     assert got == [("A", "B", 1200)]
     flows = subway_taps(feed).groupBy("tap_in").count().where(F.col("tap_in")).first()
     assert flows["count"] == 3000
+
+
+def test_fastest_times_join_is_broadcast_at_run_time(spark):
+    # The pair table is bounded by the station network; the adaptive planner
+    # measures it and broadcasts it, so busy station pairs are never shuffled
+    # into one partition for the join.
+    plan = final_plan(subway.waiting_by_hour(spark, data("sf0.01")))
+    assert re.search(r"BroadcastHashJoin \[o#\d+, d#\d+\]", plan), plan
