@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import metrics, trips
-from citypulse.operators.spatial import NO_DISTRICT, locate
+from citypulse.operators.spatial import NO_DISTRICT, CellIndex, locate
 from citypulse.plans import inputs
 from citypulse.plans.subway import trip_district_tags
 from citypulse.sources import gps
 from citypulse.plans import reference_ctes as _q
 
 
-def _taxi(spark: SparkSession, data_dir: str, with_route: bool = False) -> DataFrame:
-    zidx, didx = inputs.indexes(spark, data_dir)
+def _taxi(spark: SparkSession, data_dir: str, with_route: bool = False,
+          indexes: tuple[CellIndex, CellIndex] | None = None) -> DataFrame:
+    zidx, didx = indexes or inputs.indexes(spark, data_dir)
     fixes = gps.taxi_fixes(inputs.feed(spark, data_dir, "taxi_gps"), keep_raw=True)
     return trips.taxi_trips(fixes, zidx, didx, with_route=with_route)
 
 
-def _cars(spark: SparkSession, data_dir: str, gap_s: int = trips.CAR_GAP_S) -> DataFrame:
-    zidx, didx = inputs.indexes(spark, data_dir)
+def _cars(spark: SparkSession, data_dir: str, gap_s: int = trips.CAR_GAP_S,
+          indexes: tuple[CellIndex, CellIndex] | None = None) -> DataFrame:
+    zidx, didx = indexes or inputs.indexes(spark, data_dir)
     fixes = gps.car_fixes(inputs.feed(spark, data_dir, "car_gps"), keep_raw=True)
     return trips.car_sessions(fixes, zidx, didx, gap_s=gap_s)
 
@@ -102,8 +104,9 @@ def multimode_district_od_time(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o_district").isNotNull() & F.col("d_district").isNotNull()
     ).select(F.lit("subway").alias("mode"), "o_district", "d_district", "trip_s")
     known = (F.col("o_district") != NO_DISTRICT) & (F.col("d_district") != NO_DISTRICT)
-    taxi = _taxi(spark, data_dir).where(known).select(F.lit("taxi").alias("mode"), "o_district", "d_district", "trip_s")
-    car = _cars(spark, data_dir).where(known).select(F.lit("car").alias("mode"), "o_district", "d_district", "trip_s")
+    idx = inputs.indexes(spark, data_dir)
+    taxi = _taxi(spark, data_dir, indexes=idx).where(known).select(F.lit("taxi").alias("mode"), "o_district", "d_district", "trip_s")
+    car = _cars(spark, data_dir, indexes=idx).where(known).select(F.lit("car").alias("mode"), "o_district", "d_district", "trip_s")
     return sub.unionByName(taxi).unionByName(car).groupBy("mode", "o_district", "d_district").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("trip_s").alias("mean_trip_s"), F.min("trip_s").alias("min_trip_s"))
 
