@@ -84,6 +84,25 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}")
 
 
+def without_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """docs without the copies of texts that the index had or that stay in another row."""
+    gone = saved(mark_copies(docs, index).filter("not kept").select("doc_id").distinct(), "copies")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies among all documents, found with a new index."""
     return mark_copies(table(spark, data_dir, "documents"), new_index(spark))
+
+
+TEXT_COPIES_SQL = """
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n,
+           sha256(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]', '', 'g')) AS text_sha256
+    FROM documents),
+ranked AS (
+    SELECT *, first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id) AS keep_id,
+           count(*) OVER (PARTITION BY text_sha256) AS group_size
+    FROM texts)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256 FROM ranked
+"""

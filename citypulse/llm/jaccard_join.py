@@ -292,6 +292,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).cast("bigint").alias("n_links"))
 
 
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """docs without those that are near duplicates of one with a smaller doc_id."""
+    gone = saved(near_duplicates(docs).filter("doc_id <> class_id").select("doc_id"), "near-copies")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicates(table(spark, data_dir, "documents"))

@@ -27,6 +27,7 @@ from citypulse.llm.storage import saved, table
 MAX_TRAINING_ROWS = 200_000
 TREES, DEPTH, PENALTY, SEED = 12, 3, 0.002, 17
 FIT_PARTITIONS = 4
+PREFIX = "statistic "  # of columns added to a table of documents
 
 Rule = tuple[tuple[str, str, float], ...]
 
@@ -61,8 +62,9 @@ def tree_rules(description: str, names: list[str]) -> set[Rule]:
     return rules
 
 
-def condition(rule: Rule) -> Column:
-    tests = [F.col(name) <= value if sign == "<=" else F.col(name) > value for name, sign, value in rule]
+def condition(rule: Rule, prefix: str = "") -> Column:
+    tests = [F.col(prefix + name) <= value if sign == "<=" else F.col(prefix + name) > value
+             for name, sign, value in rule]
     return reduce(Column.__and__, tests).cast("double")
 
 
@@ -89,25 +91,34 @@ def fit_rules(rows: DataFrame, names: list[str], max_rows: int = MAX_TRAINING_RO
     return weights, float(model.intercept)
 
 
-def rule_score(weights: dict[Rule, float], intercept: float) -> Column:
-    """The probability of label 1, from the statistics' columns."""
-    total = reduce(Column.__add__, (condition(rule) * w for rule, w in weights.items()), F.lit(intercept))
+def rule_score(weights: dict[Rule, float], intercept: float, prefix: str = "") -> Column:
+    """The probability of label 1, from the statistics' columns, whose names have the prefix."""
+    total = reduce(Column.__add__, (condition(rule, prefix) * w for rule, w in weights.items()), F.lit(intercept))
     return 1 / (1 + F.exp(-total))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """doc_id and score of every document; labels are (doc_id, quality), used where learn_from holds."""
-    stats = text_statistics(F.col("text"))
-    rows = saved(docs.select("doc_id", *(c.alias(name) for name, c in stats.items())), "quality-statistics")
-    marks = labels.filter(learn_from).select("doc_id", F.col("quality").alias("label"))
-    weights, intercept = fit_rules(rows.join(marks, "doc_id"), list(stats))
-    return rows.select("doc_id", rule_score(weights, intercept).alias("score"))
+def statistics_of(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", *(c.alias(name) for name, c in text_statistics(F.col("text")).items()))
+
+
+def fit_quality(rows: DataFrame, labels: DataFrame) -> tuple[dict[Rule, float], float]:
+    """Weights and intercept from statistics (doc_id, ...) and labels (doc_id, quality)."""
+    marked = rows.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return fit_rules(marked, rows.drop("doc_id").columns)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """docs whose score is 0.5 or more; each row is judged by itself, so nothing is shuffled."""
+    weights = fit_quality(statistics_of(docs), labels)
+    return (docs.withColumns({PREFIX + name: c for name, c in text_statistics(F.col("text")).items()})
+            .filter(rule_score(*weights, PREFIX) >= 0.5).select(*docs.columns))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a third of them, chosen by doc_id, is held out of the fit."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    scores = score_quality(table(spark, data_dir, "documents").select("doc_id", "text"),
-                           table(spark, data_dir, "labels"), ~held_out)
+    rows = saved(statistics_of(table(spark, data_dir, "documents")), "quality-statistics")
+    weights = fit_quality(rows, table(spark, data_dir, "labels").filter(~held_out))
+    scores = rows.select("doc_id", rule_score(*weights).alias("score"))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
