@@ -69,16 +69,22 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield window_hashes(hashes[low:high], high - low) if high > low else hashes[:0]
 
 
-def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch_batches(batches: Iterator[pa.RecordBatch], runs: int) -> Iterator[pa.RecordBatch]:
+    """doc_id, digest and size of each text's set, its sketch, and its first paths in all runs."""
+    picked = [np.flatnonzero(picks(mixed(np.uint64([run])))[0]) for run in range(1, runs + 1)]
+    starts = np.concatenate([mixed(mixed(np.uint64([run])) + places.astype(np.uint64))
+                             for run, places in enumerate(picked, 1)])
+    picked = np.concatenate(picked)
     random = np.random.Generator(np.random.PCG64(5))
     masks, factors = random.integers(0, 1 << 63, (2, PLACES)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
-        digests, sizes, sketches = [], [], []
+        digests, sizes, sketches, paths = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
             if not len(shingles):
                 digests.append(None)
                 sketches.append(None)
+                paths.append(None)
                 continue
             digests.append(np.array([mixed(shingles).sum(), mixed(shingles ^ masks[0]).sum()]).tobytes())
             least = np.full(PLACES, np.iinfo(np.uint64).max, np.uint64)
@@ -86,9 +92,11 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 part = (shingles[low:low + 512, None] ^ masks) * factors
                 np.minimum(least, part.min(axis=0), out=least)
             sketches.append(mixed(least).astype(np.uint16).tobytes())
+            paths.append(mixed(starts ^ least[picked]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(sketches, pa.binary())],
-            ["doc_id", "digest", "n", "sketch"])
+            [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()),
+             pa.array(sketches, pa.binary()), pa.array(paths, pa.list_(pa.int64()))],
+            ["doc_id", "digest", "n", "sketch", "paths"])
 
 
 def rows_of(column: pa.Array) -> np.ndarray:
@@ -96,24 +104,16 @@ def rows_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), PLACES)
 
 
-def split_paths(paths: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The paths that each set goes on along, and the number of its row."""
+def picks(paths: np.ndarray) -> np.ndarray:
+    """Whether each path picks each place of the sketch."""
     places = np.arange(1, PLACES + 1, dtype=np.uint64)
-    chosen = mixed(paths[:, None] ^ mixed(places)) < np.uint64(CHILDREN / PLACES * 2**64)
-    row, place = np.nonzero(chosen)
-    return mixed(mixed(paths[row] + places[place]) ^ sketches[row, place]), row
+    return mixed(paths[:, None] ^ mixed(places)) < np.uint64(CHILDREN / PLACES * 2**64)
 
 
-def first_paths(runs: int) -> Callable:
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, len(batch), 1000):
-                part = batch.slice(low, 1000)
-                sketches, ids = rows_of(part.column(1)), part.column(0).to_numpy()
-                for run in range(runs):
-                    paths, row = split_paths(np.full(len(part), mixed(np.uint64([run + 1]))[0]), sketches)
-                    yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), pa.array(ids[row])], ["path", "id"])
-    return start
+def split_paths(paths: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The paths that each set goes on along, and the number of its row."""
+    row, place = np.nonzero(picks(paths))
+    return mixed(mixed(paths[row] + place.astype(np.uint64)) ^ sketches[row, place]), row
 
 
 def past_hubs(keep: float, leave: float) -> Callable:
@@ -196,20 +196,24 @@ def in_block_pairs(rows: DataFrame, key: str, blocks: str, id_: str) -> DataFram
     return (rows.withColumns({key: F.xxhash64(key, low, high), "inner": low == high}).drop("other", blocks))
 
 
-def candidate_links(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Pairs (a, b) that connect all sets (id, sketch) which may reach the similarity."""
+def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) that connect all sets (id, sketch, paths) which may reach the similarity.
+
+    Hubs and the ends of links are the smallest ids there are, so that the same links
+    come out of many buckets and few different ones are left.
+    """
     keep, leave = similarity - MARGIN, similarity + (1 - similarity) / 2
     sketches = sets.select("id", "sketch")
-    nodes = saved(sketches.mapInArrow(first_paths(runs_needed(recall, similarity)), "path bigint, id bigint"), "paths")
+    nodes = sets.select(F.explode("paths").alias("path"), "id")
     found = []
     for level in range(DEPTH):
         last = level == DEPTH - 1
-        sizes = saved(nodes.groupBy("path").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("id", "path"), "id"))["id"].alias("hub"))
+        sizes = saved(nodes.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("hub"))
                       .filter("size > 1"), "path-sizes")
         live = nodes.join(sizes, "path").join(sketches, "id")
         small = live.filter(F.lit(last) | (F.col("size") <= BUCKET))
         small = in_block_pairs(small.withColumn("blocks", F.ceil(F.col("size") / BUCKET)), "path", "blocks", "id")
-        found.append(saved(small.select("path", "id", "sketch").repartition("path").sortWithinPartitions("path")
+        found.append(saved(small.select("path", "id", "sketch").repartition("path").sortWithinPartitions("path", "id")
                            .mapInArrow(compare_buckets(keep), "a bigint, b bigint").distinct(), "links"))
         if last or not sizes.filter(F.col("size") > BUCKET).limit(1).count():
             break
@@ -268,10 +272,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     """
     send_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    marks = saved(docs.mapInArrow(sketch_batches, "doc_id bigint, digest binary, n int, sketch binary"), "sketches")
+    runs = runs_needed(recall, similarity)
+    marks = saved(docs.mapInArrow(lambda batches: sketch_batches(batches, runs),
+                                  "doc_id bigint, digest binary, n int, sketch binary, paths array<bigint>"), "sketches")
     texts = saved(marks.filter("digest is not null and doc_id is not null").groupBy("digest")
-                  .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "texts")
-    groups = saved(components(candidate_links(texts, similarity, recall)), "groups")
+                  .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")), "texts")
+    groups = saved(components(candidate_links(texts, similarity)), "groups")
     members = groups.join(texts.select(F.col("id").alias("node"), "n"), "node")
     weight = F.greatest("n", F.lit(LEAST_WEIGHT))
     blocks = members.groupBy("root").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"))
@@ -280,7 +286,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     sets = saved(chosen.mapInArrow(with_shingles, "root bigint, id bigint, blocks bigint, shingles binary")
                  .dropDuplicates(["id"]), "shingles")
     parts = saved(in_block_pairs(sets, "root", "blocks", "id").select("root", "id", "mine", "inner", "shingles")
-                  .repartition("root").sortWithinPartitions("root")
+                  .repartition("root").sortWithinPartitions("root", "id")
                   .mapInArrow(exact_links(similarity), "id bigint, links bigint, root bigint"), "exact-links")
     counts = parts.groupBy("id").agg(F.sum("links").alias("n_links")).filter("n_links > 0")
     classes = components(parts.select(F.col("id").alias("a"), F.col("root").alias("b")))
