@@ -7,9 +7,9 @@ Texts with equal sets are copies and are joined as one.  Each set is reduced to
 of minimum hashes, and sets are split recursively: a path picks a few places of the
 sketch at random, and sets that agree there go on together.  Buckets that are small
 enough are compared pair by pair.  In a larger one every set is compared with the
-bucket's hub first: those close to it are linked and need not go on, because whatever is
-linked to them lies near the hub too (the Jaccard distance obeys the triangle
-inequality); the rest is split again, and what is still large after DEPTH levels is
+bucket's hub first: those as close to it as a link asks need not go on, because what is
+linked to them lies at most twice as far from the hub (the Jaccard distance obeys the
+triangle inequality) and becomes its candidate too; the rest is split again, and what is still large after DEPTH levels is
 compared in blocks.  The number of runs follows from the wanted recall.
 
 Candidates link sets into groups, and within each group the exact similarities decide.
@@ -42,7 +42,7 @@ RECALL = 0.999
 PLACES = 128
 CHILDREN = 2.0  # places that a path picks on average
 DEPTH = 6
-BUCKET = 512
+BUCKET = 2048
 MARGIN = 0.17  # over four standard deviations of a sketch's estimate
 BLOCK_SHINGLES = 500_000
 LEAST_WEIGHT = 500  # shingles that a short text counts as, to bound the texts in a block
@@ -202,7 +202,7 @@ def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Hubs and the ends of links are the smallest ids there are, so that the same links
     come out of many buckets and few different ones are left.
     """
-    keep, leave = similarity - MARGIN, similarity + (1 - similarity) / 2
+    keep, near_hub = similarity - MARGIN, 2 * similarity - 1 - MARGIN
     sketches = sets.select("id", "sketch")
     nodes = sets.select(F.explode("paths").alias("path"), "id")
     found = []
@@ -220,7 +220,7 @@ def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
         hubs = saved(sizes.filter(F.col("size") > BUCKET).select("path", "hub")
                      .join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub"), "hubs")
         on = saved(nodes.join(hubs, "path").join(sketches, "id").select("path", "id", "sketch", "hub", "hub_sketch")
-                   .mapInArrow(past_hubs(keep, leave), "path bigint, id bigint, hub bigint"), "paths")
+                   .mapInArrow(past_hubs(near_hub, similarity), "path bigint, id bigint, hub bigint"), "paths")
         found.append(on.filter("path is null").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
         nodes = on.filter("path is not null").select("path", "id")
     out = found[0]

@@ -147,7 +147,7 @@ def write_archive(pages: DataFrame, folder: str, date: str, shard_bytes: int = S
     dealt = (with_originals(pages).select("page_id", "url", "html", "refers_to")
              .mapInArrow(shards, "page_id bigint, url string, html string, refers_to bigint, shard int")
              .repartitionById(len(borders) + 1, "shard").sortWithinPartitions("page_id", "url", "html"))
-    dealt.mapInArrow(write, MANIFEST).coalesce(1).write.parquet(f"{folder}/manifest")
+    dealt.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
