@@ -27,7 +27,6 @@ from citypulse.llm.storage import saved, table
 MAX_TRAINING_ROWS = 200_000
 TREES, DEPTH, PENALTY, SEED = 12, 3, 0.002, 17
 FIT_PARTITIONS = 4
-PREFIX = "statistic "  # of columns added to a table of documents
 
 Rule = tuple[tuple[str, str, float], ...]
 
@@ -62,9 +61,8 @@ def tree_rules(description: str, names: list[str]) -> set[Rule]:
     return rules
 
 
-def condition(rule: Rule, prefix: str = "") -> Column:
-    tests = [F.col(prefix + name) <= value if sign == "<=" else F.col(prefix + name) > value
-             for name, sign, value in rule]
+def condition(rule: Rule) -> Column:
+    tests = [F.col(name) <= value if sign == "<=" else F.col(name) > value for name, sign, value in rule]
     return reduce(Column.__and__, tests).cast("double")
 
 
@@ -91,9 +89,9 @@ def fit_rules(rows: DataFrame, names: list[str], max_rows: int = MAX_TRAINING_RO
     return weights, float(model.intercept)
 
 
-def rule_score(weights: dict[Rule, float], intercept: float, prefix: str = "") -> Column:
-    """The probability of label 1, from the statistics' columns, whose names have the prefix."""
-    total = reduce(Column.__add__, (condition(rule, prefix) * w for rule, w in weights.items()), F.lit(intercept))
+def rule_score(weights: dict[Rule, float], intercept: float) -> Column:
+    """The probability of label 1, from the statistics' columns."""
+    total = reduce(Column.__add__, (condition(rule) * w for rule, w in weights.items()), F.lit(intercept))
     return 1 / (1 + F.exp(-total))
 
 
@@ -108,10 +106,11 @@ def fit_quality(rows: DataFrame, labels: DataFrame) -> tuple[dict[Rule, float],
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """docs whose score is 0.5 or more; each row is judged by itself, so nothing is shuffled."""
-    weights = fit_quality(statistics_of(docs), labels)
-    return (docs.withColumns({PREFIX + name: c for name, c in text_statistics(F.col("text")).items()})
-            .filter(rule_score(*weights, PREFIX) >= 0.5).select(*docs.columns))
+    """docs without those whose score is below 0.5; a row with a null doc_id stays."""
+    rows = saved(statistics_of(docs), "quality-statistics")
+    score = rule_score(*fit_quality(rows, labels))
+    rejected = saved(rows.filter(score < 0.5).select("doc_id"), "quality-rejected")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
