@@ -56,5 +56,6 @@ def five_minute_slot(t: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from start to end as BIGINT."""
-    return F.timestamp_diff("SECOND", start, end).cast("bigint")
+    """Whole seconds from start to end as BIGINT, whatever the session's time zone."""
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("bigint")
+    return days * 86400 + second_of_day(end) - second_of_day(start)

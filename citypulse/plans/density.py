@@ -28,6 +28,11 @@ def crowd_density_5min(spark: SparkSession, data_dir: str, feed: str = "telecom"
     return density.density(_records(spark, data_dir, feed), ["slot"])
 
 
+def unicom_crowd_density_5min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crowd density of the unicom feed, like that of the telecom feed."""
+    return crowd_density_5min(spark, data_dir, feed="unicom")
+
+
 def density_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per upload day folder, 5-minute slot and position."""
     recs = _records(spark, data_dir, keep_file=True).withColumn("date", phones.folder_date("file"))

@@ -83,12 +83,20 @@ def bus_masked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.bus_lines_masked(inputs.feed(spark, data_dir, "card_taps"))
 
 
+def bus_masked_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus lines that the masked feed leaves out, unchanged, with the reason."""
+    taps = cards.parse_taps(inputs.feed(spark, data_dir, "card_taps"))
+    kind = F.get(F.split("raw", ","), F.lit(4))
+    return taps.where(F.col("status").isin("short", "bad_time") & (kind == "31")).select(
+        F.col("raw").alias("line"), F.col("status").alias("reason"))
+
+
 def records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subway tap as one JSON record text."""
     taps = cards.subway_taps(inputs.feed(spark, data_dir, "card_taps"))
     rec = F.struct(
         F.col("card_id").alias("user_id"),
-        F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss").alias("time"),
+        F.replace(F.col("time").cast("string"), F.lit(" "), F.lit("T")).alias("time"),
         F.col("tap_in").alias("in_station"),
         F.col("station").alias("station_id"),
         F.col("station").alias("station_name"),

@@ -18,11 +18,13 @@ def _source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def stream_ingest_taps(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_ingest_taps(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed subway and bus taps of the card feed, ingested as a file stream."""
     src = _source(data_dir, "card_taps")
     base = state_dir or state_folder(spark, "stream_ingest_taps", src)
-    run_until_caught_up(tap_stream.start_tap_ingest(spark, src, f"{base}/out", f"{base}/checkpoint"))
+    run_until_caught_up(tap_stream.start_tap_ingest(spark, src, f"{base}/out", f"{base}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger))
     return tap_stream.read_taps(spark, f"{base}/out")
 
 
@@ -33,7 +35,8 @@ def stream_tap_rejects(spark: SparkSession, data_dir: str, state_dir: str | None
     return tap_stream.read_rejects(spark, f"{base}/out")
 
 
-def stream_crowd_density(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_crowd_density(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily crowd density per day folder, kept current by a stateful file stream.
 
     Runs the density stream and the rejects stream to the end of the files
@@ -41,8 +44,10 @@ def stream_crowd_density(spark: SparkSession, data_dir: str, state_dir: str | No
     """
     src = _source(data_dir, "phone_telecom")
     base = state_dir or state_folder(spark, "stream_crowd_density/stateful", src)
-    run_until_caught_up(density_stream.start_density(spark, src, f"{base}/out", f"{base}/checkpoint"))
-    run_until_caught_up(density_stream.start_rejects(spark, src, f"{base}/out", f"{base}/checkpoint"))
+    run_until_caught_up(density_stream.start_density(spark, src, f"{base}/out", f"{base}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger))
+    run_until_caught_up(density_stream.start_rejects(spark, src, f"{base}/out", f"{base}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger))
     return density_stream.read_density(spark, f"{base}/out")
 
 

@@ -29,13 +29,16 @@ def exact_glob(path: str) -> str:
     return path if any(c in path for c in "*?[") else f"{path[:-1]}[{path[-1]}]"
 
 
-def feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving feed files as a stream of (line, file) rows.
 
     fmt 'parquet' reads stored feed tables (line, file); 'text' reads raw text
-    files and takes the file path from the source file.
+    files and takes the file path from the source file.  A micro-batch takes all files
+    that have arrived, or at most max_files_per_trigger.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
         return reader.format("text").load(exact_glob(source)).select(
             F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))

@@ -35,7 +35,7 @@ def _trigger(writer, available_now: bool):
 
 def start_density(spark: SparkSession, source: str, out_dir: str, checkpoint: str, kind: str = "telecom",
                   fmt: str = "parquet", available_now: bool = True,
-                  max_files_per_trigger: int = 1) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream keeping the distinct-user counts under <out_dir>/updates."""
     parsed = parse_phone(feed_stream(spark, source, fmt, max_files_per_trigger), LAYOUTS[kind])
     visits = parsed.where(F.col("status") == "ok").select(
@@ -52,7 +52,7 @@ def start_density(spark: SparkSession, source: str, out_dir: str, checkpoint: st
 
 def start_rejects(spark: SparkSession, source: str, out_dir: str, checkpoint: str, kind: str = "telecom",
                   feed_name: str = "phone_telecom", fmt: str = "parquet", available_now: bool = True,
-                  max_files_per_trigger: int = 1) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream appending refused lines to <out_dir>/rejects."""
     parsed = parse_phone(feed_stream(spark, source, fmt, max_files_per_trigger), LAYOUTS[kind])
     rejects = parsed.where(F.col("status") != "ok").select(

@@ -30,7 +30,7 @@ def _ingest_batch(out_dir: str):
 
 
 def start_tap_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str, fmt: str = "parquet",
-                     available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream: new files of `source` become rows of <out_dir>/taps and <out_dir>/rejects."""
     writer = feed_stream(spark, source, fmt, max_files_per_trigger).writeStream.foreachBatch(
         _ingest_batch(out_dir)).option("checkpointLocation", checkpoint)
