@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +36,13 @@ from citypulse.llm.storage import table
 from citypulse.llm.words import mixed
 
 SAMPLES = 2
-GROUP_CHARS = 1_500_000
+GROUP_CHARS = 3_000_000
 SPACE = "▁"  # stands for a space in the vocabulary
 LITERAL_SPACE = "\ud800"  # stands here for U+2581 in a text; no UTF-8 text holds it
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_PROB = 1e-10
 LONGEST_WORD = 64
-NEGLIGIBLE = 60.0  # nats below the likeliest part at which a part is left out
+NEGLIGIBLE = 40.0  # nats below the likeliest part at which a part is left out; less than double precision shows
 
 SAMPLED = "sample int, ids array<int>, log_prob double, log_inclusion double"
 
@@ -145,24 +146,16 @@ class Lattice:
             total = self.given[low:high].sum(axis=1, keepdims=True)
             self.given[low:high] /= total
             reach = np.concatenate([np.ones((n, 1)), reach / total], axis=1)
+        self.sums = np.cumsum(self.given, axis=1)
         self.end = np.empty(len(words), np.int64)
         self.end[order] = self.offset[size[order] - 1] + np.arange(len(words))
 
     def choose(self, nodes: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """For each node an edge that ends there, by probability."""
-        given, edges = self.given.ravel(), nodes * self.width
-        left = chances - given[edges]
-        open_ = np.flatnonzero(left >= 0)
-        at, left, last = edges[open_], left[open_], edges[open_] + self.width - 1
-        while len(open_):
-            at = at + 1
-            left = left - given[at]
-            on = (left >= 0) & (at < last)
-            edges[open_[~on]] = at[~on]
-            open_, at, left, last = open_[on], at[on], left[on], last[on]
-        lost = np.flatnonzero(given[edges] == 0)  # the sum of all fell short by rounding
-        edges[lost] = nodes[lost] * self.width + self.given[nodes[lost]].argmax(axis=1)
-        return edges
+        places = (self.sums[nodes] <= chances.astype(np.float32)[:, None]).sum(axis=1, dtype=np.int8).astype(np.int64)
+        lost = np.flatnonzero(places == self.width)  # the sum of all fell short by rounding
+        places[lost] = self.given[nodes[lost]].argmax(axis=1)
+        return nodes * self.width + places
 
     def start(self, edges: np.ndarray) -> np.ndarray:
         """The node where each edge starts, or -1 for the beginning of its word."""
@@ -201,17 +194,18 @@ class Search:
 
     def __init__(self, texts: list[str | None], seeds: np.ndarray, vocabulary: Vocabulary):
         split = [vocabulary.split(x) for x in texts]
-        number: dict[str, int] = {}
-        kinds = np.array([number.setdefault(w, len(number)) for words in split for w in words], np.int64)
-        self.lattice = Lattice(list(number), vocabulary)
         self.first_word = np.cumsum([0, *map(len, split)])
+        every = list(chain.from_iterable(split))
+        number = dict(zip(dict.fromkeys(every), count()))
+        kinds = np.fromiter(map(number.__getitem__, every), np.int64, len(every))
+        self.lattice = Lattice(list(number), vocabulary)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first_word))
         self.end = self.lattice.end[kinds]
         self.seeds = seeds
 
     def walk(self, words: np.ndarray, nodes: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
         """Free steps from the nodes to the words' beginnings: words and edges, in order."""
-        done_words, done_edges, steps = [], [], []
+        done_words, done_edges = [], []
         step = 0
         seeds = self.seeds[self.text[words]] + mixed((words - self.first_word[self.text[words]]).astype(np.uint64))
         while True:
@@ -222,13 +216,12 @@ class Search:
             edges = self.lattice.choose(nodes, uniform(seeds, sample, step))
             done_words.append(words)
             done_edges.append(edges)
-            steps.append(np.full(len(words), step))
             nodes = self.lattice.start(edges)
             step += 1
         if not step:
             return words, words
-        words, edges, steps = (np.concatenate(x) for x in (done_words, done_edges, steps))
-        order = np.lexsort((steps, words))
+        words, edges = np.concatenate(done_words), np.concatenate(done_edges)
+        order = np.argsort(words, kind="stable")
         return words[order], edges[order]
 
     def parts(self, texts: np.ndarray, edges: np.ndarray, bound: np.ndarray, sample: int) -> np.ndarray:
@@ -239,24 +232,25 @@ class Search:
         size = np.diff(first, append=len(texts))
         before -= np.repeat(before[first], size)
         location = np.full(len(texts), -np.inf)
-        near = np.flatnonzero(before > -2 * NEGLIGIBLE)
+        near = before > -NEGLIGIBLE  # a part is at most as likely as the steps before it
         location[near] = before[near] + self.lattice.log_others(edges[near])
         most = np.repeat(np.maximum.reduceat(location, first), size) if len(texts) else location
-        far = np.flatnonzero((before <= -2 * NEGLIGIBLE) & (most < -NEGLIGIBLE))  # early steps nearly certain
-        location[far] = before[far] + self.lattice.log_others(edges[far])
+        more = ~near & (before > most - NEGLIGIBLE)
+        location[more] = before[more] + self.lattice.log_others(edges[more])
+        most = np.repeat(np.maximum.reduceat(location, first), size) if len(texts) else location
         at = np.flatnonzero((location > most - NEGLIGIBLE) & (location > -np.inf))
         place = at - np.repeat(first, size)[at]
         out = np.full(len(texts), -np.inf)
         out[at] = gumbel_below(location[at], bound[texts[at]], uniform(self.seeds[texts[at]], sample, place, 1))
         return out
 
-    def run(self, k: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For each sample: its number, the texts that have it, edges, log-probabilities, inclusion."""
-        count = len(self.seeds)
+    def run(self, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each sample: its number, the texts that have it, their edges one after another
+        and how many each has, log-probabilities, inclusion."""
         words, edges = self.walk(np.arange(len(self.end)), self.end, 0)
         texts = self.text[words]
         scores = -np.log(-np.log(uniform(self.seeds, 0, 2)))
-        cuts = np.searchsorted(texts, np.arange(count + 1))
+        cuts = np.searchsorted(texts, np.arange(len(self.seeds) + 1))
         left = self.parts(texts, edges, scores, 0)
         drawn = [[(words[a:b], edges[a:b], left[a:b], {})] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         for sample in range(1, k):
@@ -264,12 +258,15 @@ class Search:
         bests = np.array([max((s[2].max(initial=-np.inf) for s in samples), default=-np.inf) for samples in drawn])
         for sample in range(k):
             having = np.array([i for i, samples in enumerate(drawn) if len(samples) > sample], np.int64)
-            ways = [self.forward(*drawn[i][sample][:2]) for i in having]
-            log_probs = np.array([self.lattice.log_given(x).sum() for x in ways])
+            none = np.zeros(0, np.int64)
+            words = np.concatenate([none, *(drawn[i][sample][0] for i in having)])
+            edges = self.forward(words, np.concatenate([none, *(drawn[i][sample][1] for i in having)]))
+            sizes = np.array([len(drawn[i][sample][0]) for i in having], np.int64)
+            log_probs = np.bincount(np.repeat(np.arange(len(having)), sizes), self.lattice.log_given(edges), len(having))
             with np.errstate(over="ignore", divide="ignore"):
                 ratio = log_probs - bests[having]
                 included = np.where(ratio < -30, ratio, np.log(-np.expm1(-np.exp(ratio))))
-            yield sample, having, ways, log_probs, included
+            yield sample, having, edges, sizes, log_probs, included
 
     def next_sample(self, drawn: list, sample: int) -> None:
         """Add to each text the best segmentation that it doesn't have yet, if there is one."""
@@ -325,16 +322,23 @@ class Search:
     def forward(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The edges in reading order: each word's steps reversed."""
         heads = np.flatnonzero(np.diff(words, prepend=-1))
-        ends = np.append(heads[1:], len(words))
+        ends = np.append(heads[1:], len(words))[:len(heads)]
         size = ends - heads
         return edges[np.repeat(heads + ends - 1, size) - np.arange(len(words))]
 
 
-def piece_ids(edges: np.ndarray, lattice: Lattice, vocabulary: Vocabulary) -> np.ndarray:
-    ids = lattice.piece.ravel()[edges]
-    if (ids < 0).any():  # characters outside the vocabulary, of several bytes
-        ids = np.concatenate([[i] if i >= 0 else vocabulary.byte_ids[list(chr(-i).encode())] for i in ids.tolist()])
-    return ids.astype(np.int32)
+def piece_ids(edges: np.ndarray, sizes: np.ndarray, lattice: Lattice, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the edges' pieces, and where each text's ids begin and end."""
+    ids, ends = lattice.piece.ravel()[edges], np.cumsum([0, *sizes])
+    unknown = np.flatnonzero(ids < 0)  # characters outside the vocabulary, of several bytes
+    if len(unknown):
+        encoded = [chr(-i).encode() for i in ids[unknown].tolist()]
+        length = np.ones(len(ids), np.int64)
+        length[unknown] = [len(x) for x in encoded]
+        ends = np.concatenate([[0], np.cumsum(length)])[ends]
+        ids = np.repeat(ids, length)
+        ids[ids < 0] = vocabulary.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
+    return ids.astype(np.int32), ends.astype(np.int32)
 
 
 def sample_encodings(docs: DataFrame, key: Column, vocabulary: Vocabulary, k: int = SAMPLES) -> DataFrame:
@@ -358,15 +362,13 @@ def sample_encodings(docs: DataFrame, key: Column, vocabulary: Vocabulary, k: in
                 size += len(texts[high - 1] or "")
                 if high == len(texts) or size + len(texts[high] or "") > GROUP_CHARS:
                     search = Search(texts[low:high], seeds[low:high], sent.value)
-                    for sample, having, ways, log_probs, included in search.run(k):
-                        ids = [piece_ids(x, search.lattice, sent.value) for x in ways]
-                        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                        values = pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]), pa.int32())
+                    for sample, having, edges, sizes, log_probs, included in search.run(k):
+                        ids, ends = piece_ids(edges, sizes, search.lattice, sent.value)
                         rows = pa.Table.from_batches([batch]).slice(low, high - low).take(pa.array(having)).combine_chunks()
                         columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in rows.columns[2:]]
                         yield pa.RecordBatch.from_arrays(
                             [*columns, pa.array(np.full(len(having), sample, np.int32)),
-                             pa.ListArray.from_arrays(pa.array(ends), values), pa.array(log_probs), pa.array(included)],
+                             pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)), pa.array(log_probs), pa.array(included)],
                             names)
                     low, size = high, 0
 
