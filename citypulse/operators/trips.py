@@ -190,24 +190,16 @@ def car_stop_split(fixes: DataFrame, gap_s: int = CAR_GAP_S, dwell_s: int = CAR_
     runs = d.groupBy("car_id", "seg", "run").agg(
         F.min(pt_first).alias("rfirst"), F.max(pt_last).alias("rlast"), F.sum("m").alias("rn")
     )
-    drive_ends = runs.groupBy("car_id", "seg").agg(F.min("rfirst").alias("dfirst"), F.max("rlast").alias("dlast"))
-    runs = runs.join(drive_ends, ["car_id", "seg"])
+    # Every cut ends a piece, and so does the drive's last run.
+    order = Window.partitionBy("car_id", "seg").orderBy("rfirst")
     dwell = seconds_between(F.col("rfirst.time"), F.col("rlast.time"))
-    cuts = runs.where(
-        (F.col("rn") >= 2) & (dwell >= dwell_s)
-        & ~((F.col("rlast.time") == F.col("dlast.time")) & (F.col("rlast.raw") == F.col("dlast.raw")))
-    )
-    w = Window.partitionBy("car_id", "seg").orderBy("rfirst")
-    before_cut = cuts.select(
-        "car_id",
-        F.coalesce(F.lag("rlast").over(w), F.col("dfirst")).alias("ps"),
-        F.col("rfirst").alias("pe"),
-    )
-    last_cut = cuts.groupBy("car_id", "seg").agg(F.max_by("rlast", "rfirst").alias("lc"))
-    final = drive_ends.join(last_cut, ["car_id", "seg"], "left").select(
-        "car_id", F.coalesce("lc", "dfirst").alias("ps"), F.col("dlast").alias("pe")
-    )
-    pieces = before_cut.unionByName(final)
+    runs = runs.withColumn("ends", F.lead("rn").over(order).isNull())
+    runs = runs.withColumn("cuts", (F.col("rn") >= 2) & (dwell >= dwell_s) & ~F.col("ends"))
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    last_cut = F.last(F.when(F.col("cuts"), F.col("rlast")), ignorenulls=True).over(before)
+    drive_start = F.first("rfirst").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pieces = runs.withColumn("ps", F.coalesce(last_cut, drive_start)).where(F.col("cuts") | F.col("ends")).select(
+        "car_id", "ps", F.when(F.col("cuts"), F.col("rfirst")).otherwise(F.col("rlast")).alias("pe"))
     circular = (F.col("ps.lon") == F.col("pe.lon")) & (F.col("ps.lat") == F.col("pe.lat"))
     return pieces.where(~circular).select(
         "car_id",

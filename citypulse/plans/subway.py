@@ -46,21 +46,20 @@ def trip_waiting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_waiting_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean waiting time per start second of the day over the whole city."""
-    rows = metrics.waiting_rows(inputs.trips(spark, data_dir))
-    return metrics.mean_by_slot(rows, metrics.second_slot(), "waiting_s", "avg_waiting_s")
+    totals = metrics.late_totals(inputs.trips(spark, data_dir), metrics.second_slot())
+    return metrics.mean_late(totals, "avg_waiting_s", "slot")
 
 
 def waiting_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean waiting time per start hour of the day."""
-    rows = metrics.waiting_rows(inputs.trips(spark, data_dir))
-    return metrics.mean_by_slot(rows, metrics.hour_slot(), "waiting_s", "avg_waiting_s")
+    totals = metrics.late_totals(inputs.trips(spark, data_dir), metrics.hour_slot())
+    return metrics.mean_late(totals, "avg_waiting_s", "slot")
 
 
 def waiting_by_hour_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly waiting profile in minutes; same-station trips kept with their own minimum."""
-    rows = metrics.waiting_rows(inputs.trips(spark, data_dir, keep_same_station=True))
-    rows = rows.withColumn("waiting_min", F.col("waiting_s") / 60.0)
-    return metrics.mean_by_slot(rows, metrics.hour_slot(), "waiting_min", "avg_waiting_min")
+    totals = metrics.late_totals(inputs.trips(spark, data_dir, keep_same_station=True), metrics.hour_slot())
+    return metrics.mean_late(totals, "avg_waiting_min", "slot").withColumn("avg_waiting_min", F.col("avg_waiting_min") / 60)
 
 
 def waiting_by_hour_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,24 +113,20 @@ def start_vs_travel(spark: SparkSession, data_dir: str, o: str | None = DEFAULT_
 def waiting_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean waiting per start second for trips starting in / ending in each district.
 
-    One job: each trip is expanded to its start and end station, joined to the
-    station's districts and aggregated once.
+    One job: the totals of each station pair are counted at its start and its
+    end station, joined to the station's districts and aggregated once.
     """
-    rows = metrics.waiting_rows(inputs.trips(spark, data_dir))
+    totals = metrics.late_totals(inputs.trips(spark, data_dir), metrics.second_slot())
     names = geo.districts(inputs.feed(spark, data_dir, "geo_docs")).select("district")
-    members = network.subway_station_districts(inputs.district_lines(spark, data_dir)).join(
-        F.broadcast(names), "district", "left_semi")
-    sides = rows.select(
+    members = network.subway_station_districts(inputs.district_lines(spark, data_dir)).join(names, "district", "left_semi")
+    sides = totals.select(
         F.explode(F.array(
             F.struct(F.lit("start").alias("side"), F.col("o").alias("station")),
             F.struct(F.lit("end").alias("side"), F.col("d").alias("station")),
         )).alias("s"),
-        second_of_day(F.col("start_time")).alias("slot"),
-        "waiting_s",
-    ).select("s.side", "s.station", "slot", "waiting_s")
-    joined = sides.join(F.broadcast(members), "station")
-    return joined.groupBy("side", "district", "slot").agg(
-        F.avg("waiting_s").alias("avg_waiting_s"), F.count(F.lit(1)).alias("trips"))
+        "slot", "late_s", "trips",
+    ).select("s.side", "s.station", "slot", "late_s", "trips")
+    return metrics.mean_late(sides.join(members, "station"), "avg_waiting_s", "side", "district", "slot")
 
 
 def taps_in_district_trips(spark: SparkSession, data_dir: str, district: str = DEFAULT_DISTRICT) -> DataFrame:

@@ -44,14 +44,12 @@ def taxi_od_min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean taxi delay over the fastest zone-pair time per start hour."""
-    rows = metrics.delay_rows(_taxi(spark, data_dir))
-    return metrics.mean_by_slot(rows, metrics.hour_slot(), "delay_s", "avg_delay_s")
+    return metrics.mean_late(metrics.late_totals(_taxi(spark, data_dir), metrics.hour_slot()), "avg_delay_s", "slot")
 
 
 def taxi_delay_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean taxi delay per start district and per district pair."""
-    rows = metrics.delay_rows(_taxi(spark, data_dir))
-    return metrics.delay_by_district(rows, inputs.districts(spark, data_dir))
+    return metrics.delay_by_district(_taxi(spark, data_dir), inputs.districts(spark, data_dir))
 
 
 def car_sessions(spark: SparkSession, data_dir: str, gap_s: int = trips.CAR_GAP_S) -> DataFrame:
@@ -88,14 +86,12 @@ def car_od_min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean private-car delay over the fastest zone-pair time per start hour."""
-    rows = metrics.delay_rows(_cars(spark, data_dir))
-    return metrics.mean_by_slot(rows, metrics.hour_slot(), "delay_s", "avg_delay_s")
+    return metrics.mean_late(metrics.late_totals(_cars(spark, data_dir), metrics.hour_slot()), "avg_delay_s", "slot")
 
 
 def car_delay_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean private-car delay per start district and per district pair."""
-    rows = metrics.delay_rows(_cars(spark, data_dir))
-    return metrics.delay_by_district(rows, inputs.districts(spark, data_dir))
+    return metrics.delay_by_district(_cars(spark, data_dir), inputs.districts(spark, data_dir))
 
 
 def multimode_district_od_time(spark: SparkSession, data_dir: str) -> DataFrame:

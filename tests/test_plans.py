@@ -62,9 +62,19 @@ def test_flood_of_copies_pairs_like_one_tap(spark):
     assert flows["count"] == 3000
 
 
-def test_fastest_times_join_is_broadcast_at_run_time(spark):
-    # The pair table is bounded by the station network; the adaptive planner
-    # measures it and broadcasts it, so busy station pairs are never shuffled
-    # into one partition for the join.
-    plan = final_plan(subway.waiting_by_hour(spark, data("sf0.01")))
-    assert re.search(r"BroadcastHashJoin \[o#\d+, d#\d+\]", plan), plan
+@pytest.mark.parametrize("job", [subway.waiting_by_hour, subway.city_waiting_by_second, vehicles.taxi_delay_by_hour])
+def test_averages_never_join_trips_to_the_fastest_times(spark, job):
+    # Without broadcasts, as on a large feed, a join by pair would shuffle every trip.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = final_plan(job(spark, data("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"Join \[o#\d+, d#\d+\]", plan), plan
+
+
+def test_stop_split_reads_its_runs_once(spark):
+    plan = final_plan(vehicles.car_stop_split(spark, data("sf0.01")))
+    assert "Union" not in plan
+    assert not re.search(r"Join \[car_id#\d+, seg#\d+\]", plan), plan
