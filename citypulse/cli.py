@@ -3,8 +3,8 @@
     python -m citypulse.cli REPORT --data DIR --out DIR [--param NAME=VALUE ...]
 
 REPORT is one of the names listed by `--list`.  Each report is written the way
-its readers use it: tables as parquet (one folder per district filter where
-the report is split by district), exports as text or JSON lines.  Rejected
+its readers use it: tables as parquet (one folder per station, station pair,
+district or district pair where the report is made for one), exports as text or JSON lines.  Rejected
 feed lines can be written alongside with --rejects DIR.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import functions as F
+
 from citypulse import sinks
 from citypulse.plans import density, geo, ingest, network, streams, subway, vehicles, walking
 
@@ -48,8 +50,8 @@ REPORTS = {
     "waiting_by_hour_minutes": (subway.waiting_by_hour_minutes, sinks.write_table, {}),
     "waiting_by_hour_json": (subway.waiting_by_hour_json, sinks.write_json_document, {}),
     "trips_per_user": (subway.trips_per_user, sinks.write_json_lines, {}),
-    "waiting_station_pair": (subway.waiting_station_pair, sinks.write_table, {}),
-    "waiting_from_station": (subway.waiting_from_station, sinks.write_table, {}),
+    "waiting_station_pair": (subway.waiting_station_pair, sinks.write_per_group, {"keys": ["o", "d"]}),
+    "waiting_from_station": (subway.waiting_from_station, sinks.write_per_group, {"keys": ["o"]}),
     "start_vs_travel": (subway.start_vs_travel, sinks.write_table, {}),
     "waiting_by_district": (subway.waiting_by_district, sinks.write_per_group, {"keys": ["side", "district"]}),
     "taps_in_district_trips": (subway.taps_in_district_trips, sinks.write_table, {}),
@@ -60,13 +62,13 @@ REPORTS = {
     "taxi_trip_routes": (vehicles.taxi_trip_routes, sinks.write_json_lines, {}),
     "taxi_od_min": (vehicles.taxi_od_min, sinks.write_table, {}),
     "taxi_delay_by_hour": (vehicles.taxi_delay_by_hour, sinks.write_table, {}),
-    "taxi_delay_by_district": (vehicles.taxi_delay_by_district, sinks.write_per_group, {"keys": ["scope", "o_district"]}),
+    "taxi_delay_by_district": (vehicles.taxi_delay_by_district, sinks.write_per_group, {"keys": ["scope", "o_district", "d_district"]}),
     "car_sessions": (vehicles.car_sessions, sinks.write_table, {}),
     "car_stop_split": (vehicles.car_stop_split, sinks.write_table, {}),
     "car_od_min": (vehicles.car_od_min, sinks.write_table, {}),
     "car_stop_split_od_min": (vehicles.car_stop_split_od_min, sinks.write_table, {}),
     "car_delay_by_hour": (vehicles.car_delay_by_hour, sinks.write_table, {}),
-    "car_delay_by_district": (vehicles.car_delay_by_district, sinks.write_per_group, {"keys": ["scope", "o_district"]}),
+    "car_delay_by_district": (vehicles.car_delay_by_district, sinks.write_per_group, {"keys": ["scope", "o_district", "d_district"]}),
     "multimode_district_od_time": (vehicles.multimode_district_od_time, sinks.write_table, {}),
     "taxi_occupancy_by_zone_hour": (vehicles.taxi_occupancy_by_zone_hour, sinks.write_table, {}),
     "visit_counts": (density.visit_counts, sinks.write_table, {}),
@@ -104,7 +106,11 @@ def run(spark, report: str, data_dir: str, out: str, params: dict[str, str] | No
     """Build one report over data_dir and write it to out."""
     job, writer, kwargs = REPORTS[report]
     args = {k: _coerce(job, k, v) for k, v in (params or {}).items()}
-    writer(job(spark, data_dir, **args), out, **kwargs)
+    table = job(spark, data_dir, **args)
+    # A folder can be named by a parameter that the report's rows don't repeat.
+    for key in set(kwargs.get("keys", [])) - set(table.columns):
+        table = table.withColumn(key, F.lit(args.get(key, inspect.signature(job).parameters[key].default)))
+    writer(table, out, **kwargs)
     if rejects:
         sinks.write_per_group(ingest.ingest_rejects(spark, data_dir), rejects, keys=["feed"])
 

@@ -68,5 +68,5 @@ def phone_rejects(feed: DataFrame, kind: str, feed_name: str) -> DataFrame:
 
 
 def folder_date(file_col: str = "file"):
-    """The upload day named by the 'YYYY-MM-DD' folder of a feed file path."""
-    return F.to_date(F.regexp_extract(F.col(file_col), DAY_FOLDER, 1))
+    """The upload day named by the 'YYYY-MM-DD' folder of a feed file path; null without such a folder."""
+    return F.try_to_date(F.regexp_extract(F.col(file_col), DAY_FOLDER, 1))

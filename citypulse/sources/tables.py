@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table `<data_dir>/<name>.parquet`.
+    """A stored table `<data_dir>/<name>.parquet`, or else the text files in `<data_dir>/<name>`.
 
     Feed tables hold one raw record per row in `line` (and its source file in
     `file`); the reference tables hold the polygon documents and side lists.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(path + ".parquet")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_text_feed(spark, path)
 
 
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -21,7 +28,7 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     Gives the same `line`, `file` columns as a stored feed table, so every
     ingest works on either.
     """
-    return spark.read.text(path).select(
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("file")
     )
 

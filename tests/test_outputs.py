@@ -11,6 +11,7 @@ from compare import diff, spark_rows
 from citypulse import cli
 from citypulse.plans import density, ingest, subway, vehicles
 from citypulse.sources import cards
+from citypulse.sources.phones import folder_date
 from citypulse.sources.tables import read_text_feed
 
 
@@ -87,3 +88,31 @@ def test_text_folder_ingests_like_the_table(spark, tmp_path):
     assert spark_rows(from_text) == spark_rows(from_table)
     files = read_text_feed(spark, folder).select(F.col("file")).distinct().collect()
     assert all(r.file.startswith("file:") and "card_feed" in r.file for r in files)
+
+
+def test_folders_are_named_by_stations_and_district_pairs(spark, tmp_path):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = str(tmp_path / "pair")
+    trip = subway.subway_trips(spark, sf001).select("o", "d").first()
+    cli.run(spark, "waiting_station_pair", sf001, out, {"o": trip.o, "d": trip.d})
+    back = spark.read.parquet(out)
+    assert {(r.o, r.d) for r in back.select("o", "d").collect()} == {(trip.o, trip.d)}
+    assert spark_rows(back.select("slot", "waiting_s")) == spark_rows(subway.waiting_station_pair(spark, sf001, trip.o, trip.d))
+
+    out = str(tmp_path / "districts")
+    cli.run(spark, "taxi_delay_by_district", sf001, out)
+    starts = os.path.join(out, "scope=start_end")
+    assert all(f.startswith("d_district=") for o in os.listdir(starts) for f in os.listdir(os.path.join(starts, o)))
+
+
+def test_reports_read_text_folders(spark, tmp_path):
+    day = tmp_path / "card_taps" / "2025-03-04"
+    spark.read.parquet(f"{odd()}/card_taps.parquet").select("line").where("line is not null").write.text(str(day))
+    out = str(tmp_path / "flows")
+    cli.run(spark, "station_hourly_flows", str(tmp_path), out)
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(subway.station_hourly_flows(spark, odd()))
+
+
+def test_a_path_without_a_day_has_no_date(spark):
+    paths = spark.createDataFrame([("feed/2025-03-04/a.txt",), ("feed/a.txt",)], "file string")
+    assert [str(r[0]) for r in paths.select(folder_date()).collect()] == ["2025-03-04", "None"]
