@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
 
@@ -40,6 +41,7 @@ GROUP_CHARS = 3_000_000
 SPACE = "▁"  # stands for a space in the vocabulary
 LITERAL_SPACE = "\ud800"  # stands here for U+2581 in a text; no UTF-8 text holds it
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
+ONES = np.uint64(0x0101010101010101)
 UNKNOWN_PROB = 1e-10
 LONGEST_WORD = 64
 NEGLIGIBLE = 40.0  # nats below the likeliest part at which a part is left out; less than double precision shows
@@ -114,7 +116,7 @@ class Lattice:
         longest = int(size.max(initial=0))
         self.count = np.searchsorted(-size[order], -np.arange(1, longest + 1), "right")  # words by depth
         self.offset = np.concatenate([[0], np.cumsum(self.count)]).astype(np.int64)
-        self.width = width = max(vocabulary.by_length)
+        self.width = width = -(-max(vocabulary.by_length) // 8) * 8  # whole groups of eight, for choose
         self.given = np.zeros((len(codes), width), np.float32)
         self.piece = np.zeros((len(codes), width), np.int32)
         self.depth = np.repeat(np.arange(longest), self.count)
@@ -142,9 +144,10 @@ class Lattice:
         reach = np.ones((len(words), 1))
         for n, low, high in zip(self.count, self.offset[:-1], self.offset[1:], strict=True):
             reach = reach[:n, :width]
-            self.given[low:high, :reach.shape[1]] *= reach
-            total = self.given[low:high].sum(axis=1, keepdims=True)
-            self.given[low:high] /= total
+            given = self.given[low:high, :reach.shape[1]]
+            given *= reach
+            total = given.sum(axis=1, keepdims=True)
+            given /= total
             reach = np.concatenate([np.ones((n, 1)), reach / total], axis=1)
         self.sums = np.cumsum(self.given, axis=1)
         self.end = np.empty(len(words), np.int64)
@@ -152,7 +155,10 @@ class Lattice:
 
     def choose(self, nodes: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """For each node an edge that ends there, by probability."""
-        places = (self.sums[nodes] <= chances.astype(np.float32)[:, None]).sum(axis=1, dtype=np.int8).astype(np.int64)
+        below = (self.sums[nodes] <= chances.astype(np.float32)[:, None]).view(np.uint64)
+        places = np.zeros(len(nodes), np.int64)
+        for eight in below.T:  # the product's top byte is the sum of eight bytes
+            places += (eight * ONES >> np.uint64(56)).astype(np.int64)
         lost = np.flatnonzero(places == self.width)  # the sum of all fell short by rounding
         places[lost] = self.given[nodes[lost]].argmax(axis=1)
         return nodes * self.width + places
@@ -196,7 +202,7 @@ class Search:
         split = [vocabulary.split(x) for x in texts]
         self.first_word = np.cumsum([0, *map(len, split)])
         every = list(chain.from_iterable(split))
-        number = dict(zip(dict.fromkeys(every), count()))
+        number = defaultdict(count().__next__)
         kinds = np.fromiter(map(number.__getitem__, every), np.int64, len(every))
         self.lattice = Lattice(list(number), vocabulary)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first_word))
@@ -224,8 +230,9 @@ class Search:
         order = np.argsort(words, kind="stable")
         return words[order], edges[order]
 
-    def parts(self, texts: np.ndarray, edges: np.ndarray, bound: np.ndarray, sample: int) -> np.ndarray:
-        """For each step, the largest score among the segmentations that first differ there."""
+    def parts(self, texts: np.ndarray, edges: np.ndarray, bound: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each step, the largest score among the segmentations that first differ there,
+        and the log-probability of the steps before it; for each text, that of all steps."""
         given = self.lattice.log_given(edges)
         before = np.cumsum(given) - given
         first = np.flatnonzero(np.diff(texts, prepend=-1))
@@ -242,7 +249,7 @@ class Search:
         place = at - np.repeat(first, size)[at]
         out = np.full(len(texts), -np.inf)
         out[at] = gumbel_below(location[at], bound[texts[at]], uniform(self.seeds[texts[at]], sample, place, 1))
-        return out
+        return out, before, np.bincount(texts, given, len(self.seeds))
 
     def run(self, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each sample: its number, the texts that have it, their edges one after another
@@ -251,8 +258,9 @@ class Search:
         texts = self.text[words]
         scores = -np.log(-np.log(uniform(self.seeds, 0, 2)))
         cuts = np.searchsorted(texts, np.arange(len(self.seeds) + 1))
-        left = self.parts(texts, edges, scores, 0)
-        drawn = [[(words[a:b], edges[a:b], left[a:b], {})] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        left, _, whole = self.parts(texts, edges, scores, 0)
+        drawn = [[(words[a:b], edges[a:b], left[a:b], {}, x)]
+                 for a, b, x in zip(cuts[:-1].tolist(), cuts[1:].tolist(), whole.tolist(), strict=True)]
         for sample in range(1, k):
             self.next_sample(drawn, sample)
         bests = np.array([max((s[2].max(initial=-np.inf) for s in samples), default=-np.inf) for samples in drawn])
@@ -262,7 +270,7 @@ class Search:
             words = np.concatenate([none, *(drawn[i][sample][0] for i in having)])
             edges = self.forward(words, np.concatenate([none, *(drawn[i][sample][1] for i in having)]))
             sizes = np.array([len(drawn[i][sample][0]) for i in having], np.int64)
-            log_probs = np.bincount(np.repeat(np.arange(len(having)), sizes), self.lattice.log_given(edges), len(having))
+            log_probs = np.array([drawn[i][sample][4] for i in having], np.float64)
             with np.errstate(over="ignore", divide="ignore"):
                 ratio = log_probs - bests[having]
                 included = np.where(ratio < -30, ratio, np.log(-np.expm1(-np.exp(ratio))))
@@ -270,53 +278,48 @@ class Search:
 
     def next_sample(self, drawn: list, sample: int) -> None:
         """Add to each text the best segmentation that it doesn't have yet, if there is one."""
-        kept, free_words, free_nodes, bounds = {}, [], [], np.zeros(len(drawn))
+        having, sources, steps, taken, bounds = [], [], [], [], np.zeros(len(drawn))
         for i, samples in enumerate(drawn):
-            source = max(range(len(samples)), key=lambda j: samples[j][2].max(initial=-np.inf))
-            words, edges, left, barred = samples[source]
-            if not len(left) or np.isneginf(left.max()):
+            tops = [x[2].max(initial=-np.inf) for x in samples]
+            bounds[i] = max(tops)
+            if np.isneginf(bounds[i]):
                 continue
-            at = int(left.argmax())
-            bounds[i] = left[at]
-            left[at] = -np.inf
-            taken = {*barred.get(at, ()), int(edges[at])}
-            others = np.array([e for e in self.beside(edges[at]) if e not in taken])
-            sums = np.cumsum(np.exp(self.lattice.log_given(others)))
-            chance = uniform(self.seeds[i:i + 1], sample, at, 3)[0]
-            edge = int(others[min(np.searchsorted(sums, chance * sums[-1], "right"), len(others) - 1)])
-            kept[i] = np.append(words[:at], words[at]), np.append(edges[:at], edge), taken | {edge}
-            rest = np.arange(words[at], self.first_word[i + 1])
-            nodes = self.end[rest]
-            nodes[0] = self.lattice.start(np.array([edge]))[0]
-            free_words.append(rest)
-            free_nodes.append(nodes)
-        if not kept:
+            source = samples[tops.index(bounds[i])]
+            at = int(source[2].argmax())
+            source[2][at] = -np.inf
+            having.append(i)
+            sources.append(source)
+            steps.append(at)
+            taken.append([*source[3].get(at, ()), int(source[1][at])])
+        if not having:
             return
-        words, edges = self.walk(np.concatenate(free_words), np.concatenate(free_nodes), sample)
-        texts = self.text[words]
-        new = {i: (np.concatenate([a, words[low:high]]), np.concatenate([b, edges[low:high]]))
-               for (i, (a, b, _)), low, high in zip(kept.items(), np.searchsorted(texts, list(kept)),
-                                                    np.searchsorted(texts, list(kept), "right"), strict=True)}
-        left = self.parts(np.repeat(list(new), [len(x[0]) for x in new.values()]),
-                          np.concatenate([x[1] for x in new.values()]), bounds, sample)
-        low = 0
-        for i, (words, edges) in new.items():
+        lattice, rows, at, seeds = self.lattice, np.arange(len(having)), np.array(steps), self.seeds[having]
+        nodes = np.array([x[-1] for x in taken]) // lattice.width
+        chances = lattice.given[nodes].astype(np.float64)
+        chances[np.repeat(rows, [len(x) for x in taken]), np.concatenate(taken) % lattice.width] = 0
+        sums = np.cumsum(chances, axis=1)
+        places = (sums <= (uniform(seeds, sample, at, 3) * sums[:, -1])[:, None]).sum(axis=1)
+        places = np.where(places < lattice.width, places, chances.argmax(axis=1))
+        chances[rows, places] = 0
+        turns = nodes * lattice.width + places
+        first = np.array([x[0][n] for x, n in zip(sources, steps, strict=True)])
+        rest = np.concatenate([np.arange(a, self.first_word[i + 1]) for a, i in zip(first, having, strict=True)])
+        free = self.end[rest]
+        free[np.searchsorted(rest, first)] = lattice.start(turns)
+        words, edges = self.walk(rest, free, sample)
+        cuts = np.searchsorted(self.text[words], [*having, len(drawn)])
+        new = [(np.concatenate([x[0][:n + 1], words[a:b]]), np.concatenate([x[1][:n], [turn], edges[a:b]]))
+               for x, n, turn, a, b in zip(sources, steps, turns, cuts[:-1], cuts[1:], strict=True)]
+        sizes = np.array([len(x[0]) for x in new])
+        left, before, whole = self.parts(np.repeat(having, sizes), np.concatenate([x[1] for x in new]), bounds, sample)
+        heads = np.cumsum(sizes) - sizes
+        with np.errstate(divide="ignore"):
+            location = before[heads + at] + np.log(chances.sum(axis=1))
+        left[heads + at] = gumbel_below(location, bounds[having], uniform(seeds, sample, at, 4))
+        for i, (words, edges), low, n, barred, turn in zip(having, new, heads, steps, taken, turns.tolist(), strict=True):
             mine = left[low:low + len(words)]
-            low += len(words)
-            at, taken = len(kept[i][0]) - 1, kept[i][2]
-            mine[:at] = -np.inf  # those parts belong to the sample that this one came from
-            others = [e for e in self.beside(edges[at]) if e not in taken]
-            if others:
-                place = self.lattice.log_given(edges[:at]).sum() + np.log(np.exp(self.lattice.log_given(np.array(others))).sum())
-                mine[at] = gumbel_below(np.array([place]), bounds[i:i + 1], uniform(self.seeds[i:i + 1], sample, at, 4))[0]
-            else:
-                mine[at] = -np.inf
-            drawn[i].append((words, edges, mine, {at: taken}))
-
-    def beside(self, edge: int) -> list[int]:
-        """All edges that end where the edge does."""
-        node = int(edge) // self.lattice.width
-        return (node * self.lattice.width + np.flatnonzero(self.lattice.given[node])).tolist()
+            mine[:n] = -np.inf  # those parts belong to the sample that this one came from
+            drawn[i].append((words, edges, mine, {n: [*barred, turn]}, whole[i]))
 
     @staticmethod
     def forward(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
