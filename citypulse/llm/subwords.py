@@ -24,10 +24,11 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -37,11 +38,12 @@ from citypulse.llm.storage import table
 from citypulse.llm.words import mixed
 
 SAMPLES = 2
-GROUP_CHARS = 3_000_000
+GROUP_CHARS = 2_000_000
 SPACE = "▁"  # stands for a space in the vocabulary
 LITERAL_SPACE = "\ud800"  # stands here for U+2581 in a text; no UTF-8 text holds it
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 ONES = np.uint64(0x0101010101010101)
+ROWS = 1 << 14  # nodes looked at together, so that copies of their edges stay small
 UNKNOWN_PROB = 1e-10
 LONGEST_WORD = 64
 NEGLIGIBLE = 40.0  # nats below the likeliest part at which a part is left out; less than double precision shows
@@ -69,7 +71,7 @@ class Vocabulary:
         if not (scores % 1).any():
             scores = -np.log(2 - scores)
             scores -= np.log(np.exp(scores[normal]).sum())
-        self.probs = np.exp(scores)
+        self.size, self.probs = size, np.exp(scores)
         self.bytes = [p.replace(SPACE, " ").encode() for p in pieces]
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
@@ -103,7 +105,8 @@ class Lattice:
 
     A node is a word's character; its edges are the pieces that end there, one place for
     each length.  Words are in order of falling length and nodes in order of their depth
-    in the word, so the nodes of one depth lie together.  given is an edge's probability
+    in the word, so the nodes of one depth lie together.  piece is an edge's piece, or the
+    vocabulary's size for a character that needs several byte pieces.  given is an edge's probability
     given that its node is passed; an edge's number is its node's times width, plus its
     length less one.
     """
@@ -118,7 +121,7 @@ class Lattice:
         self.offset = np.concatenate([[0], np.cumsum(self.count)]).astype(np.int64)
         self.width = width = -(-max(vocabulary.by_length) // 8) * 8  # whole groups of eight, for choose
         self.given = np.zeros((len(codes), width), np.float32)
-        self.piece = np.zeros((len(codes), width), np.int32)
+        self.piece = np.zeros((len(codes), width), np.min_scalar_type(vocabulary.size))
         self.depth = np.repeat(np.arange(longest), self.count)
         letters = [codes[first[:n] + d] for d, n in enumerate(self.count)]
         for begin in range(longest):
@@ -137,9 +140,10 @@ class Lattice:
                 self.piece[node, n - 1] = found
             other = self.offset[begin] + np.flatnonzero(self.given[self.offset[begin]:self.offset[begin + 1], 0] == 0)
             points = letters[begin][other - self.offset[begin]].astype(np.int64)
-            points[points == ord(LITERAL_SPACE)] = ord(SPACE)
             self.given[other, 0] = UNKNOWN_PROB
-            self.piece[other, 0] = np.where(points < 128, vocabulary.byte_ids[np.minimum(points, 127)], -points)
+            self.piece[other, 0] = np.where(points < 128, vocabulary.byte_ids[np.minimum(points, 127)], vocabulary.size)
+        self.letter = np.concatenate([codes[:0], *letters]).astype(np.int32)
+        self.letter[self.letter == ord(LITERAL_SPACE)] = ord(SPACE)
         # Probabilities of reaching the last nodes, the nearest first, up to a factor for each word.
         reach = np.ones((len(words), 1))
         for n, low, high in zip(self.count, self.offset[:-1], self.offset[1:], strict=True):
@@ -155,10 +159,11 @@ class Lattice:
 
     def choose(self, nodes: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """For each node an edge that ends there, by probability."""
-        below = (self.sums[nodes] <= chances.astype(np.float32)[:, None]).view(np.uint64)
-        places = np.zeros(len(nodes), np.int64)
-        for eight in below.T:  # the product's top byte is the sum of eight bytes
-            places += (eight * ONES >> np.uint64(56)).astype(np.int64)
+        chances, places = chances.astype(np.float32)[:, None], np.zeros(len(nodes), np.int64)
+        for low in range(0, len(nodes), ROWS):
+            below = (self.sums[nodes[low:low + ROWS]] <= chances[low:low + ROWS]).view(np.uint64)
+            for eight in below.T:  # the product's top byte is the sum of eight bytes
+                places[low:low + ROWS] += (eight * ONES >> np.uint64(56)).astype(np.int64)
         lost = np.flatnonzero(places == self.width)  # the sum of all fell short by rounding
         places[lost] = self.given[nodes[lost]].argmax(axis=1)
         return nodes * self.width + places
@@ -175,10 +180,12 @@ class Lattice:
     def log_others(self, edges: np.ndarray) -> np.ndarray:
         """Log-probability of any other edge at the same node."""
         others = 1 - self.given.ravel()[edges].astype(np.float64)
-        small = np.flatnonzero(others < 0.01)
-        rows = self.given[edges[small] // self.width].astype(np.float64)
-        rows[np.arange(len(small)), edges[small] % self.width] = 0
-        others[small] = rows.sum(axis=1)
+        every = np.flatnonzero(others < 0.01)
+        for low in range(0, len(every), ROWS):
+            small = every[low:low + ROWS]
+            rows = self.given[edges[small] // self.width].astype(np.float64)
+            rows[np.arange(len(small)), edges[small] % self.width] = 0
+            others[small] = rows.sum(axis=1)
         with np.errstate(divide="ignore"):
             return np.log(others)
 
@@ -199,11 +206,10 @@ class Search:
     """Samples of a group of texts; a text's steps go word by word, each from its end."""
 
     def __init__(self, texts: list[str | None], seeds: np.ndarray, vocabulary: Vocabulary):
-        split = [vocabulary.split(x) for x in texts]
-        self.first_word = np.cumsum([0, *map(len, split)])
-        every = list(chain.from_iterable(split))
         number = defaultdict(count().__next__)
-        kinds = np.fromiter(map(number.__getitem__, every), np.int64, len(every))
+        split = [np.array([number[word] for word in vocabulary.split(x)], np.int64) for x in texts]
+        self.first_word = np.cumsum([0, *map(len, split)])
+        kinds = np.concatenate([np.zeros(0, np.int64), *split])
         self.lattice = Lattice(list(number), vocabulary)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first_word))
         self.end = self.lattice.end[kinds]
@@ -332,16 +338,16 @@ class Search:
 
 def piece_ids(edges: np.ndarray, sizes: np.ndarray, lattice: Lattice, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the edges' pieces, and where each text's ids begin and end."""
-    ids, ends = lattice.piece.ravel()[edges], np.cumsum([0, *sizes])
-    unknown = np.flatnonzero(ids < 0)  # characters outside the vocabulary, of several bytes
+    ids, ends = lattice.piece.ravel()[edges].astype(np.int32), np.cumsum([0, *sizes])
+    unknown = np.flatnonzero(ids == vocabulary.size)  # characters outside the vocabulary, of several bytes
     if len(unknown):
-        encoded = [chr(-i).encode() for i in ids[unknown].tolist()]
+        encoded = [chr(i).encode() for i in lattice.letter[edges[unknown] // lattice.width].tolist()]
         length = np.ones(len(ids), np.int64)
         length[unknown] = [len(x) for x in encoded]
         ends = np.concatenate([[0], np.cumsum(length)])[ends]
         ids = np.repeat(ids, length)
-        ids[ids < 0] = vocabulary.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
-    return ids.astype(np.int32), ends.astype(np.int32)
+        ids[ids == vocabulary.size] = vocabulary.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
+    return ids, ends.astype(np.int32)
 
 
 def sample_encodings(docs: DataFrame, key: Column, vocabulary: Vocabulary, k: int = SAMPLES) -> DataFrame:
@@ -359,12 +365,13 @@ def sample_encodings(docs: DataFrame, key: Column, vocabulary: Vocabulary, k: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, seeds = batch.column(0).to_pylist(), batch.column(1).to_numpy().view(np.uint64)
+            texts, seeds = batch.column(0), batch.column(1).to_numpy().view(np.uint64)
+            chars = pc.utf8_length(texts).fill_null(0).to_pylist()
             low, size = 0, 0
             for high in range(1, len(texts) + 1):
-                size += len(texts[high - 1] or "")
-                if high == len(texts) or size + len(texts[high] or "") > GROUP_CHARS:
-                    search = Search(texts[low:high], seeds[low:high], sent.value)
+                size += chars[high - 1]
+                if high == len(texts) or size + chars[high] > GROUP_CHARS:
+                    search = Search(texts.slice(low, high - low).to_pylist(), seeds[low:high], sent.value)
                     for sample, having, edges, sizes, log_probs, included in search.run(k):
                         ids, ends = piece_ids(edges, sizes, search.lattice, sent.value)
                         rows = pa.Table.from_batches([batch]).slice(low, high - low).take(pa.array(having)).combine_chunks()
