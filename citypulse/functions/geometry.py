@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EARTH_KM = 6371.0
+
 
 def ring_edges(ring: Column) -> Column:
     """Edges of a ring as ARRAY<STRUCT<xi, yi, xj, yj>>.
@@ -47,3 +49,10 @@ def point_in_edges(edges: Column, x: Column, y: Column) -> Column:
 def point_in_ring(ring: Column, x: Column, y: Column) -> Column:
     """Even-odd test of (x, y) against a ring (see point_in_edges)."""
     return point_in_edges(ring_edges(ring), x, y)
+
+
+def great_circle_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Distance on a sphere of the earth's mean radius; coordinates in degrees."""
+    across = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
+    along = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), across + along)))

@@ -83,10 +83,10 @@ def common_lines(fastest: DataFrame, stops: DataFrame, target: str) -> DataFrame
     return both.select("line", F.lit(target).alias("target"), "arr_hour", "o", "d", "trip_s")
 
 
-def _both_directions(pairs: DataFrame) -> DataFrame:
-    fwd = pairs.select("line", F.lit("forward").alias("direction"),
+def _both_directions(pairs: DataFrame, *keep: str) -> DataFrame:
+    fwd = pairs.select(*keep, "line", F.lit("forward").alias("direction"),
                        F.col("prev_station").alias("from_station"), F.col("next_station").alias("to_station"))
-    rev = pairs.select("line", F.lit("reverse").alias("direction"),
+    rev = pairs.select(*keep, "line", F.lit("reverse").alias("direction"),
                        F.col("next_station").alias("from_station"), F.col("prev_station").alias("to_station"))
     return fwd.unionByName(rev)
 
@@ -108,6 +108,27 @@ def walking_time(trips: DataFrame, stops: DataFrame, target: str) -> DataFrame:
                       (F.col("m1") + F.col("m2") - F.col("m3")).alias("walk_s"))
 
 
+def walking_time_all(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """walking_time of every station served by more than one line, with the station as target.
+
+    The fastest times are grouped once from the trips, whatever the number of targets.
+    """
+    pos = station_positions(stops)
+    changes = pos.groupBy("station").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    at = pos.join(changes, "station", "left_semi").select("line", F.col("station").alias("target"), F.col("pos").alias("at"))
+    before = pos.select("line", F.col("station").alias("prev_station"), F.col("pos").alias("before"))
+    after = pos.select("line", F.col("station").alias("next_station"), F.col("pos").alias("after"))
+    pairs = at.join(before, "line").where("before < at").join(after, "line").where("after > at")
+    m = od_minimum(trips)
+    m1 = m.select(F.col("o").alias("from_station"), F.col("d").alias("target"), F.col("min_trip_s").alias("m1"))
+    m2 = m.select(F.col("o").alias("target"), F.col("d").alias("to_station"), F.col("min_trip_s").alias("m2"))
+    m3 = m.select(F.col("o").alias("from_station"), F.col("d").alias("to_station"), F.col("min_trip_s").alias("m3"))
+    out = _both_directions(pairs, "target").join(m1, ["from_station", "target"]).join(
+        m2, ["target", "to_station"]).join(m3, ["from_station", "to_station"])
+    return out.select("target", "line", "direction", "from_station", "to_station",
+                      (F.col("m1") + F.col("m2") - F.col("m3")).alias("walk_s"))
+
+
 def walking_time_by_hour(trips: DataFrame, stops: DataFrame, target: str) -> DataFrame:
     """As walking_time per hour: leg one by arrival hour, leg two and the direct trip by start hour."""
     legs = _both_directions(station_pairs(stops, target))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citypulse.functions.geometry import great_circle_km
 from citypulse.functions.timeparse import second_of_day, seconds_between
 from citypulse.operators.sequences import fold_copies, with_previous, with_running, with_segment
 from citypulse.operators.spatial import CellIndex, locate
@@ -35,6 +36,10 @@ CAR_ORDER = ["time", "raw", "lon", "lat", "m"]
 # Private-car defaults: drive gap and stop dwell, in seconds.
 CAR_GAP_S = 30
 CAR_DWELL_S = 20
+# Longest time between two taps of one change between subway and bus.
+CHANGE_S = 1800
+# Longest time between two taxi fixes that speed is taken from.
+TAXI_LEG_S = 60
 
 
 def subway_trips(taps: DataFrame, keep_same_station: bool = False) -> DataFrame:
@@ -62,6 +67,26 @@ def subway_trips(taps: DataFrame, keep_same_station: bool = False) -> DataFrame:
     return trips
 
 
+def mode_changes(taps: DataFrame, max_s: int = CHANGE_S) -> DataFrame:
+    """Changes between subway and bus: direction, station, route and gap_s.
+
+    taps are subway and bus rows of sources.cards.parse_taps.  A change is a tap-out
+    directly followed by a bus boarding, or a boarding directly followed by a tap-in,
+    at most max_s seconds later.
+    """
+    cols = ["time", "train_id", "raw", "status", "tap_in", "station", "line"]
+    seq = fold_copies(taps, ["card_id"], cols, count_col=None)
+    pairs = with_previous(seq, ["card_id"], cols, ["status", "tap_in", "station", "line", "time"])
+    to_bus = (F.col("prev_status") == "subway") & ~F.col("prev_tap_in") & (F.col("status") == "bus")
+    to_subway = (F.col("prev_status") == "bus") & (F.col("status") == "subway") & F.col("tap_in")
+    return pairs.select(
+        F.when(to_bus, "subway_bus").when(to_subway, "bus_subway").alias("direction"),
+        F.when(to_bus, F.col("prev_station")).otherwise(F.col("station")).alias("station"),
+        F.when(to_bus, F.col("line")).otherwise(F.col("prev_line")).alias("route"),
+        seconds_between(F.col("prev_time"), F.col("time")).alias("gap_s"),
+    ).where(F.col("direction").isNotNull() & (F.col("gap_s") <= max_s))
+
+
 def _fold(fixes: DataFrame, entity: str, extra: list[str]) -> DataFrame:
     """Exact copies of a fix folded into one row with multiplicity m (see fold_copies)."""
     return fold_copies(fixes, [entity], ["time", "raw", "lon", "lat", *extra])
@@ -212,3 +237,14 @@ def car_stop_split(fixes: DataFrame, gap_s: int = CAR_GAP_S, dwell_s: int = CAR_
         F.col("pe.lat").alias("end_lat"),
         (F.col("pe.pos") - F.col("ps.pos") + 1).cast("int").alias("n_points"),
     )
+
+
+def driven_legs(fixes: DataFrame, entity: str, gap_s: int) -> DataFrame:
+    """Consecutive fixes of a vehicle at most gap_s seconds apart: time, lon and lat of the
+    first, seconds and km to the second.  Fixes at the same second make no leg."""
+    prev = with_previous(_fold(fixes, entity, []), [entity], CAR_ORDER, ["time", "lon", "lat"])
+    return prev.select(
+        F.col("prev_time").alias("time"), F.col("prev_lon").alias("lon"), F.col("prev_lat").alias("lat"),
+        seconds_between(F.col("prev_time"), F.col("time")).alias("seconds"),
+        great_circle_km(F.col("prev_lon"), F.col("prev_lat"), F.col("lon"), F.col("lat")).alias("km"),
+    ).where((F.col("seconds") > 0) & (F.col("seconds") <= gap_s))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.timeparse import second_of_day
 from citypulse.operators import metrics
+from citypulse.operators.trips import CHANGE_S, mode_changes
 from citypulse.operators.trips import subway_trips as pair_taps
 from citypulse.plans import inputs
 from citypulse.plans.network import DEFAULT_DISTRICT, normalise_station
@@ -165,6 +166,13 @@ def bus_boardings_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("boardings"), F.count_distinct("card_id").alias("cards"))
 
 
+def bus_subway_transfers(spark: SparkSession, data_dir: str, max_s: int = CHANGE_S) -> DataFrame:
+    """Changes between each subway station and bus route, with the mean time between the taps."""
+    taps = cards.parse_taps(inputs.feed(spark, data_dir, "card_taps")).where(F.col("status").isin("subway", "bus"))
+    return mode_changes(taps, max_s).groupBy("direction", "station", "route").agg(
+        F.count(F.lit(1)).alias("transfers"), F.avg("gap_s").alias("mean_gap_s"))
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 SUBWAY_TRIPS_SQL = "WITH " + _q.TRIPS + "SELECT card_id, o, d, start_time, end_time, trip_s FROM trips"
 IN_VEHICLE_TIME_SQL = "WITH " + _q.TRIPS + "SELECT o, d, min_trip_s, trips FROM od_min"
@@ -227,3 +235,14 @@ BUS_BOARDINGS_BY_ROUTE_HOUR_SQL = "WITH " + _q.TAPS + """
 SELECT line AS route, CAST(time AS DATE) AS day, CAST(hour(time) AS INTEGER) AS hour,
        count(*) AS boardings, count(DISTINCT card_id) AS cards
 FROM bus_taps GROUP BY 1, 2, 3"""
+BUS_SUBWAY_TRANSFERS_SQL = "WITH " + _q.TAPS + """,
+all_taps AS (SELECT DISTINCT *, code = '31' AS bus FROM (SELECT * FROM subway_taps UNION ALL SELECT * FROM bus_taps)),
+seq AS (
+  SELECT *, lag(bus) OVER w AS p_bus, lag(tap_in) OVER w AS p_in, lag(station) OVER w AS p_station, lag(line) OVER w AS p_line,
+         date_diff('second', lag(time) OVER w, time) AS gap_s
+  FROM all_taps WINDOW w AS (PARTITION BY card_id ORDER BY time, train_id, raw)
+)
+SELECT CASE WHEN bus THEN 'subway_bus' ELSE 'bus_subway' END AS direction, CASE WHEN bus THEN p_station ELSE station END AS station,
+       CASE WHEN bus THEN line ELSE p_line END AS route, count(*) AS transfers, avg(gap_s) AS mean_gap_s
+FROM seq WHERE gap_s <= 1800 AND ((bus AND NOT p_bus AND NOT p_in) OR (NOT bus AND tap_in AND p_bus))
+GROUP BY 1, 2, 3"""

@@ -128,6 +128,19 @@ def taxi_occupancy_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame
                       (F.col("occupied_fixes") / F.col("fixes")).alias("occupied_share"), "taxis")
 
 
+def zone_speed_by_hour(spark: SparkSession, data_dir: str, taxi_gap_s: int = trips.TAXI_LEG_S,
+                       car_gap_s: int = trips.CAR_GAP_S) -> DataFrame:
+    """Road speed of taxis and private cars per traffic zone and hour of day."""
+    taxis = gps.taxi_fixes(inputs.feed(spark, data_dir, "taxi_gps"), keep_raw=True)
+    cars = gps.car_fixes(inputs.feed(spark, data_dir, "car_gps"), keep_raw=True)
+    legs = trips.driven_legs(taxis, "plate", taxi_gap_s).withColumn("mode", F.lit("taxi")).unionByName(
+        trips.driven_legs(cars, "car_id", car_gap_s).withColumn("mode", F.lit("car")))
+    zidx, _ = inputs.indexes(spark, data_dir)
+    return locate(legs, zidx, "zone").groupBy("mode", "zone", F.hour("time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("km").alias("distance_km"),
+        (F.sum("km") * 3600 / F.sum("seconds")).alias("speed_kmh"))
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 def _vehicle_sql(fixes_cte: str, fixes: str, entity: str, opens: str) -> str:
     return (
@@ -177,3 +190,16 @@ SELECT z.zone, CAST(f.time AS DATE) AS day, CAST(hour(f.time) AS INTEGER) AS hou
        (count(*) FILTER (WHERE f.occupied)) / count(*) AS occupied_share, count(DISTINCT f.plate) AS taxis
 FROM taxi_fixes f JOIN zone_of z ON z.lon = f.lon AND z.lat = f.lat
 GROUP BY 1, 2, 3"""
+ZONE_SPEED_BY_HOUR_SQL = "WITH " + _q.TAXI_FIXES + "," + _q.CAR_FIXES + """,
+fixes AS (SELECT DISTINCT 'taxi' AS mode, 60 AS gap, plate AS id, time, raw, lon, lat FROM taxi_fixes
+          UNION ALL SELECT DISTINCT 'car', 30, car_id, time, raw, lon, lat FROM car_fixes),
+seq AS (SELECT *, lead(time) OVER w AS n_time, lead(lon) OVER w AS n_lon, lead(lat) OVER w AS n_lat
+        FROM fixes WINDOW w AS (PARTITION BY mode, id ORDER BY time, raw)),
+legs AS (
+  SELECT *, date_diff('second', time, n_time) AS s,
+         12742 * asin(sqrt(sin(radians(n_lat - lat) / 2) ** 2
+                           + cos(radians(lat)) * cos(radians(n_lat)) * sin(radians(n_lon - lon) / 2) ** 2)) AS km
+  FROM seq WHERE date_diff('second', time, n_time) BETWEEN 1 AND gap
+),""" + _q.polygon_edges("zone", "zone") + "," + _q.locate_points("legs", "zone", "zone", "-1", box=True) + """
+SELECT mode, zone, CAST(hour(time) AS INTEGER) AS hour, count(*) AS legs, sum(km) AS distance_km, sum(km) * 3600 / sum(s) AS speed_kmh
+FROM legs JOIN zone_of USING (lon, lat) GROUP BY 1, 2, 3"""

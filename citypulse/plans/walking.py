@@ -78,6 +78,11 @@ def walking_time(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGE
     return net.walking_time(inputs.trips(spark, data_dir), inputs.line_stops(spark, data_dir), _t(target))
 
 
+def walking_time_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer walking time at every station where lines meet."""
+    return net.walking_time_all(inputs.trips(spark, data_dir), inputs.line_stops(spark, data_dir))
+
+
 def walking_time_by_hour(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Transfer walking time at the target per hour of day."""
     return net.walking_time_by_hour(inputs.trips(spark, data_dir), inputs.line_stops(spark, data_dir), _t(target))
@@ -132,3 +137,16 @@ FROM legs l
 JOIN m1 ON m1.o = l.from_station
 JOIN m2 ON m2.d = l.to_station AND m2.h = m1.h
 JOIN m3 ON m3.o = l.from_station AND m3.d = l.to_station AND m3.h = m1.h"""
+WALKING_TIME_ALL_STATIONS_SQL = "WITH " + _q.TRIPS + "," + _q.LINE_STOPS + """,
+changes AS (SELECT station FROM station_pos GROUP BY station HAVING count(*) > 1),
+legs AS (
+  SELECT t.station AS target, t.line, d.direction, CASE d.direction WHEN 'forward' THEN p.station ELSE n.station END AS f,
+         CASE d.direction WHEN 'forward' THEN n.station ELSE p.station END AS t
+  FROM station_pos t JOIN changes USING (station)
+  JOIN station_pos p ON p.line = t.line AND p.pos < t.pos
+  JOIN station_pos n ON n.line = t.line AND n.pos > t.pos
+  CROSS JOIN (VALUES ('forward'), ('reverse')) d(direction)
+)
+SELECT l.target, l.line, l.direction, l.f AS from_station, l.t AS to_station, a.min_trip_s + b.min_trip_s - c.min_trip_s AS walk_s
+FROM legs l JOIN od_min a ON a.o = l.f AND a.d = l.target
+JOIN od_min b ON b.o = l.target AND b.d = l.t JOIN od_min c ON c.o = l.f AND c.d = l.t"""

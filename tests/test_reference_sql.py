@@ -37,6 +37,7 @@ CASES = [
     (subway.trip_district_tags, subway.TRIP_DISTRICT_TAGS_SQL),
     (subway.station_hourly_flows, subway.STATION_HOURLY_FLOWS_SQL),
     (subway.bus_boardings_by_route_hour, subway.BUS_BOARDINGS_BY_ROUTE_HOUR_SQL),
+    (subway.bus_subway_transfers, subway.BUS_SUBWAY_TRANSFERS_SQL),
     (vehicles.taxi_trips, vehicles.TAXI_TRIPS_SQL),
     (vehicles.car_sessions, vehicles.CAR_SESSIONS_SQL),
     (vehicles.taxi_od_min, vehicles.TAXI_OD_MIN_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (vehicles.taxi_delay_by_district, vehicles.TAXI_DELAY_BY_DISTRICT_SQL),
     (vehicles.car_delay_by_district, vehicles.CAR_DELAY_BY_DISTRICT_SQL),
     (vehicles.taxi_occupancy_by_zone_hour, vehicles.TAXI_OCCUPANCY_BY_ZONE_HOUR_SQL),
+    (vehicles.zone_speed_by_hour, vehicles.ZONE_SPEED_BY_HOUR_SQL),
     (density.visit_counts, density.VISIT_COUNTS_SQL),
     (density.crowd_density_5min, density.CROWD_DENSITY_5MIN_SQL),
     (density.density_by_date, density.DENSITY_BY_DATE_SQL),
@@ -62,6 +64,7 @@ CASES = [
     (walking.fastest_by_arrival_hour, walking.FASTEST_BY_ARRIVAL_HOUR_SQL),
     (walking.trip_common_lines, walking.TRIP_COMMON_LINES_SQL),
     (walking.walking_time, walking.WALKING_TIME_SQL),
+    (walking.walking_time_all_stations, walking.WALKING_TIME_ALL_STATIONS_SQL),
     (walking.walking_time_by_hour, walking.WALKING_TIME_BY_HOUR_SQL),
 ]
 
