@@ -10,7 +10,7 @@ Built-in expressions only.  Messages that are null, aren't JSON or hold no call
 passed over.  Of calls or results that repeat an identifier within a conversation the
 earliest counts, then the smallest as text; an identifier or conv_id that is null links
 to nothing and is passed over.  Calls on a circle of dependencies, or behind one, have no
-step.
+step.  A result whose call is missing is a row of its own.
 """
 
 from __future__ import annotations
@@ -96,15 +96,17 @@ def problems(arguments: Column, parameters: Column) -> Column:
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row for each call: conv_id, id, name, step, turn, result_turn, problems and line.
+    """One row for each call, and for each result without one: conv_id, id, name, step, turn, result_turn, problems and line.
 
     messages are (conv_id, turn, role, text).  tools are (name, parameters), with parameters
     an array of (name, type, required), one row for each name.  A call without a result has
-    a null result_turn.  Order by step, then turn, to replay a conversation.
+    a null result_turn.  A result without a call has the problem "result without call", and
+    its name, step and turn are null.  Order by step, then turn, to replay a conversation.
     """
     calls = saved(calls_in(messages), "calls")
-    linked = (calls.join(steps(calls), KEY).join(results_in(messages), KEY, "left")
-              .join(tools.select("name", "parameters"), "name", "left"))
+    linked = (calls.join(steps(calls), KEY).join(tools.select("name", "parameters"), "name", "left")
+              .withColumn("called", F.lit(True)).join(results_in(messages), KEY, "full"))
+    wrong = F.when(F.col("called"), problems(F.col("arguments"), F.col("parameters"))).otherwise(F.array(F.lit("result without call")))
     line = F.to_json(F.struct(F.parse_json("arguments").alias("arguments"), F.parse_json("content").alias("content"), "id", "name"))
     return linked.select("conv_id", "id", "name", "step", "turn", "result_turn",
-                         problems(F.col("arguments"), F.col("parameters")).alias("problems"), line.alias("line"))
+                         wrong.alias("problems"), line.alias("line"))
