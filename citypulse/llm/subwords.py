@@ -24,7 +24,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,7 @@ HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 ONES = np.uint64(0x0101010101010101)
 ROWS = 1 << 14  # nodes looked at together, so that copies of their edges stay small
 UNKNOWN_PROB = 1e-10
-LONGEST_WORD = 64
+LONG_WORD = 64  # characters from which it pays to look for places to cut a word
 NEGLIGIBLE = 40.0  # nats below the likeliest part at which a part is left out; less than double precision shows
 
 SAMPLED = "sample int, ids array<int>, log_prob double, log_inclusion double"
@@ -76,8 +76,7 @@ class Vocabulary:
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
         whole = any(re.search(f"[^{SPACE}]{SPACE}", pieces[i]) for i in normal)
-        self.words = re.compile(f"(?s).{{1,{LONGEST_WORD}}}" if whole else
-                                f"{SPACE}{{0,8}}[^{SPACE}]{{1,{LONGEST_WORD - 8}}}|{SPACE}{{1,{LONGEST_WORD}}}")
+        self.words = re.compile("(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.by_length = {}
         for n in sorted({len(pieces[i]) for i in normal}):
             ids = np.array([i for i in normal if len(pieces[i]) == n])
@@ -91,13 +90,56 @@ class Vocabulary:
             self.by_length[n] = keys[order], ids[order], seen
 
     def split(self, text: str | None) -> list[str]:
-        """Words, each with the spaces before it; no piece reaches across, and very long words are cut."""
+        """Words, each with the spaces before it; long ones in parts.  No piece reaches across."""
         if not text:
             return []
-        return self.words.findall(SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE))
+        words = self.words.findall(SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE))
+        if max(map(len, words)) <= LONG_WORD:
+            return words
+        return [part for word in words for part in (self.cut(word) if len(word) > LONG_WORD else [word])]
+
+    def cut(self, word: str) -> list[str]:
+        """The word, cut wherever none of the pieces found in it reaches across."""
+        codes = code_points(word)
+        change = np.zeros(len(word) + 1, np.int64)  # in the number of pieces that reach across
+        for n, starts, _ in self.find(codes, np.arange(len(word), 0, -1)):
+            change[starts + 1] += 1
+            change[starts + n] -= 1
+        cuts = [*np.flatnonzero(np.cumsum(change)[:-1] == 0).tolist(), len(word)]
+        return [word[a:b] for a, b in pairwise(cuts)]
+
+    def find(self, codes: np.ndarray, left: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, where pieces of that length start, and their ids.
+
+        left is the number of characters from each place to the end of its word.
+        """
+        places, keys = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        for n in range(1, max(self.by_length) + 1):
+            within = left[places] >= n
+            places = places[within]
+            keys = (keys[within] + codes[places + n - 1]) * HASH_STEP
+            if n not in self.by_length:
+                continue
+            hashes, ids, seen = self.by_length[n]
+            maybe = np.flatnonzero(seen[keys >> np.uint64(48)])
+            near = np.minimum(np.searchsorted(hashes, keys[maybe]), len(hashes) - 1)
+            real = hashes[near] == keys[maybe]
+            yield n, places[maybe[real]], ids[near[real]]
+
+    def decode(self, encoded: pa.ListArray) -> pa.Array:
+        """The text that each list of ids stands for; null for null."""
+        pieces = pa.array(self.bytes, pa.large_binary()).take(encoded.flatten())
+        ends = np.cumsum([0, *pc.list_value_length(encoded).fill_null(0).to_pylist()])
+        borders = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, pieces.offset * 8)[ends]
+        some = np.diff(borders) > 0
+        letters = np.delete(np.frombuffer(pieces.buffers()[2] or b"", np.uint8, borders[-1]), borders[:-1][some])  # without the space in front
+        borders = borders - np.cumsum([0, *some])
+        texts = pa.Array.from_buffers(pa.large_binary(), len(encoded), [None, pa.py_buffer(borders), pa.py_buffer(letters)])
+        return pc.if_else(encoded.is_valid(), texts.cast(pa.string()), None)
+
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.bytes[i] for i in ids]).decode()[1:]
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
 
 
 class Lattice:
@@ -112,10 +154,9 @@ class Lattice:
     """
 
     def __init__(self, words: list[str], vocabulary: Vocabulary):
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        codes = code_points("".join(words))
         size = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(-size, kind="stable")
-        first = (np.cumsum(size) - size)[order]
         longest = int(size.max(initial=0))
         self.count = np.searchsorted(-size[order], -np.arange(1, longest + 1), "right")  # words by depth
         self.offset = np.concatenate([[0], np.cumsum(self.count)]).astype(np.int64)
@@ -123,26 +164,20 @@ class Lattice:
         self.given = np.zeros((len(codes), width), np.float32)
         self.piece = np.zeros((len(codes), width), np.min_scalar_type(vocabulary.size))
         self.depth = np.repeat(np.arange(longest), self.count)
-        letters = [codes[first[:n] + d] for d, n in enumerate(self.count)]
-        for begin in range(longest):
-            keys = np.zeros(self.count[begin], np.uint64)
-            for n in range(1, min(width, longest - begin) + 1):
-                end = begin + n - 1
-                keys = (keys[:self.count[end]] + letters[end]) * HASH_STEP
-                if n not in vocabulary.by_length:
-                    continue
-                hashes, ids, seen = vocabulary.by_length[n]
-                maybe = np.flatnonzero(seen[keys >> np.uint64(48)])
-                near = np.minimum(np.searchsorted(hashes, keys[maybe]), len(hashes) - 1)
-                real = hashes[near] == keys[maybe]
-                node, found = self.offset[end] + maybe[real], ids[near[real]]
-                self.given[node, n - 1] = vocabulary.probs[found]
-                self.piece[node, n - 1] = found
-            other = self.offset[begin] + np.flatnonzero(self.given[self.offset[begin]:self.offset[begin + 1], 0] == 0)
-            points = letters[begin][other - self.offset[begin]].astype(np.int64)
-            self.given[other, 0] = UNKNOWN_PROB
-            self.piece[other, 0] = np.where(points < 128, vocabulary.byte_ids[np.minimum(points, 127)], vocabulary.size)
-        self.letter = np.concatenate([codes[:0], *letters]).astype(np.int32)
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        place = np.arange(len(codes)) - np.repeat(np.cumsum(size) - size, size)
+        node = self.offset[place] + np.repeat(rank, size)
+        for n, starts, ids in vocabulary.find(codes, np.repeat(size, size) - place):
+            ends = node[starts + n - 1]
+            self.given[ends, n - 1] = vocabulary.probs[ids]
+            self.piece[ends, n - 1] = ids
+        self.letter = np.empty(len(codes), np.int32)
+        self.letter[node] = codes
+        other = np.flatnonzero(self.given[:, 0] == 0)
+        points = self.letter[other]
+        self.given[other, 0] = UNKNOWN_PROB
+        self.piece[other, 0] = np.where(points < 128, vocabulary.byte_ids[np.minimum(points, 127)], vocabulary.size)
         self.letter[self.letter == ord(LITERAL_SPACE)] = ord(SPACE)
         # Probabilities of reaching the last nodes, the nearest first, up to a factor for each word.
         reach = np.ones((len(words), 1))
@@ -376,10 +411,10 @@ def sample_encodings(docs: DataFrame, key: Column, vocabulary: Vocabulary, k: in
                         ids, ends = piece_ids(edges, sizes, search.lattice, sent.value)
                         rows = pa.Table.from_batches([batch]).slice(low, high - low).take(pa.array(having)).combine_chunks()
                         columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in rows.columns[2:]]
+                        encoded = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
                         yield pa.RecordBatch.from_arrays(
-                            [*columns, pa.array(np.full(len(having), sample, np.int32)),
-                             pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)), pa.array(log_probs), pa.array(included)],
-                            names)
+                            [*columns, pa.array(np.full(len(having), sample, np.int32)), encoded, pa.array(log_probs),
+                             pa.array(included)], names)
                     low, size = high, 0
 
     return docs.select("text", F.xxhash64(key).alias("seed"), *rest.columns).mapInArrow(encode, schema)
@@ -393,9 +428,7 @@ def decode(encodings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [None if x is None else sent.value.decode(x) for x in (y.as_py() for y in ids)]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            yield batch.append_column("text", sent.value.decode(batch.column("ids")))
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "text string"])
     return rest.mapInArrow(run, schema)
