@@ -385,18 +385,21 @@ def piece_ids(edges: np.ndarray, sizes: np.ndarray, lattice: Lattice, vocabulary
     return ids, ends.astype(np.int32)
 
 
-def sample_encodings(docs: DataFrame, key: Column, vocabulary: Vocabulary, k: int = SAMPLES) -> DataFrame:
+def sample_encodings(docs: DataFrame, key: Column, vocabulary: Vocabulary, k: int = SAMPLES,
+                     decoded: bool = False) -> DataFrame:
     """k rows for every row of docs: its columns but text, and sample, ids, log_prob, log_inclusion.
 
-    sample counts from 0 in the order drawn.  The scores are natural logarithms.
+    sample counts from 0 in the order drawn.  The scores are natural logarithms.  If decoded,
+    text follows, made from the ids.
     """
     spark = docs.sparkSession
     send_package(spark)
     sent = spark.sparkContext.broadcast(vocabulary)
-    new = [f.split()[0] for f in SAMPLED.split(", ")]
+    sampled = SAMPLED + ", text string" * decoded
+    new = [f.split()[0] for f in sampled.split(", ")]
     rest = docs.drop("text", *new)
     names = [*rest.columns, *new]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), SAMPLED])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), sampled])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -414,7 +417,7 @@ def sample_encodings(docs: DataFrame, key: Column, vocabulary: Vocabulary, k: in
                         encoded = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
                         yield pa.RecordBatch.from_arrays(
                             [*columns, pa.array(np.full(len(having), sample, np.int32)), encoded, pa.array(log_probs),
-                             pa.array(included)], names)
+                             pa.array(included), *([sent.value.decode(encoded)] if decoded else [])], names)
                     low, size = high, 0
 
     return docs.select("text", F.xxhash64(key).alias("seed"), *rest.columns).mapInArrow(encode, schema)
@@ -439,6 +442,7 @@ def default_model() -> str:
 
 
 def document_encodings(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Sampled encodings of every document."""
+    """Sampled encodings of every document, and the digest of the text that each decodes to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return sample_encodings(docs, F.col("doc_id"), Vocabulary(model_file or default_model()))
+    samples = sample_encodings(docs, F.col("doc_id"), Vocabulary(model_file or default_model()), decoded=True)
+    return samples.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
