@@ -18,6 +18,27 @@ from pyspark.sql import functions as F
 from citypulse.llm.spans import listed, of_kind, with_matches
 from citypulse.llm.storage import table
 
+# Characters of an IBAN by country, of registered countries and of others that use one.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """IBANs of their country's length, in groups of four; of other countries any length."""
+    def rest(n: int) -> str:
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+
+    known = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(n)}" for n, codes in IBAN_LENGTHS.items())
+    listed_codes = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{listed_codes})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,4}})?"
+    return rf"\b(?:{known}|{other})\b"
+
+
 # Patterns start at the border of a run of their characters, or where the last match
 # ended, so that a long run is not searched again from each of its characters.
 KINDS = {
@@ -25,7 +46,7 @@ KINDS = {
     "ip": (r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]"),
     "card": (r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])", r"[0-9][\x20-]?[0-9]"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
-    "iban": (r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,4})?\b", r"[A-Z]{2}[0-9]{2}"),
+    "iban": (iban_pattern(), r"[A-Z]{2}[0-9]{2}"),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 
