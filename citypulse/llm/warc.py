@@ -47,14 +47,14 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 def with_originals(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
     """page_id, url, html and refers_to: the page that holds the payload, null for a response."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    size = F.octet_length(payload)
-    keys = saved(pages.select("page_id", F.unhex(F.sha2(payload, 256)).alias("digest"))
+    size, digest = F.octet_length(payload), F.unhex(F.sha2(payload, 256)).alias("digest")
+    keys = saved(pages.select("page_id", digest)
                  .filter(size >= revisit_bytes), "warc-digests")
     shared = saved(keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
                    .filter("n > 1"), "warc-shared")
     revisits = saved(keys.join(shared, "digest").filter("page_id < refers_to")
-                     .select("page_id", "refers_to").distinct(), "warc-revisits")
-    return pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+                     .select("page_id", "digest", "refers_to").distinct(), "warc-revisits")
+    return pages.select("page_id", "url", "html", digest).join(revisits, ["page_id", "digest"], "left").drop("digest")
 
 
 def shard_borders(pages: DataFrame, shard_bytes: int) -> list[int]:
