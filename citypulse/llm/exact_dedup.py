@@ -6,7 +6,8 @@ compared with the index by a sort-merge anti-join, and what is new is appended.
 
 Null texts count as empty, and all empty texts are copies of each other.  The longest
 original text of a group stays, then the smallest doc_id; a null doc_id comes last.
-Rows that repeat one doc_id share its fate.  Other columns of the input are ignored.
+Rows that repeat a doc_id and its text share one mark; without_copies leaves one of them.
+Other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -86,8 +87,17 @@ def new_index(spark: SparkSession) -> DigestIndex:
 
 def without_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """docs without the copies of texts that the index had or that stay in another row."""
-    gone = saved(mark_copies(docs, index).filter("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    marks = saved(mark_copies(docs, index).groupBy(F.col("doc_id").alias("id"), "text_sha256")
+                  .agg(F.first("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1"), "copies")
+    same = docs["doc_id"].eqNullSafe(marks["id"]) & (F.lower(F.hex(text_digest(docs["text"]))) == marks["text_sha256"])
+    single = docs.join(marks, same, "left_anti")
+    repeated = marks.filter("kept")
+    if repeated.isEmpty():
+        return single
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    longest = F.max_by("row", F.struct(F.length("row.text"), F.col("row.text"))).alias("row")
+    return single.unionByName(docs.join(repeated, same).select("id", "text_sha256", row)
+                              .groupBy("id", "text_sha256").agg(longest).select("row.*"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
