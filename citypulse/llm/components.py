@@ -7,6 +7,24 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.storage import saved
 
+# Edges of one node that are joined in one task, and how many nodes at most may have more.
+PART_EDGES = 1000
+MOST_HUBS = 100_000
+
+
+def beside_least(rows: DataFrame, least: DataFrame, edges: int) -> DataFrame:
+    """rows (u, v) with m, the m of u in least (u, m, n).
+
+    n counts the rows of u.  The rows of a node with many are dealt by v, and its one row of
+    least is repeated for each part.  The list of such nodes is short whatever the number of edges.
+    """
+    part = max(PART_EDGES, 2 * edges // MOST_HUBS)
+    parts = F.ceil(F.col("n") / part).cast("int")
+    hubs = F.broadcast(least.filter(F.col("n") > part).select("u", parts.alias("parts")))
+    dealt = rows.join(hubs, "u", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("v"), "parts"), F.lit(0)).cast("int"))
+    repeated = least.select("u", "m", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    return dealt.join(repeated, ["u", "part"]).select("u", "v", "m")
+
 
 def components(edges: DataFrame) -> DataFrame:
     """node and root, its component's smallest node, for every node in edges (a, b).
@@ -18,17 +36,17 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = saved(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                   .filter("u > v").distinct(), "edges")
-    before = None
+    before, size = None, edges.count()
     while True:
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = saved(both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
+        large = saved(beside_least(both.filter("v > u"), least, size).select(F.col("v").alias("u"), F.col("m").alias("v"))
                       .distinct(), "edges")
-        least = large.groupBy("u").agg(F.min("v").alias("v"))
-        small = large.join(least.withColumnRenamed("v", "m"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = saved(small.filter("u > v").union(least).distinct(), "edges")
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = beside_least(large, least, size).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = saved(small.filter("u > v").union(least.select("u", "m")).distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
                 edges.select("v", "v").distinct())
-        before = now
+        before, size = now, now[0]

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from citypulse.llm.components import components
 from citypulse.llm.shipping import send_package
 from citypulse.llm.storage import saved, table
-from citypulse.llm.words import mixed, split_words, text_chunks, window_hashes
+from citypulse.llm.words import WORD_BYTE, mixed, split_words, text_chunks, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -56,10 +56,10 @@ def runs_needed(recall: float, similarity: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array, letters: np.ndarray = WORD_BYTE) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for _, _, data, offsets in text_chunks(column):
-        words = split_words(data, offsets)
+        words = split_words(data, offsets, letters)
         hashes = words.hashes()
         windows = window_hashes(hashes, SHINGLE_WORDS)
         for low, high in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
@@ -229,11 +229,13 @@ def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
     return out
 
 
-def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_shingles(letters: np.ndarray) -> Callable:
     """Each row with its shingles in place of its text, which is the last column."""
-    for batch in batches:
-        sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(batch.num_columns - 1))], pa.binary())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], [*batch.schema.names[:-1], "shingles"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(batch.num_columns - 1), letters)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], [*batch.schema.names[:-1], "shingles"])
+    return cut
 
 
 def exact_links(similarity: float) -> Callable:
@@ -264,6 +266,26 @@ def exact_links(similarity: float) -> Callable:
     return compare
 
 
+def compared_in_groups(docs: DataFrame, texts: DataFrame, candidates: DataFrame, similarity: float,
+                       letters: np.ndarray = WORD_BYTE) -> DataFrame:
+    """id, links and root of each set, once for each part of its group that it was compared with.
+
+    texts are (id, n), a doc_id for each set and the set's size; candidates (a, b) tie them
+    into groups.  links counts the set's links there, and root is a set that they lead to.
+    """
+    groups = saved(components(candidates), "groups")
+    members = groups.join(texts.select(F.col("id").alias("node"), "n"), "node")
+    weight = F.greatest("n", F.lit(LEAST_WEIGHT))
+    blocks = members.groupBy("root").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"))
+    members = saved(members.join(blocks, "root").select(F.col("node").alias("id"), "root", "blocks"), "members")
+    chosen = docs.join(members, docs["doc_id"] == members["id"]).select("root", "id", "blocks", "text")
+    sets = saved(chosen.mapInArrow(with_shingles(letters), "root bigint, id bigint, blocks bigint, shingles binary")
+                 .dropDuplicates(["id"]), "shingles")
+    return saved(in_block_pairs(sets, "root", "blocks", "id").select("root", "id", "mine", "inner", "shingles")
+                  .repartition("root").sortWithinPartitions("root", "id")
+                  .mapInArrow(exact_links(similarity), "id bigint, links bigint, root bigint"), "exact-links")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """doc_id, class_id and n_links for every row of docs (doc_id bigint, text).
 
@@ -277,17 +299,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                                   "doc_id bigint, digest binary, n int, sketch binary, paths array<bigint>"), "sketches")
     texts = saved(marks.filter("digest is not null and doc_id is not null").groupBy("digest")
                   .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")), "texts")
-    groups = saved(components(candidate_links(texts, similarity)), "groups")
-    members = groups.join(texts.select(F.col("id").alias("node"), "n"), "node")
-    weight = F.greatest("n", F.lit(LEAST_WEIGHT))
-    blocks = members.groupBy("root").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"))
-    members = saved(members.join(blocks, "root").select(F.col("node").alias("id"), "root", "blocks"), "members")
-    chosen = docs.join(members, docs["doc_id"] == members["id"]).select("root", "id", "blocks", "text")
-    sets = saved(chosen.mapInArrow(with_shingles, "root bigint, id bigint, blocks bigint, shingles binary")
-                 .dropDuplicates(["id"]), "shingles")
-    parts = saved(in_block_pairs(sets, "root", "blocks", "id").select("root", "id", "mine", "inner", "shingles")
-                  .repartition("root").sortWithinPartitions("root", "id")
-                  .mapInArrow(exact_links(similarity), "id bigint, links bigint, root bigint"), "exact-links")
+    parts = compared_in_groups(docs, texts, candidate_links(texts, similarity), similarity)
     counts = parts.groupBy("id").agg(F.sum("links").alias("n_links")).filter("n_links > 0")
     classes = components(parts.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = saved(counts.join(classes, counts["id"] == classes["node"]).select("id", "root", "n_links"), "classes")

@@ -1,6 +1,7 @@
 """Words of whole Arrow text columns as numpy arrays of positions and hashes.
 
-A word is a run of digits, ASCII letters (in either case) and non-ASCII characters.
+A word is a run of digits, ASCII letters (in either case) and non-ASCII characters, or
+with another table of word bytes any run between white space.
 The functions work on the UTF-8 bytes of many texts at once, in chunks, so the memory
 they take is bounded by the chunk size or by the longest text.
 """
@@ -21,6 +22,12 @@ WORD_BYTE = np.zeros(256, np.uint8)
 for _low, _high, _shift in ((0x30, 0x39, 0), (0x41, 0x5A, 32), (0x61, 0x7A, 0), (0x80, 0xFF, 0)):
     WORD_BYTE[_low:_high + 1] = np.arange(_low, _high + 1) + _shift
 
+# Every byte but white space belongs to a word.  0xC0, which UTF-8 never uses, stands for a zero byte.
+PRINTED = np.arange(256).astype(np.uint8)
+PRINTED[0], PRINTED[0x20], PRINTED[0x09:0x0E] = 0xC0, 0, 0
+PRINTED_LOWER = PRINTED.copy()
+PRINTED_LOWER[0x41:0x5B] += 32
+
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -60,8 +67,9 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
         low = high
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    low = WORD_BYTE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = WORD_BYTE) -> Words:
+    """Words of texts; letters has for each byte the one that stands for it in a word, or 0."""
+    low = letters[data]
     inside = np.zeros(len(low) + 1, bool)
     inside[1:] = low != 0
     edge = inside[1:] != inside[:-1]
