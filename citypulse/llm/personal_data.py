@@ -5,7 +5,8 @@ accounts (IBAN, mod 97).  Each finding has a score from 0 to 1: a base value of
 raised when a word that announces the kind stands shortly before it.
 
 Built-in expressions only.  A null text is empty and has no findings.  Spans are in code
-points with exclusive ends; repeated documents are scanned each by itself.
+points with exclusive ends; repeated documents are scanned each by itself.  Time grows in
+proportion to the text, however many findings it has.  A column named personal is replaced.
 """
 
 from __future__ import annotations

@@ -8,7 +8,9 @@ leaves.  A candidate counts as a secret when some window reaches the threshold o
 character class and no allow-list pattern matches it.
 
 Built-in expressions only.  A null text is empty and has no findings.  Spans are in code
-points with exclusive ends; repeated documents are scanned each by itself.
+points with exclusive ends; repeated documents are scanned each by itself.  Time grows in
+proportion to the text, also for one run of key characters of any length.  A column named
+secrets is replaced.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm.spans import listed, of_kind, with_matches
+from citypulse.llm.spans import bound, listed, of_kind, with_matches
 from citypulse.llm.storage import table
 
 ASSIGNMENT = (r"""(?:(?i)password|passwd|secret|token|api_?key)(?-i)["']?\x20*[:=]\x20*["']?"""
@@ -48,27 +50,27 @@ ALLOWED = (
 
 def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any window of an ASCII text."""
-    chars = F.split(text, "")
-
-    def count(i: Column, low: Column, width: int) -> Column:
-        return F.size(F.filter(F.slice(chars, low, F.lit(width)), lambda c: c == F.get(chars, i)))
-
     def weight(n: Column) -> Column:
         return n * F.log2(F.greatest(n, F.lit(1)))
 
-    def step(state: Column, i: Column) -> Column:
-        # i counts from 0; the window before i - 1 holds the characters i - window ... i - 1.
-        left = F.when(i >= window, count(i - window, F.greatest(i - window + 1, F.lit(1)), window))
-        total = state["total"] + F.coalesce(weight(left - 1) - weight(left), F.lit(0.0))
-        low = F.greatest(i - window + 2, F.lit(1))
-        there = F.size(F.filter(F.slice(chars, low, i - low + 1), lambda c: c == F.get(chars, i)))
-        total = total + weight(there + 1) - weight(there)
-        bits = F.log2(F.lit(float(window))) - total / window
-        return F.struct(total.alias("total"), F.when(i >= window - 1, F.greatest(state["best"], bits))
-                        .otherwise(state["best"]).alias("best"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(text) - 1), start, step, lambda state: state["best"])
+    def changed(state: Column, code: Column, by: int) -> Column:
+        """The state after one more or one less of the character."""
+        n = F.get(state["counts"], code)
+        counts = F.concat(F.slice(state["counts"], F.lit(1), code), F.array(n + by), F.slice(state["counts"], code + 2, F.lit(128)))
+        return F.struct(counts.alias("counts"), (state["total"] + weight(n + by) - weight(n)).alias("total"), state["best"].alias("best"))
+
+    def peak(codes: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            less = F.when(i >= window, changed(state, F.get(codes, i - window), -1)).otherwise(state)
+            return bound(bound(less, lambda s: changed(s, F.get(codes, i), 1)), lambda s: F.struct(
+                s["counts"].alias("counts"), s["total"].alias("total"),
+                F.when(i >= window - 1, F.greatest(s["best"], F.log2(F.lit(float(window))) - s["total"] / window))
+                .otherwise(s["best"]).alias("best")))
+
+        start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda state: state["best"])
+
+    return bound(F.transform(F.split(text, ""), F.ascii), peak)
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:

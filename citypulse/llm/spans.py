@@ -7,6 +7,8 @@ and the running sum of the pieces' lengths gives the positions, in code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ CONTEXT_CHARS = 40
 SUM_BLOCK = 256
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body of the value, which is evaluated once however often body uses it, also inside lambdas."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _block_sums(values: Column) -> Column:
     first = F.array(F.lit(0).cast("int"))
     sums = F.aggregate(values, first, lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
@@ -27,12 +34,17 @@ def running_sum(values: Column) -> Column:
     A fold that extends an array copies it each time, so one fold over everything
     would take time with the square of the number of values.
     """
-    starts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / SUM_BLOCK).cast("int"))
-    blocks = F.transform(starts, lambda b: _block_sums(F.slice(values, b * SUM_BLOCK + 1, F.lit(SUM_BLOCK))))
-    before = F.transform(blocks, lambda b: F.element_at(b, -1))
-    before = F.concat(F.array(F.lit(0).cast("int")), _block_sums(before))
-    return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)),
-                                lambda block, base: F.transform(block, lambda x: x + base)))
+    def in_blocks(values: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / SUM_BLOCK).cast("int"))
+        return F.transform(starts, lambda b: _block_sums(F.slice(values, b * SUM_BLOCK + 1, F.lit(SUM_BLOCK))))
+
+    def with_earlier(blocks: Column) -> Column:
+        last = F.transform(blocks, lambda b: F.element_at(b, -1))
+        before = F.concat(F.array(F.lit(0).cast("int")), _block_sums(last))
+        return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)),
+                                    lambda block, base: F.transform(block, lambda x: x + base)))
+
+    return bound(bound(values, in_blocks), with_earlier)
 
 
 def _matches(pieces: Column, ends: Column) -> Column:

@@ -38,7 +38,7 @@ from citypulse.llm.storage import table
 from citypulse.llm.words import mixed
 
 SAMPLES = 2
-GROUP_CHARS = 750_000
+GROUP_CHARS = 500_000
 SPACE = "▁"  # stands for a space in the vocabulary
 LITERAL_SPACE = "\ud800"  # stands here for U+2581 in a text; no UTF-8 text holds it
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
