@@ -2,12 +2,14 @@
 
 Two texts are equal when they agree after all white space is deleted.  The index is
 a table bucketed and sorted by digest; a new batch is reduced to one row per digest,
-compared with the index by a sort-merge anti-join, and what is new is appended.
+compared with the index by a sort-merge anti-join, and what is new is appended.  Each
+digest carries the name of its batch, so a batch that is run again after a failure finds its
+own texts new, as it did the first time.
 
 Null texts count as empty, and all empty texts are copies of each other.  The longest
 original text of a group stays, then the smallest doc_id; a null doc_id comes last.
 Rows that repeat a doc_id and its text share one mark; without_copies leaves one of them.
-Other columns of the input are ignored.
+Other columns of the input are ignored, and may have any names.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from citypulse.llm.storage import saved, table
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
 
-INDEX_BUCKETS = 64
+LEAST_BUCKETS = 64
+BUCKET_ROWS = 2_000_000
 
 
 def text_digest(text: Column) -> Column:
@@ -31,41 +34,61 @@ def text_digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """Digests of all texts kept so far: (digest, keep_id), one row for each digest."""
+    """Digests of all texts kept so far: (digest, keep_id, batch), one row for each digest.
 
-    def __init__(self, spark: SparkSession, name: str, buckets: int = INDEX_BUCKETS):
+    The table is made with the first batch, whose size sets the number of buckets unless it
+    is given.  Every batch adds a file to each bucket; compacted starts a table afresh.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, buckets: int | None = None):
         self.spark, self.name, self.buckets = spark, name, buckets
-        if not spark.catalog.tableExists(name):
-            self._write(spark.createDataFrame([], "digest binary, keep_id bigint"))
 
     def _write(self, rows: DataFrame) -> None:
-        (rows.select("digest", "keep_id").write.bucketBy(self.buckets, "digest").sortBy("digest")
+        (rows.select("digest", "keep_id", "batch").write.bucketBy(self.buckets, "digest").sortBy("digest")
          .mode("append").format("parquet").saveAsTable(self.name))
 
+    def _open(self, expected_rows: int) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            stated = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+            self.buckets = int(stated["Num Buckets"])
+        else:
+            self.buckets = self.buckets or max(LEAST_BUCKETS, -(-expected_rows // BUCKET_ROWS))
+            self._write(self.spark.createDataFrame([], "digest binary, keep_id bigint, batch string"))
+
     def rows(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def add(self, groups: DataFrame) -> DataFrame:
+    def add(self, groups: DataFrame, batch: str) -> DataFrame:
         """Append the groups (digest, keep_id, group_size) whose digest is new.
 
-        Returns all groups with a column known; a known one has the index's keep_id.
+        Returns all groups with a column known; a known one has the keep_id of the earlier
+        batch that it came from.
         """
+        self._open(groups.count())
         index = self.rows().hint("merge")
-        new = saved(groups.join(index, "digest", "left_anti")
-                    .select("digest", "keep_id", "group_size", F.lit(False).alias("known")),
-                    "digests-new")
-        old = saved(groups.drop("keep_id").join(index, "digest")
-                    .select("digest", "keep_id", "group_size", F.lit(True).alias("known")),
-                    "digests-known")
-        self._write(new.repartition(self.buckets, "digest"))
+        earlier = F.col("batch") != batch
+        old = saved(groups.withColumnRenamed("keep_id", "own_id").join(index, "digest").select(
+            "digest", F.when(earlier, F.col("keep_id")).otherwise(F.col("own_id")).alias("keep_id"), "group_size",
+            earlier.alias("known")), "digests-known")
+        new = saved(groups.join(index, "digest", "left_anti").select(
+            "digest", "keep_id", "group_size", F.lit(False).alias("known")), "digests-new")
+        self._write(new.withColumn("batch", F.lit(batch)).repartition(self.buckets, "digest"))
         return new.unionByName(old)
 
+    def compacted(self, name: str) -> DigestIndex:
+        """The same digests in a new table, with one file for each bucket and buckets for their number."""
+        index, rows = DigestIndex(self.spark, name), self.rows()
+        index._open(rows.count())
+        index._write(rows.repartition(index.buckets, "digest"))
+        return index
+
 
-def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def mark_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """doc_id, keep_id, group_size, kept and text_sha256 for every row of docs.
 
     group_size counts the rows of this batch with the text.  If the index knew the
-    text before, keep_id is the earlier document's and no row of the batch is kept.
+    text from another batch, keep_id is the earlier document's and no row of this one is
+    kept.  Without a name the batch is a new one.
     """
     marks = saved(
         docs.select("doc_id", text_digest(F.col("text")).alias("digest"),
@@ -73,7 +96,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     best = F.min(F.struct(-F.col("n"), F.col("doc_id").isNull(), F.col("doc_id")))
     groups = saved(marks.groupBy("digest").agg(best["doc_id"].alias("keep_id"),
                                                F.count("*").alias("group_size")), "digest-groups")
-    owners = index.add(groups)
+    owners = index.add(groups, batch or uuid.uuid4().hex)
     kept = ~F.col("known") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return marks.join(owners, "digest", "left").select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"),
@@ -85,19 +108,18 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}")
 
 
-def without_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def without_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """docs without the copies of texts that the index had or that stay in another row."""
-    marks = saved(mark_copies(docs, index).groupBy(F.col("doc_id").alias("id"), "text_sha256")
+    marks = saved(mark_copies(docs, index, batch).groupBy("doc_id", "text_sha256")
                   .agg(F.first("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1"), "copies")
-    same = docs["doc_id"].eqNullSafe(marks["id"]) & (F.lower(F.hex(text_digest(docs["text"]))) == marks["text_sha256"])
-    single = docs.join(marks, same, "left_anti")
+    rows = docs.select(F.struct("*").alias("row"))  # no column of docs can clash with a mark's
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.lower(F.hex(text_digest(F.col("row.text")))) == F.col("text_sha256"))
+    single = rows.join(marks, same, "left_anti")
     repeated = marks.filter("kept")
-    if repeated.isEmpty():
-        return single
-    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    longest = F.max_by("row", F.struct(F.length("row.text"), F.col("row.text"))).alias("row")
-    return single.unionByName(docs.join(repeated, same).select("id", "text_sha256", row)
-                              .groupBy("id", "text_sha256").agg(longest).select("row.*"))
+    if not repeated.isEmpty():
+        longest = F.max_by("row", F.struct(F.length("row.text"), F.col("row.text"))).alias("row")
+        single = single.union(rows.join(repeated, same).groupBy("doc_id", "text_sha256").agg(longest).select("row"))
+    return single.select("row.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
