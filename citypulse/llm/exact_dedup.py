@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm.storage import saved, table
+from citypulse.llm.storage import on_end, saved, table
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -104,8 +104,10 @@ def mark_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -
 
 
 def new_index(spark: SparkSession) -> DigestIndex:
-    """An empty index under a name of its own in the session's warehouse."""
-    return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}")
+    """An empty index for one run, under a name of its own in the session's warehouse."""
+    name = f"text_digests_{uuid.uuid4().hex}"
+    on_end(lambda: spark.sql(f"DROP TABLE IF EXISTS {name}"))
+    return DigestIndex(spark, name)
 
 
 def without_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +31,41 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+_removals: list[list[Callable[[], object]]] = []
+
+
+def on_end(remove: Callable[[], object]) -> None:
+    """Has something removed at the end of the innermost intermediates(), if there is one."""
+    if _removals:
+        _removals[-1].append(remove)
+
+
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """Removes at its end all tables that were made within for intermediate results."""
+    _removals.append([])
+    try:
+        yield
+    finally:
+        for remove in _removals.pop():
+            remove()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def saved(df: DataFrame, purpose: str, result: bool = False) -> DataFrame:
     """df written as Parquet to the shared folder and read back.
 
     Cuts the lineage, so a lost executor costs only the tasks it was running, and
-    gives the planner the table's true size for its choice of join.
+    gives the planner the table's true size for its choice of join.  A result outlives
+    intermediates().
     """
     path = new_folder(df.sparkSession, purpose)
+    if not result:
+        on_end(lambda: remove_folder(df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
