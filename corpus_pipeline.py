@@ -14,7 +14,7 @@ from citypulse.llm.decontaminate import without_benchmark
 from citypulse.llm.exact_dedup import new_index, without_copies
 from citypulse.llm.jaccard_join import one_of_each_class
 from citypulse.llm.quality import good_documents
-from citypulse.llm.storage import saved, table
+from citypulse.llm.storage import intermediates, saved, table
 from citypulse.llm.subwords import Vocabulary, default_model, sample_encodings
 
 
@@ -48,8 +48,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded documents of data_dir."""
+    """The encoded documents of data_dir.
+
+    The result of each stage stays in the shared folder; what it needed on the way goes.
+    """
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with intermediates():
+            docs = saved(stage(spark, docs, data_dir), name.replace(" ", "-"), result=True)
     return docs
