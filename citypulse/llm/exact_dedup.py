@@ -116,7 +116,7 @@ def without_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None
                   .agg(F.first("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1"), "copies")
     rows = docs.select(F.struct("*").alias("row"))  # no column of docs can clash with a mark's
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.lower(F.hex(text_digest(F.col("row.text")))) == F.col("text_sha256"))
-    single = rows.join(marks, same, "left_anti")
+    single = rows.join(marks.hint("merge"), same, "left_anti")  # marks grow with docs
     repeated = marks.filter("kept")
     if not repeated.isEmpty():
         longest = F.max_by("row", F.struct(F.length("row.text"), F.col("row.text"))).alias("row")
