@@ -16,7 +16,7 @@ import inspect
 from pyspark.sql import functions as F
 
 from citypulse import sinks
-from citypulse.plans import density, geo, ingest, network, streams, subway, vehicles, walking
+from citypulse.plans import density, geo, ingest, intake, network, streams, subway, vehicles, walking
 
 # Report name -> (job, writer, writer arguments).
 REPORTS = {
@@ -30,6 +30,8 @@ REPORTS = {
     "keyed_points": (ingest.keyed_points, sinks.write_table, {}),
     "mask_card_ids": (ingest.mask_card_ids, sinks.write_table, {}),
     "bus_masked_feed": (ingest.bus_masked_feed, sinks.write_text, {}),
+    "bus_masked_feed_rejects": (ingest.bus_masked_feed_rejects, sinks.write_table, {}),
+    "ingest_all_feeds": (intake.ingest_all_feeds, sinks.write_table, {}),
     "records_json": (ingest.records_json, sinks.write_text, {}),
     "zones_load": (geo.zones_load, sinks.write_table, {}),
     "districts_load": (geo.districts_load, sinks.write_table, {}),
@@ -58,6 +60,8 @@ REPORTS = {
     "trip_district_tags": (subway.trip_district_tags, sinks.write_table, {}),
     "station_hourly_flows": (subway.station_hourly_flows, sinks.write_table, {}),
     "bus_boardings_by_route_hour": (subway.bus_boardings_by_route_hour, sinks.write_table, {}),
+    "bus_subway_transfers": (subway.bus_subway_transfers, sinks.write_table, {}),
+    "subway_section_load": (subway.subway_section_load, sinks.write_table, {}),
     "taxi_trips": (vehicles.taxi_trips, sinks.write_table, {}),
     "taxi_trip_routes": (vehicles.taxi_trip_routes, sinks.write_json_lines, {}),
     "taxi_od_min": (vehicles.taxi_od_min, sinks.write_table, {}),
@@ -71,8 +75,11 @@ REPORTS = {
     "car_delay_by_district": (vehicles.car_delay_by_district, sinks.write_per_group, {"keys": ["scope", "o_district", "d_district"]}),
     "multimode_district_od_time": (vehicles.multimode_district_od_time, sinks.write_table, {}),
     "taxi_occupancy_by_zone_hour": (vehicles.taxi_occupancy_by_zone_hour, sinks.write_table, {}),
+    "zone_speed_by_hour": (vehicles.zone_speed_by_hour, sinks.write_table, {}),
     "visit_counts": (density.visit_counts, sinks.write_table, {}),
     "crowd_density_5min": (density.crowd_density_5min, sinks.write_table, {}),
+    "unicom_crowd_density_5min": (density.unicom_crowd_density_5min, sinks.write_table, {}),
+    "phone_commute_matrix": (density.phone_commute_matrix, sinks.write_table, {}),
     "density_by_date": (density.density_by_date, sinks.write_per_group, {"keys": ["date"]}),
     "density_5min_approx": (density.density_5min_approx, sinks.write_table, {}),
     "zone_hourly_density": (density.zone_hourly_density, sinks.write_table, {}),
@@ -88,6 +95,7 @@ REPORTS = {
     "fastest_by_arrival_hour": (walking.fastest_by_arrival_hour, sinks.write_table, {}),
     "trip_common_lines": (walking.trip_common_lines, sinks.write_table, {}),
     "walking_time": (walking.walking_time, sinks.write_table, {}),
+    "walking_time_all_stations": (walking.walking_time_all_stations, sinks.write_table, {}),
     "walking_time_by_hour": (walking.walking_time_by_hour, sinks.write_table, {}),
     "stream_ingest_taps": (streams.stream_ingest_taps, sinks.write_table, {}),
     "stream_crowd_density": (streams.stream_crowd_density, sinks.write_table, {}),

@@ -9,6 +9,8 @@ users before the final count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,20 @@ def zone_hourly(recs_with_zone: DataFrame) -> DataFrame:
     return recs_with_zone.groupBy("date", F.hour("time").alias("hour"), "zone").agg(
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("records")
     )
+
+
+def usual_zones(recs_with_zone: DataFrame, home_hours: Sequence[int], work_hours: Sequence[int]) -> DataFrame:
+    """user_id, home_zone, work_zone of users seen in both windows.
+
+    A user's zone of a window is the one with records in the most distinct hours of distinct
+    days there; ties go to the smallest zone name.  Repeated records are folded before the first shuffle.
+    """
+    hour = F.hour("time")
+    window = F.when(hour.isin(*home_hours), "home").when(hour.isin(*work_hours), "work")
+    seen = recs_with_zone.select("user_id", "zone", window.alias("window"), F.to_date("time").alias("date"), hour.alias("hour"))
+    hours = seen.where("window is not null").distinct().groupBy("user_id", "window", "zone").agg(F.count(F.lit(1)).alias("hours"))
+
+    def usual(name: str) -> Column:
+        return F.min(F.when(F.col("window") == name, F.struct(-F.col("hours"), F.col("zone"))))["zone"].alias(f"{name}_zone")
+
+    return hours.groupBy("user_id").agg(usual("home"), usual("work")).where("home_zone is not null and work_zone is not null")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.operators.metrics import od_minimum
+from citypulse.session import materialize
 from citypulse.sources.network import station_positions
 
 TRIP_COLUMNS = ["card_id", "o", "d", "start_time", "end_time", "trip_s"]
@@ -143,3 +144,47 @@ def walking_time_by_hour(trips: DataFrame, stops: DataFrame, target: str) -> Dat
         direct, ["from_station", "to_station", "hour"])
     return out.select("line", "direction", "from_station", "to_station", "hour",
                       (F.col("m1") + F.col("m2") - F.col("m3")).alias("walk_s"))
+
+
+def sections(stops: DataFrame) -> DataFrame:
+    """o, d: stations next to each other on some line, in both directions."""
+    after = stops.select("line", (F.col("pos") - 1).alias("pos"), F.col("station").alias("next"))
+    pairs = stops.join(after, ["line", "pos"]).where(F.col("station") != F.col("next"))
+    ends = F.explode(F.array(F.struct(F.col("station").alias("o"), F.col("next").alias("d")),
+                             F.struct(F.col("next").alias("o"), F.col("station").alias("d")))).alias("ends")
+    return pairs.select(ends).select("ends.*").distinct()
+
+
+def shortest_paths(stops: DataFrame) -> DataFrame:
+    """o, d and path, the stations from o to d over the fewest sections, for every pair with a path.
+
+    Among equals the path with the smallest list of stations counts.  The longest paths
+    known double with each round: one of that length is followed by any known one.  The
+    table is bounded by the square of the number of stations.
+    """
+    known = materialize(sections(stops).select("o", "d", F.lit(1).alias("hops"), F.array("o", "d").alias("path")))
+    reach = 1
+    while True:
+        first = known.where(F.col("hops") == reach).select("o", F.col("d").alias("via"), F.col("path").alias("head"))
+        second = known.select(F.col("o").alias("via"), "d", F.col("hops").alias("more"), F.col("path").alias("tail"))
+        found = first.join(second, "via").where(F.col("o") != F.col("d")).join(known.select("o", "d"), ["o", "d"], "left_anti")
+        path = F.concat("head", F.slice("tail", F.lit(2), F.col("more")))
+        best = found.groupBy("o", "d").agg(F.min(F.struct((F.col("more") + reach).alias("hops"), path.alias("path"))).alias("best"))
+        new = materialize(best.select("o", "d", "best.*"))
+        if new.isEmpty():
+            return known.select("o", "d", "path")
+        known = materialize(known.unionByName(new))
+        reach *= 2
+
+
+def section_load(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """from_station, to_station, hour, passengers: trips over each section by their start hour.
+
+    Trips are counted per station pair and hour before the pairs' paths are laid out, so
+    that work grows with the pairs and not with the trips.
+    """
+    counts = trips.groupBy("o", "d", F.hour("start_time").alias("hour")).agg(F.count(F.lit(1)).alias("passengers"))
+    steps = F.explode(F.arrays_zip(F.slice("path", F.lit(1), F.size("path") - 1).alias("a"), F.slice("path", F.lit(2), F.size("path")).alias("b")))
+    ridden = counts.join(shortest_paths(stops), ["o", "d"]).select("hour", "passengers", steps.alias("step"))
+    return ridden.groupBy(F.col("step.a").alias("from_station"), F.col("step.b").alias("to_station"), "hour").agg(
+        F.sum("passengers").alias("passengers"))

@@ -63,17 +63,16 @@ def _clip(c: Column, n: int) -> Column:
 
 def _spans(polys: DataFrame, id_col: str, box: Box, n: int) -> DataFrame:
     """Per polygon: ord, id, edges and the range of cells its bounding box covers."""
-    xs = F.transform("ring", lambda v: v["x"])
-    ys = F.transform("ring", lambda v: v["y"])
-    return polys.select(
-        "ord",
-        F.col(id_col).alias("id"),
-        ring_edges(F.col("ring")).alias("edges"),
-        _clip(cell_of(F.array_min(xs), box.min_x, box.max_x, n), n).alias("cx0"),
-        _clip(cell_of(F.array_max(xs), box.min_x, box.max_x, n), n).alias("cx1"),
-        _clip(cell_of(F.array_min(ys), box.min_y, box.max_y, n), n).alias("cy0"),
-        _clip(cell_of(F.array_max(ys), box.min_y, box.max_y, n), n).alias("cy1"),
-    ).where((F.col("cx0") <= F.col("cx1")) & (F.col("cy0") <= F.col("cy1")))
+    def cells(axis: str, low: float, high: float) -> tuple[Column, Column]:
+        values = F.transform("ring", lambda v: v[axis])
+        return cell_of(F.array_min(values), low, high, n), cell_of(F.array_max(values), low, high, n)
+
+    (x0, x1), (y0, y1) = cells("x", box.min_x, box.max_x), cells("y", box.min_y, box.max_y)
+    spans = polys.select("ord", F.col(id_col).alias("id"), ring_edges(F.col("ring")).alias("edges"),
+                         x0.alias("cx0"), x1.alias("cx1"), y0.alias("cy0"), y1.alias("cy1"))
+    # A polygon wholly outside the box is in no cell.
+    touching = spans.where((F.col("cx1") >= 0) & (F.col("cx0") < n) & (F.col("cy1") >= 0) & (F.col("cy0") < n))
+    return touching.withColumns({c: _clip(F.col(c), n) for c in ("cx0", "cx1", "cy0", "cy1")})
 
 
 def _cell_table(spans: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from citypulse.sources import phones
 from citypulse.plans import reference_ctes as _q
 
 FEEDS = {"telecom": "phone_telecom", "unicom": "phone_unicom"}
+# Hours of the day at which people are taken to be at home or at work.
+HOME_HOURS = (21, 22, 23, 0, 1, 2, 3, 4, 5, 6)
+WORK_HOURS = (9, 10, 11, 12, 13, 14, 15, 16, 17)
 
 
 def _records(spark: SparkSession, data_dir: str, feed: str = "telecom", keep_file: bool = False) -> DataFrame:
@@ -52,6 +57,19 @@ def zone_hourly_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.zone_hourly(locate(recs, zidx, "zone")).select("date", "hour", "zone", "users", "records")
 
 
+def phone_commute_matrix(spark: SparkSession, data_dir: str, home_hours: Sequence[int] = HOME_HOURS,
+                         work_hours: Sequence[int] = WORK_HOURS) -> DataFrame:
+    """Users per pair of home and work zone, from the records of both carriers.
+
+    Home is where a user is seen most at night, work where they are seen most by day.
+    """
+    zidx, _ = inputs.indexes(spark, data_dir)
+    recs = _records(spark, data_dir).unionByName(_records(spark, data_dir, "unicom")).select(
+        "user_id", "time", F.col("lon").cast("double").alias("lon"), F.col("lat").cast("double").alias("lat"))
+    users = density.usual_zones(locate(recs, zidx, "zone"), home_hours, work_hours)
+    return users.groupBy("home_zone", "work_zone").agg(F.count(F.lit(1)).alias("users"))
+
+
 def density_rounded_cells(spark: SparkSession, data_dir: str, digits: int = 3) -> DataFrame:
     """Distinct users per 5-minute slot on coordinate cells rounded to `digits` decimals."""
     return density.density_rounded(_records(spark, data_dir), digits)
@@ -79,3 +97,17 @@ recs AS (SELECT user_id, time, date, CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOU
 """ + _q.locate_points("recs", "zone", "zone", "-1", box=True).strip() + """
 SELECT r.date, CAST(hour(r.time) AS INTEGER) AS hour, z.zone, count(DISTINCT r.user_id) AS users, count(*) AS records
 FROM recs r JOIN zone_of z ON z.lon = r.lon AND z.lat = r.lat GROUP BY 1, 2, 3"""
+
+PHONE_COMMUTE_MATRIX_SQL = f"""
+WITH both_carriers AS (
+  SELECT user_id, time, lon, lat FROM (WITH {_q.TELECOM} SELECT * FROM phone_recs)
+  UNION ALL
+  SELECT user_id, time, lon, lat FROM (WITH {_q.UNICOM} SELECT * FROM phone_recs)),
+""" + _q.polygon_edges("zone", "zone") + """,
+recs AS (SELECT DISTINCT user_id, CAST(time AS DATE) AS date, hour(time) AS hour, CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOUBLE) AS lat FROM both_carriers),
+""" + _q.locate_points("recs", "zone", "zone", "-1", box=True).strip() + """,
+seen AS (SELECT r.user_id, z.zone, CASE WHEN r.hour BETWEEN 9 AND 17 THEN 'work' ELSE 'home' END AS part, count(DISTINCT (r.date, r.hour)) AS n
+         FROM recs r JOIN zone_of z ON z.lon = r.lon AND z.lat = r.lat WHERE r.hour BETWEEN 9 AND 17 OR r.hour >= 21 OR r.hour <= 6 GROUP BY ALL),
+first_zone AS (SELECT user_id, part, zone FROM seen QUALIFY row_number() OVER (PARTITION BY user_id, part ORDER BY n DESC, zone) = 1)
+SELECT h.zone AS home_zone, w.zone AS work_zone, count(*) AS users
+FROM first_zone h JOIN first_zone w USING (user_id) WHERE h.part = 'home' AND w.part = 'work' GROUP BY 1, 2"""

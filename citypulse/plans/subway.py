@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.timeparse import second_of_day
 from citypulse.operators import metrics
+from citypulse.operators.network import section_load
 from citypulse.operators.trips import CHANGE_S, mode_changes
 from citypulse.operators.trips import subway_trips as pair_taps
 from citypulse.plans import inputs
@@ -166,6 +167,15 @@ def bus_boardings_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("boardings"), F.count_distinct("card_id").alias("cards"))
 
 
+def subway_section_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers on every section between neighbouring stations, per direction and start hour.
+
+    Riders are taken to travel over the fewest sections, changing lines at no cost.  Trips
+    with a station on no line, or between stations without a path, are left out.
+    """
+    return section_load(inputs.trips(spark, data_dir), inputs.line_stops(spark, data_dir))
+
+
 def bus_subway_transfers(spark: SparkSession, data_dir: str, max_s: int = CHANGE_S) -> DataFrame:
     """Changes between each subway station and bus route, with the mean time between the taps."""
     taps = cards.parse_taps(inputs.feed(spark, data_dir, "card_taps")).where(F.col("status").isin("subway", "bus"))

@@ -31,9 +31,11 @@ def parse_taps(feed: DataFrame) -> DataFrame:
 
     status is 'subway', 'bus', 'other' (another tap type: neither a tap nor a
     reject) or a reject reason ('short', 'bad_time').  The raw line stays in
-    `raw` so later steps can break time ties on it.
+    `raw` so later steps can break time ties on it, and its source file in `file`
+    if the feed has one.
     """
-    df = feed.select(F.col("line").alias("raw"), fields_once("line").alias("_f"))
+    file = ["file"] if "file" in feed.columns else []
+    df = feed.select(F.col("line").alias("raw"), fields_once("line").alias("_f"), *file)
     n = F.size("_f")
     code = field(F.col("_f"), 4)
     time = parse_wall_time(field(F.col("_f"), 8))
@@ -55,6 +57,7 @@ def parse_taps(feed: DataFrame) -> DataFrame:
         strip_station_suffix(field(F.col("_f"), 13)).alias("station"),
         field(F.col("_f"), 12).alias("line"),
         field(F.col("_f"), 14).alias("train_id"),
+        *file,
     )
 
 

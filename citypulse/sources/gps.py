@@ -18,7 +18,8 @@ GPS_FIELDS = 4
 
 
 def _parse_fix(feed: DataFrame, trim_dots: bool) -> DataFrame:
-    df = feed.select(F.col("line").alias("raw"), fields_once("line").alias("_f"))
+    file = ["file"] if "file" in feed.columns else []
+    df = feed.select(F.col("line").alias("raw"), fields_once("line").alias("_f"), *file)
     f = F.col("_f")
     n = F.size(f)
     lon_t, lat_t, time_t = field(f, 1), field(f, 2), field(f, 3)
@@ -39,6 +40,7 @@ def _parse_fix(feed: DataFrame, trim_dots: bool) -> DataFrame:
         lon_t.try_cast("double").alias("lon"),
         lat_t.try_cast("double").alias("lat"),
         (field(f, n - 3) == "1").alias("occupied"),
+        *file,
     )
 
 

@@ -53,6 +53,7 @@ CASES = [
     (density.density_by_date, density.DENSITY_BY_DATE_SQL),
     (density.density_rounded_cells, density.DENSITY_ROUNDED_CELLS_SQL),
     (density.zone_hourly_density, density.ZONE_HOURLY_DENSITY_SQL),
+    (density.phone_commute_matrix, density.PHONE_COMMUTE_MATRIX_SQL),
     (walking.prev_stations, walking.PREV_STATIONS_SQL),
     (walking.next_stations, walking.NEXT_STATIONS_SQL),
     (walking.station_pairs, walking.STATION_PAIRS_SQL),
