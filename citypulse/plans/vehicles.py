@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import metrics, trips
+from citypulse.operators.nearest import NearestStation
 from citypulse.operators.spatial import NO_DISTRICT, CellIndex, locate
 from citypulse.plans import inputs
 from citypulse.plans.subway import trip_district_tags
-from citypulse.sources import gps
+from citypulse.sources import gps, network
 from citypulse.plans import reference_ctes as _q
 
 
@@ -107,6 +108,19 @@ def multimode_district_od_time(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.avg("trip_s").alias("mean_trip_s"), F.min("trip_s").alias("min_trip_s"))
 
 
+def taxi_subway_alternative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every taxi trip with the nearest subway station at both ends and the subway's mean time between them.
+
+    Distances are in metres.  subway_s is null where no subway trip links the two stations.
+    """
+    nearest = NearestStation(network.station_points(inputs.district_lines(spark, data_dir)))
+    rides = nearest.add(nearest.add(_taxi(spark, data_dir), "start", "start_lon", "start_lat"), "end", "end_lon", "end_lat")
+    subway = metrics.od_mean(inputs.trips(spark, data_dir)).select(
+        F.col("o").alias("start_station"), F.col("d").alias("end_station"), F.col("mean_trip_s").alias("subway_s"))
+    return rides.join(subway, ["start_station", "end_station"], "left").select(
+        "plate", "start_time", "trip_s", "start_station", "start_m", "end_station", "end_m", "subway_s")
+
+
 def taxi_occupancy_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi supply and use per traffic zone, day and hour.
 

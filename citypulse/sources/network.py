@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypulse.functions.text import SUBWAY_SUFFIX, field, fields, strip_station_suffix, strip_subway_suffix
+from citypulse.functions.text import SUBWAY_SUFFIX, field, fields, is_decimal, strip_station_suffix, strip_subway_suffix
 
 
 def line_stops(stop_lines: DataFrame) -> DataFrame:
@@ -91,3 +91,16 @@ def district_stations(district_lines: DataFrame, district: str) -> DataFrame:
         .select("station")
         .distinct()
     )
+
+
+def station_points(district_lines: DataFrame) -> DataFrame:
+    """station, lon, lat of the subway stations; the first listed position of a station counts.
+
+    Rows without the subway suffix or with a position that isn't a pair of numbers are left out.
+    """
+    f = fields("line")
+    rows = district_lines.select("line_no", field(f, 0).alias("name"), field(f, 1).alias("x"), field(f, 2).alias("y"))
+    good = rows.where(F.col("name").endswith(SUBWAY_SUFFIX) & is_decimal(F.col("x")) & is_decimal(F.col("y")))
+    return good.groupBy(strip_subway_suffix(F.col("name")).alias("station")).agg(
+        F.min_by(F.struct(F.col("x").cast("double").alias("lon"), F.col("y").cast("double").alias("lat")), "line_no").alias("at")
+    ).select("station", "at.lon", "at.lat")
