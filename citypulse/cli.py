@@ -75,6 +75,7 @@ REPORTS = {
     "car_delay_by_district": (vehicles.car_delay_by_district, sinks.write_per_group, {"keys": ["scope", "o_district", "d_district"]}),
     "multimode_district_od_time": (vehicles.multimode_district_od_time, sinks.write_table, {}),
     "taxi_subway_alternative": (vehicles.taxi_subway_alternative, sinks.write_table, {}),
+    "taxi_pickups_after_exits": (vehicles.taxi_pickups_after_exits, sinks.write_table, {}),
     "taxi_occupancy_by_zone_hour": (vehicles.taxi_occupancy_by_zone_hour, sinks.write_table, {}),
     "zone_speed_by_hour": (vehicles.zone_speed_by_hour, sinks.write_table, {}),
     "visit_counts": (density.visit_counts, sinks.write_table, {}),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import metrics, trips
+from citypulse.operators.following import seen_before
 from citypulse.operators.nearest import NearestStation
 from citypulse.operators.spatial import NO_DISTRICT, CellIndex, locate
 from citypulse.plans import inputs
 from citypulse.plans.subway import trip_district_tags
-from citypulse.sources import gps, network
+from citypulse.sources import cards, gps, network
 from citypulse.plans import reference_ctes as _q
 
 
@@ -121,6 +122,22 @@ def taxi_subway_alternative(spark: SparkSession, data_dir: str) -> DataFrame:
         "plate", "start_time", "trip_s", "start_station", "start_m", "end_station", "end_m", "subway_s")
 
 
+def taxi_pickups_after_exits(spark: SparkSession, data_dir: str, near_m: int = 1000, window_s: int = 600) -> DataFrame:
+    """How often taxi pick-ups within near_m metres of a station follow passengers leaving it, per station and hour.
+
+    exits counts the cards that left the station in the window_s seconds before each pick-up,
+    and mean_gap_s is the mean time since the latest of them.
+    """
+    nearest = NearestStation(network.station_points(inputs.district_lines(spark, data_dir)))
+    pickups = nearest.add(_taxi(spark, data_dir).select("start_time", "start_lon", "start_lat"), "start", "start_lon", "start_lat")
+    pickups = pickups.where(F.col("start_m") <= near_m).select(F.col("start_station").alias("station"), F.col("start_time").alias("time"))
+    exits = cards.subway_taps(inputs.feed(spark, data_dir, "card_taps")).where(~F.col("tap_in"))
+    followed = F.when(F.col("cards") > 0, F.col("n"))
+    return seen_before(pickups, exits, window_s).groupBy("station", F.hour("time").alias("hour")).agg(
+        F.sum("n").alias("pickups"), F.coalesce(F.sum(followed), F.lit(0)).alias("after_exit"), F.sum(F.col("n") * F.col("cards")).alias("exits"),
+        (F.sum(followed * F.col("gap_s")) / F.sum(followed)).alias("mean_gap_s"))
+
+
 def taxi_occupancy_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi supply and use per traffic zone, day and hour.
 

@@ -1,10 +1,13 @@
-"""Nearest subway stations of taxi trips against a scan of all stations."""
+"""Nearest subway stations of taxi trips, and pick-ups after exits, against scans of all stations and taps."""
 
+import datetime as dt
 import math
+from collections import defaultdict
 
 import pytest
 from citypulse.operators.nearest import NearestStation
-from citypulse.plans import inputs, subway, vehicles
+from citypulse.operators.following import seen_before
+from citypulse.plans import ingest, inputs, subway, vehicles
 
 
 def metres(lon, lat, other_lon, other_lat):
@@ -42,3 +45,35 @@ def test_ties_far_points_and_no_stations(spark):
     found = {r.id: r.at_station for r in NearestStation(stations).add(points, "at", "x", "y").collect()}
     assert found == {0: "a", 1: "c", 2: None}
     assert {r.at_m for r in NearestStation(stations.limit(0)).add(points, "at", "x", "y").collect()} == {None}
+
+
+@pytest.mark.parametrize("tables,near_m,window_s", [("sf001", 1000, 600), ("odd", 3000, 7200)])
+def test_pickups_after_exits_equal_a_nested_loop(spark, tables, near_m, window_s, request):
+    folder, exits, groups = request.getfixturevalue(tables), defaultdict(set), defaultdict(list)
+    for tap in ingest.ingest_subway_taps(spark, folder).where("not tap_in").collect():
+        exits[tap.station].add((tap.time, tap.card_id))
+    for r in vehicles.taxi_subway_alternative(spark, folder).where(f"start_m <= {near_m}").collect():
+        first = r.start_time - dt.timedelta(seconds=window_s)
+        before = [(t, card) for t, card in exits[r.start_station] if first <= t <= r.start_time]
+        gap = (r.start_time - max(before)[0]).total_seconds() if before else None
+        groups[r.start_station, r.start_time.hour].append((len({card for _, card in before}), gap))
+    expected = {}
+    for key, pickups in groups.items():
+        gaps = [gap for _, gap in pickups if gap is not None]
+        expected[key] = len(pickups), len(gaps), sum(n for n, _ in pickups), sum(gaps) / len(gaps) if gaps else None
+    rows = vehicles.taxi_pickups_after_exits(spark, folder, near_m, window_s).collect()
+    assert {(r.station, r.hour): (r.pickups, r.after_exit, r.exits, r.mean_gap_s) for r in rows} == expected
+    assert any(r.after_exit for r in rows)
+
+
+def test_a_card_counts_once_for_each_event(spark):
+    def at(second):
+        return dt.datetime(2025, 3, 4, 7, 59) + dt.timedelta(seconds=second)
+
+    ntz = "station string, {}time timestamp_ntz"
+    taps = [("s", "a", at(0)), ("s", "a", at(50)), ("s", "a", at(50)), ("s", "b", at(60)), ("t", "a", at(55)), (None, "a", at(1))]
+    events = [("s", at(x)) for x in (0, 49, 60, 60, 150, 151, 160, 161)] + [("u", at(3))]
+    found = seen_before(spark.createDataFrame(events, ntz.format("")), spark.createDataFrame(taps, ntz.format("card_id string, ")), 100)
+    assert {(r.station, (r.time - at(0)).seconds): (r.n, r.cards, r.gap_s) for r in found.collect()} == {
+        ("s", 0): (1, 1, 0), ("s", 49): (1, 1, 49), ("s", 60): (2, 2, 0), ("s", 150): (1, 2, 90), ("s", 151): (1, 1, 91),
+        ("s", 160): (1, 1, 100), ("s", 161): (1, 0, None), ("u", 3): (1, 0, None)}
