@@ -124,19 +124,21 @@ def meet_hubs(similarity: float) -> Callable:
 
 
 def link_buckets(similarity: float) -> Callable:
-    """Links (a, b) that join the sets of each bucket into groups; b is a hub."""
+    """Links (a, b) that join the sets of each bucket into groups; b is the group's first, and each set has one at most."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in by_key(batches):
             ids, sizes, sketches = bucket["id"].to_numpy(), bucket["n"].to_numpy(), sketch_rows(bucket["sketch"].combine_chunks())
-            left, ends = np.arange(len(ids)), []
+            left, group = np.arange(len(ids)), np.arange(len(ids))
             while len(left) > 1:
                 hub, left = left[0], left[1:]
                 near, far = near_and_far(sketches[hub], sizes[hub], sketches[left], sizes[left], similarity)
-                ends.append((ids[left[near]], np.full(int(near.sum()), ids[hub])))
+                joined = np.unique(group[np.append(left[near], hub)])
+                if len(joined) > 1:  # a set near several hubs ties their groups together, and has one link
+                    group[np.isin(group, joined)] = joined[0]
                 left = left[far]
-            a, b = (np.concatenate(x) for x in zip(*ends, strict=True)) if ends else (ids[:0], ids[:0])
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            new = group != np.arange(len(ids))
+            if new.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(ids[group[new]])], ["a", "b"])
     return link
 
 
