@@ -101,6 +101,7 @@ REPORTS = {
     "walking_time_by_hour": (walking.walking_time_by_hour, sinks.write_table, {}),
     "stream_ingest_taps": (streams.stream_ingest_taps, sinks.write_table, {}),
     "stream_crowd_density": (streams.stream_crowd_density, sinks.write_table, {}),
+    "stream_car_drives": (streams.stream_car_drives, sinks.write_table, {}),
 }
 
 

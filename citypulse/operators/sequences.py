@@ -114,7 +114,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
 def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  segments: dict[str, Column] | None = None, sums: dict[str, str] | None = None,
-                 time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
+                 highs: dict[str, str] | None = None, time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
     """Add several running quantities over each entity's ordered records in one pass.
 
     segments maps an output column to a condition: a segment opens at every
@@ -122,11 +122,13 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     column holds the order key (a struct of the order columns) of the record
     that opened the record's segment.  sums maps an output column to a value
     column: the sum of that value over the entity's records up to and
-    including this one.  All quantities share one per-bucket summary and one
+    including this one.  highs maps an output column to a value column: the
+    greatest value among the entity's records before this one, null for its
+    first record.  All quantities share one per-bucket summary and one
     join of it back to the records.
     """
     keys, order = list(keys), list(order)
-    segments, sums = dict(segments or {}), dict(sums or {})
+    segments, sums, highs = dict(segments or {}), dict(sums or {}), dict(highs or {})
     had_bucket = BUCKET in df.columns
     key = _order_struct(order)
     d = bucketed(df, keys, time_col, hours)
@@ -135,11 +137,13 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     d = d.withColumns({
         **{f"_open_{i}": F.max(f"_start_{i}").over(w) for i in range(len(segments))},
         **{f"_run_{j}": F.sum(v).over(w) for j, v in enumerate(sums.values())},
+        **{f"_high_{k}": F.max(v).over(w.rowsBetween(Window.unboundedPreceding, -1)) for k, v in enumerate(highs.values())},
     })
     summary = d.groupBy(*keys, BUCKET).agg(
         F.min(key).alias("_bfirst"),
         *[F.max(f"_start_{i}").alias(f"_bstart_{i}") for i in range(len(segments))],
         *[F.sum(v).alias(f"_bsum_{j}") for j, v in enumerate(sums.values())],
+        *[F.max(v).alias(f"_bhigh_{k}") for k, v in enumerate(highs.values())],
     )
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -149,17 +153,21 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         F.first("_bfirst").over(wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_efirst"),
         *[F.max(f"_bstart_{i}").over(before).alias(f"_carry_{i}") for i in range(len(segments))],
         *[F.coalesce(F.sum(f"_bsum_{j}").over(before), F.lit(0)).alias(f"_carrysum_{j}") for j in range(len(sums))],
+        *[F.max(f"_bhigh_{k}").over(before).alias(f"_carryhigh_{k}") for k in range(len(highs))],
     )
     d = d.join(carry, [*keys, BUCKET], "left")
     d = d.withColumns({
         **{name: F.coalesce(f"_open_{i}", f"_carry_{i}", "_efirst") for i, name in enumerate(segments)},
         **{name: F.col(f"_run_{j}") + F.col(f"_carrysum_{j}") for j, name in enumerate(sums)},
+        **{name: F.greatest(f"_high_{k}", f"_carryhigh_{k}") for k, name in enumerate(highs)},
     })
     temp = ["_efirst"]
     for i in range(len(segments)):
         temp += [f"_start_{i}", f"_open_{i}", f"_carry_{i}"]
     for j in range(len(sums)):
         temp += [f"_run_{j}", f"_carrysum_{j}"]
+    for k in range(len(highs)):
+        temp += [f"_high_{k}", f"_carryhigh_{k}"]
     return _finish(d, had_bucket, temp)
 
 

@@ -174,6 +174,32 @@ def _car_drives(fixes: DataFrame, gap_s: int) -> DataFrame:
     return with_segment(_car_gaps(fixes, gap_s), ["car_id"], CAR_ORDER, F.col("_opens"))
 
 
+def drives(fixes: DataFrame, gap_s: int = CAR_GAP_S) -> DataFrame:
+    """Drives cut at time gaps over gap_s: car_id, first and last fix, n_points."""
+    rec = F.struct("time", "raw", "lon", "lat", "m")
+    return _car_drives(fixes, gap_s).groupBy("car_id", "seg").agg(
+        F.min(rec).alias("first"), F.max(rec).alias("last"), F.sum("m").alias("n_points")).drop("seg")
+
+
+def merged_drives(parts: DataFrame, gap_s: int = CAR_GAP_S) -> DataFrame:
+    """The drives of all fixes, from the drives of any parts that the fixes were split into.
+
+    Within a drive no gap is over gap_s, so a drive that starts at most gap_s after
+    the latest end among those before it belongs to the same one.
+    """
+    order = ["time", "first", "last", "n_points"]
+    timed = parts.withColumns({"time": F.col("first.time"), "end": F.col("last.time")})
+    seen = with_running(timed, ["car_id"], order, highs={"latest": "end"})
+    opens = F.col("latest").isNull() | (seconds_between(F.col("latest"), F.col("time")) > gap_s)
+    return with_segment(seen, ["car_id"], order, opens).groupBy("car_id", "seg").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_points").alias("n_points")).drop("seg")
+
+
+def car_trips(found: DataFrame, zidx: CellIndex, didx: CellIndex) -> DataFrame:
+    """Drives with the zones and districts of both ends."""
+    return _tag_ends(found, zidx, didx).select(*_vehicle_trip_columns("car_id", False))
+
+
 def car_sessions(fixes: DataFrame, zidx: CellIndex, didx: CellIndex, gap_s: int = CAR_GAP_S,
                  min_s: int | None = None, keep_all: bool = False) -> DataFrame:
     """Drives cut at time gaps over gap_s; kept when the zone changes.
@@ -181,10 +207,7 @@ def car_sessions(fixes: DataFrame, zidx: CellIndex, didx: CellIndex, gap_s: int
     min_s (off by default) also drops drives not longer than min_s seconds.
     keep_all returns every drive before the zone rule.
     """
-    drives = _car_drives(fixes, gap_s)
-    rec = F.struct("time", "raw", "lon", "lat", "m")
-    segs = drives.groupBy("car_id", "seg").agg(F.min(rec).alias("first"), F.max(rec).alias("last"), F.sum("m").alias("n_points"))
-    out = _tag_ends(segs, zidx, didx).select(*_vehicle_trip_columns("car_id", False))
+    out = car_trips(drives(fixes, gap_s), zidx, didx)
     if keep_all:
         return out
     out = out.where(F.col("o") != F.col("d"))

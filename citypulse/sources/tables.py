@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether path holds a stored table."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table `<data_dir>/<name>.parquet`, or else the text files in `<data_dir>/<name>`.
 
@@ -14,12 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     `file`); the reference tables hold the polygon documents and side lists.
     """
     path = f"{data_dir.rstrip('/')}/{name}"
-    try:
-        return spark.read.parquet(path + ".parquet")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return read_text_feed(spark, path)
+    return spark.read.parquet(path + ".parquet") if is_stored(spark, path + ".parquet") else read_text_feed(spark, path)
 
 
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:

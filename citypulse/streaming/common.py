@@ -40,7 +40,7 @@ def feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
-        return reader.format("text").load(exact_glob(source)).select(
+        return reader.format("text").option("recursiveFileLookup", "true").load(exact_glob(source)).select(
             F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
     return reader.schema("line STRING, file STRING").format("parquet").load(exact_glob(source))
 
