@@ -46,6 +46,7 @@ REPORTS = {
     "in_vehicle_time": (subway.in_vehicle_time, sinks.write_table, {}),
     "od_mean_time": (subway.od_mean_time, sinks.write_table, {}),
     "od_hour_matrix": (subway.od_hour_matrix, sinks.write_table, {}),
+    "od_time_percentiles": (subway.od_time_percentiles, sinks.write_table, {}),
     "trip_waiting_rows": (subway.trip_waiting_rows, sinks.write_table, {}),
     "city_waiting_by_second": (subway.city_waiting_by_second, sinks.write_table, {}),
     "waiting_by_hour": (subway.waiting_by_hour, sinks.write_table, {}),

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions.timeparse import second_of_day
 from citypulse.operators import metrics
 from citypulse.operators.network import section_load
+from citypulse.operators.percentiles import add_days, percentiles, stored_summaries
 from citypulse.operators.trips import CHANGE_S, mode_changes
 from citypulse.operators.trips import subway_trips as pair_taps
 from citypulse.plans import inputs
 from citypulse.plans.network import DEFAULT_DISTRICT, normalise_station
+from citypulse.session import checkpoint_root
 from citypulse.sources import cards, geo, network
+from citypulse.sources.tables import is_stored
 from citypulse.plans import reference_ctes as _q
 
 # Station pair used when none is given.
@@ -183,6 +188,19 @@ def bus_subway_transfers(spark: SparkSession, data_dir: str, max_s: int = CHANGE
         F.count(F.lit(1)).alias("transfers"), F.avg("gap_s").alias("mean_gap_s"))
 
 
+def od_time_percentiles(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """How reliable trip times are: percentiles per station pair for each day and for all days.
+
+    summaries is the folder of the daily summaries.  Days not yet in it are added from the
+    feed, which then needs only the taps of those days; days that it has aren't counted again.
+    Without a folder, a new one in the shared checkpoint folder is taken.
+    """
+    folder = (summaries or f"{checkpoint_root(spark)}/citypulse/trip-times-{uuid.uuid4().hex}").rstrip("/")
+    known = stored_summaries(spark, folder) if is_stored(spark, folder) else None
+    add_days(inputs.trips(spark, data_dir), folder, known)
+    return percentiles(stored_summaries(spark, folder))
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 SUBWAY_TRIPS_SQL = "WITH " + _q.TRIPS + "SELECT card_id, o, d, start_time, end_time, trip_s FROM trips"
 IN_VEHICLE_TIME_SQL = "WITH " + _q.TRIPS + "SELECT o, d, min_trip_s, trips FROM od_min"
@@ -191,6 +209,14 @@ OD_HOUR_MATRIX_SQL = "WITH " + _q.TRIPS + """
 SELECT o, d, CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS trips, min(trip_s) AS min_trip_s,
        avg(trip_s) AS mean_trip_s, max(trip_s) AS max_trip_s
 FROM trips GROUP BY o, d, hour(start_time)"""
+OD_TIME_PERCENTILES_SQL = "WITH " + _q.TRIPS + """,
+timed AS (SELECT o, d, CAST(start_time AS DATE) AS day, trip_s FROM trips UNION ALL SELECT o, d, NULL, trip_s FROM trips),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY o, d, day ORDER BY trip_s) AS place,
+                  count(*) OVER (PARTITION BY o, d, day) AS trips FROM timed)
+SELECT o, d, day, trips, CAST(min(trip_s) FILTER (WHERE place * 100 >= trips * 50) AS DOUBLE) AS p50_s,
+       CAST(min(trip_s) FILTER (WHERE place * 100 >= trips * 90) AS DOUBLE) AS p90_s,
+       CAST(min(trip_s) FILTER (WHERE place * 100 >= trips * 95) AS DOUBLE) AS p95_s
+FROM ranked GROUP BY o, d, day, trips"""
 TRIP_WAITING_ROWS_SQL = "WITH " + _q.TRIPS + "SELECT card_id, o, d, start_time, trip_s, in_vehicle_s, waiting_s FROM waiting"
 SECOND_OF_DAY = "CAST(hour(start_time) * 3600 + minute(start_time) * 60 + second(start_time) AS INTEGER)"
 CITY_WAITING_BY_SECOND_SQL = "WITH " + _q.TRIPS + f"""

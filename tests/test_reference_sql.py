@@ -24,6 +24,7 @@ CASES = [
     (subway.in_vehicle_time, subway.IN_VEHICLE_TIME_SQL),
     (subway.od_mean_time, subway.OD_MEAN_TIME_SQL),
     (subway.od_hour_matrix, subway.OD_HOUR_MATRIX_SQL),
+    (subway.od_time_percentiles, subway.OD_TIME_PERCENTILES_SQL),
     (subway.trip_waiting_rows, subway.TRIP_WAITING_ROWS_SQL),
     (subway.city_waiting_by_second, subway.CITY_WAITING_BY_SECOND_SQL),
     (subway.waiting_by_hour, subway.WAITING_BY_HOUR_SQL),
