@@ -38,6 +38,7 @@ REPORTS = {
     "point_zone": (geo.point_zone, sinks.write_table, {}),
     "point_district": (geo.point_district, sinks.write_table, {}),
     "zone_grid_index": (geo.zone_grid_index, sinks.write_table, {}),
+    "zone_district_shares": (geo.zone_district_shares, sinks.write_table, {}),
     "line_stops_load": (network.line_stops_load, sinks.write_table, {}),
     "station_lines": (network.station_lines, sinks.write_table, {}),
     "station_districts": (network.station_districts, sinks.write_table, {}),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators.spatial import grid_listing, locate, zone_index
+from citypulse.operators.areas import district_shares
+from citypulse.operators.spatial import district_index, grid_listing, locate, zone_index
 from citypulse.plans import inputs
 from citypulse.sources import gps
 from citypulse.plans import reference_ctes as _q
@@ -44,6 +45,12 @@ def point_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate(_positions(spark, data_dir), didx, "district")
 
 
+def zone_district_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each zone's area per district, to spread zone figures over districts."""
+    districts = inputs.districts(spark, data_dir)
+    return district_shares(inputs.zones(spark, data_dir), districts, district_index(districts))
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each lookup returns.
 _POSITIONS = "WITH " + _q.TAXI_FIXES + "," + _q.CAR_FIXES + """,
 positions AS (SELECT lon, lat FROM taxi_fixes UNION SELECT lon, lat FROM car_fixes),
