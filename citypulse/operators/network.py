@@ -44,7 +44,7 @@ def station_pairs(stops: DataFrame, target: str) -> DataFrame:
 
 
 def _station_set(stations: DataFrame, col: str) -> DataFrame:
-    return F.broadcast(stations.select(F.col("station").alias(col)).distinct())
+    return stations.select(F.col("station").alias(col)).distinct()
 
 
 def to_target_from(trips: DataFrame, stations: DataFrame, target: str) -> DataFrame:
@@ -59,7 +59,7 @@ def from_target_to(trips: DataFrame, stations: DataFrame, target: str) -> DataFr
 
 def through_target(trips: DataFrame, pairs: DataFrame) -> DataFrame:
     """Trips from a previous to a next station of the same line (each trip once)."""
-    keys = F.broadcast(pairs.select(F.col("prev_station").alias("o"), F.col("next_station").alias("d")).distinct())
+    keys = pairs.select(F.col("prev_station").alias("o"), F.col("next_station").alias("d")).distinct()
     return trips.join(keys, ["o", "d"], "left_semi").select(*TRIP_COLUMNS)
 
 
@@ -78,7 +78,7 @@ def fastest_by_arrival_hour(trips: DataFrame) -> DataFrame:
 
 def common_lines(fastest: DataFrame, stops: DataFrame, target: str) -> DataFrame:
     """One row per fastest trip and line containing both of its stations."""
-    ls = F.broadcast(stops.select("line", "station").distinct())
+    ls = stops.select("line", "station").distinct()
     with_o = fastest.join(ls.withColumnRenamed("station", "o"), "o")
     both = with_o.join(ls.withColumnRenamed("station", "d"), ["line", "d"], "left_semi")
     return both.select("line", F.lit(target).alias("target"), "arr_hour", "o", "d", "trip_s")

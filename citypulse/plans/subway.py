@@ -140,7 +140,7 @@ def taps_in_district_trips(spark: SparkSession, data_dir: str, district: str = D
     """Trips built only from taps at stations of one district (other taps dropped first)."""
     taps = cards.subway_taps(inputs.feed(spark, data_dir, "card_taps"), keep_raw=True)
     stations = network.district_stations(inputs.district_lines(spark, data_dir), district)
-    kept = taps.join(F.broadcast(stations), "station", "left_semi")
+    kept = taps.join(stations, "station", "left_semi")
     return pair_taps(kept)
 
 
@@ -148,7 +148,6 @@ def trip_district_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the districts of its start and end stations (null when unlisted)."""
     t = inputs.trips(spark, data_dir)
     sd = network.station_districts(inputs.district_lines(spark, data_dir)).select("station", "district")
-    sd = F.broadcast(sd)
     return (
         t.join(sd.select(F.col("station").alias("o"), F.col("district").alias("o_district")), "o", "left")
         .join(sd.select(F.col("station").alias("d"), F.col("district").alias("d_district")), "d", "left")
