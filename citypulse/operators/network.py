@@ -3,8 +3,8 @@
 A station's position on a line is its first position there (a loop line lists
 its first station again at the end).  Stations before the target on a line
 that serves it are its 'previous' stations, those after it its 'next' ones.
-All side tables here are bounded by the line file, never by the trip data, so
-they are broadcast to the trip scans.
+All side tables here are bounded by the line file, never by the trip data, so the
+planner can broadcast them to the trips.
 """
 
 from __future__ import annotations
@@ -97,9 +97,10 @@ def walking_time(trips: DataFrame, stops: DataFrame, target: str) -> DataFrame:
 
     It estimates the exit plus entry walk (and one wait) at the target when a
     rider changes there instead of riding through.  Pairs lacking any of the
-    three minima give no row.
+    three minima give no row.  The fastest times are saved once, as filters on
+    them would otherwise build the trips anew for each leg.
     """
-    m = od_minimum(trips).select("o", "d", "min_trip_s")
+    m = materialize(od_minimum(trips).select("o", "d", "min_trip_s"))
     legs = _both_directions(station_pairs(stops, target))
     m1 = m.where(F.col("d") == target).select(F.col("o").alias("from_station"), F.col("min_trip_s").alias("m1"))
     m2 = m.where(F.col("o") == target).select(F.col("d").alias("to_station"), F.col("min_trip_s").alias("m2"))
@@ -133,13 +134,14 @@ def walking_time_all(trips: DataFrame, stops: DataFrame) -> DataFrame:
 def walking_time_by_hour(trips: DataFrame, stops: DataFrame, target: str) -> DataFrame:
     """As walking_time per hour: leg one by arrival hour, leg two and the direct trip by start hour."""
     legs = _both_directions(station_pairs(stops, target))
-    into = trips.where(F.col("d") == target).groupBy(
-        F.col("o").alias("from_station"), F.hour("end_time").alias("hour")).agg(F.min("trip_s").alias("m1"))
-    out_of = trips.where(F.col("o") == target).groupBy(
-        F.col("d").alias("to_station"), F.hour("start_time").alias("hour")).agg(F.min("trip_s").alias("m2"))
-    direct = trips.groupBy(
-        F.col("o").alias("from_station"), F.col("d").alias("to_station"), F.hour("start_time").alias("hour")
-    ).agg(F.min("trip_s").alias("m3"))
+    fastest = materialize(trips.groupBy("o", "d", F.hour("start_time").alias("start"), F.hour("end_time").alias("arrival")).agg(
+        F.min("trip_s").alias("least_s")))
+    into = fastest.where(F.col("d") == target).groupBy(F.col("o").alias("from_station"), F.col("arrival").alias("hour")).agg(
+        F.min("least_s").alias("m1"))
+    out_of = fastest.where(F.col("o") == target).groupBy(F.col("d").alias("to_station"), F.col("start").alias("hour")).agg(
+        F.min("least_s").alias("m2"))
+    direct = fastest.groupBy(F.col("o").alias("from_station"), F.col("d").alias("to_station"), F.col("start").alias("hour")).agg(
+        F.min("least_s").alias("m3"))
     out = legs.join(into, "from_station").join(out_of, ["to_station", "hour"]).join(
         direct, ["from_station", "to_station", "hour"])
     return out.select("line", "direction", "from_station", "to_station", "hour",
