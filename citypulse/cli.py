@@ -16,7 +16,7 @@ import inspect
 from pyspark.sql import functions as F
 
 from citypulse import sinks
-from citypulse.plans import density, geo, ingest, intake, network, streams, subway, vehicles, walking
+from citypulse.plans import density, geo, ingest, intake, journeys, network, streams, subway, vehicles, walking
 
 # Report name -> (job, writer, writer arguments).
 REPORTS = {
@@ -64,6 +64,8 @@ REPORTS = {
     "bus_boardings_by_route_hour": (subway.bus_boardings_by_route_hour, sinks.write_table, {}),
     "bus_subway_transfers": (subway.bus_subway_transfers, sinks.write_table, {}),
     "subway_section_load": (subway.subway_section_load, sinks.write_table, {}),
+    "bus_trips": (journeys.bus_trips, sinks.write_table, {}),
+    "transit_journeys": (journeys.transit_journeys, sinks.write_table, {}),
     "taxi_trips": (vehicles.taxi_trips, sinks.write_table, {}),
     "taxi_trip_routes": (vehicles.taxi_trip_routes, sinks.write_json_lines, {}),
     "taxi_od_min": (vehicles.taxi_od_min, sinks.write_table, {}),
@@ -78,12 +80,14 @@ REPORTS = {
     "multimode_district_od_time": (vehicles.multimode_district_od_time, sinks.write_table, {}),
     "taxi_subway_alternative": (vehicles.taxi_subway_alternative, sinks.write_table, {}),
     "taxi_pickups_after_exits": (vehicles.taxi_pickups_after_exits, sinks.write_table, {}),
+    "taxi_ranks": (vehicles.taxi_ranks, sinks.write_table, {}),
     "taxi_occupancy_by_zone_hour": (vehicles.taxi_occupancy_by_zone_hour, sinks.write_table, {}),
     "zone_speed_by_hour": (vehicles.zone_speed_by_hour, sinks.write_table, {}),
     "visit_counts": (density.visit_counts, sinks.write_table, {}),
     "crowd_density_5min": (density.crowd_density_5min, sinks.write_table, {}),
     "unicom_crowd_density_5min": (density.unicom_crowd_density_5min, sinks.write_table, {}),
     "phone_commute_matrix": (density.phone_commute_matrix, sinks.write_table, {}),
+    "phone_trip_matrix": (density.phone_trip_matrix, sinks.write_table, {}),
     "density_by_date": (density.density_by_date, sinks.write_per_group, {"keys": ["date"]}),
     "density_5min_approx": (density.density_5min_approx, sinks.write_table, {}),
     "zone_hourly_density": (density.zone_hourly_density, sinks.write_table, {}),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Suffix of subway station names in the station to district list.
 SUBWAY_SUFFIX = "地铁站"
+# Suffix of bus stop names there.
+BUS_SUFFIX = "公交站"
 # One trailing character removed from station names in tap records.
 STATION_SUFFIX = "站"
 

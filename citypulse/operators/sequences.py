@@ -112,6 +112,23 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return _finish(d, had_bucket, ["_rn", "_carry"])
 
 
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+              time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:
+    """Add next_<v> for each value column: the value on the entity's next record.
+
+    The mirror image of with_previous; the last record of an entity gets nulls.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    had_bucket = BUCKET in df.columns
+    d = bucketed(df, keys, time_col, hours)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    d = d.withColumn("_next", F.lead(F.struct(*values)).over(w))
+    first = d.groupBy(*keys, BUCKET).agg(F.min_by(F.struct(*values), _order_struct(order)).alias("_first"))
+    carry = first.select(*keys, BUCKET, F.lead("_first").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry"))
+    d = d.join(carry, [*keys, BUCKET], "left").withColumn("_next", F.coalesce("_next", "_carry"))
+    return _finish(d.withColumns({"next_" + v: F.col("_next")[v] for v in values}), had_bucket, ["_next", "_carry"])
+
+
 def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  segments: dict[str, Column] | None = None, sums: dict[str, str] | None = None,
                  highs: dict[str, str] | None = None, time_col: str = "time", hours: int = BUCKET_HOURS) -> DataFrame:

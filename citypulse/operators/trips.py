@@ -38,6 +38,8 @@ CAR_GAP_S = 30
 CAR_DWELL_S = 20
 # Longest time between two taps of one change between subway and bus.
 CHANGE_S = 1800
+# Shortest stand of a free taxi.
+STAND_S = 20
 # Longest time between two taxi fixes that speed is taken from.
 TAXI_LEG_S = 60
 
@@ -161,6 +163,14 @@ def taxi_trips(fixes: DataFrame, zidx: CellIndex, didx: CellIndex, with_route: b
     return segs.where((F.col("o") != F.col("d")) & (F.col("trip_s") > min_s))
 
 
+def taxi_stands(fixes: DataFrame, dwell_s: int = STAND_S) -> DataFrame:
+    """plate, lon, lat of every stand: a free taxi's unbroken run of fixes at one position, of at least dwell_s seconds."""
+    prev = with_previous(_fold(fixes, "plate", ["occupied"]), ["plate"], TAXI_ORDER, ["lon", "lat", "occupied"])
+    stays = ~F.col("occupied") & ~F.col("prev_occupied") & (F.col("lon") == F.col("prev_lon")) & (F.col("lat") == F.col("prev_lat"))
+    runs = with_segment(prev, ["plate"], TAXI_ORDER, ~F.coalesce(stays, F.lit(False))).groupBy("plate", "seg").agg(F.max("time").alias("end"))
+    return runs.where(~F.col("seg.occupied") & (seconds_between(F.col("seg.time"), F.col("end")) >= dwell_s)).select("plate", "seg.lon", "seg.lat")
+
+
 def _car_gaps(fixes: DataFrame, gap_s: int) -> DataFrame:
     """Folded car fixes with the previous fix's time and position, and _opens
     where a drive starts (first fix, or a gap over gap_s seconds)."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import density
+from citypulse.operators import density, stays
 from citypulse.operators.spatial import locate
 from citypulse.plans import inputs
 from citypulse.sources import phones
@@ -23,6 +23,14 @@ def _records(spark: SparkSession, data_dir: str, feed: str = "telecom", keep_fil
     return phones.phone_records(inputs.feed(spark, data_dir, FEEDS[feed]), feed, keep_file=keep_file)
 
 
+def _zone_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of both carriers with their zone."""
+    zidx, _ = inputs.indexes(spark, data_dir)
+    recs = _records(spark, data_dir).unionByName(_records(spark, data_dir, "unicom")).select(
+        "user_id", "time", F.col("lon").cast("double").alias("lon"), F.col("lat").cast("double").alias("lat"))
+    return locate(recs, zidx, "zone")
+
+
 def visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per user, 5-minute slot and exact position text."""
     return density.visit_counts(_records(spark, data_dir)).select("slot", "lon", "lat", "user_id", "visits")
@@ -63,13 +71,20 @@ def phone_commute_matrix(spark: SparkSession, data_dir: str, home_hours: Sequenc
 
     Home is where a user is seen most at night, work where they are seen most by day.
     """
-    zidx, _ = inputs.indexes(spark, data_dir)
-    recs = _records(spark, data_dir).unionByName(_records(spark, data_dir, "unicom")).select(
-        "user_id", "time", F.col("lon").cast("double").alias("lon"), F.col("lat").cast("double").alias("lat"))
-    users = density.usual_zones(locate(recs, zidx, "zone"), home_hours, work_hours)
+    users = density.usual_zones(_zone_records(spark, data_dir), home_hours, work_hours)
     return users.groupBy("home_zone", "work_zone").agg(F.count(F.lit(1)).alias("users"))
 
 
+def phone_trip_matrix(spark: SparkSession, data_dir: str, gap_s: int = stays.GAP_S, stay_s: int = stays.STAY_S) -> DataFrame:
+    """Trips and users per pair of zones and departure hour, from the records of both carriers.
+
+    A trip leads from one stay of a user to the next; records on the way, in no stay, are passed over.
+    """
+    trips = stays.moves(stays.stays(_zone_records(spark, data_dir), gap_s, stay_s), gap_s)
+    return trips.groupBy("o", "d", F.hour("left").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("user_id").alias("users"))
+
+
 def density_rounded_cells(spark: SparkSession, data_dir: str, digits: int = 3) -> DataFrame:
     """Distinct users per 5-minute slot on coordinate cells rounded to `digits` decimals."""
     return density.density_rounded(_records(spark, data_dir), digits)
@@ -98,12 +113,13 @@ recs AS (SELECT user_id, time, date, CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOU
 SELECT r.date, CAST(hour(r.time) AS INTEGER) AS hour, z.zone, count(DISTINCT r.user_id) AS users, count(*) AS records
 FROM recs r JOIN zone_of z ON z.lon = r.lon AND z.lat = r.lat GROUP BY 1, 2, 3"""
 
-PHONE_COMMUTE_MATRIX_SQL = f"""
+_BOTH_CARRIERS = f"""
 WITH both_carriers AS (
   SELECT user_id, time, lon, lat FROM (WITH {_q.TELECOM} SELECT * FROM phone_recs)
   UNION ALL
   SELECT user_id, time, lon, lat FROM (WITH {_q.UNICOM} SELECT * FROM phone_recs)),
-""" + _q.polygon_edges("zone", "zone") + """,
+""" + _q.polygon_edges("zone", "zone")
+PHONE_COMMUTE_MATRIX_SQL = _BOTH_CARRIERS + """,
 recs AS (SELECT DISTINCT user_id, CAST(time AS DATE) AS date, hour(time) AS hour, CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOUBLE) AS lat FROM both_carriers),
 """ + _q.locate_points("recs", "zone", "zone", "-1", box=True).strip() + """,
 seen AS (SELECT r.user_id, z.zone, CASE WHEN r.hour BETWEEN 9 AND 17 THEN 'work' ELSE 'home' END AS part, count(DISTINCT (r.date, r.hour)) AS n
@@ -111,3 +127,16 @@ seen AS (SELECT r.user_id, z.zone, CASE WHEN r.hour BETWEEN 9 AND 17 THEN 'work'
 first_zone AS (SELECT user_id, part, zone FROM seen QUALIFY row_number() OVER (PARTITION BY user_id, part ORDER BY n DESC, zone) = 1)
 SELECT h.zone AS home_zone, w.zone AS work_zone, count(*) AS users
 FROM first_zone h JOIN first_zone w USING (user_id) WHERE h.part = 'home' AND w.part = 'work' GROUP BY 1, 2"""
+PHONE_TRIP_MATRIX_SQL = _BOTH_CARRIERS + """,
+recs AS (SELECT user_id, time, CAST(lon AS DOUBLE) AS lon, CAST(lat AS DOUBLE) AS lat FROM both_carriers),
+""" + _q.locate_points("recs", "zone", "zone", "-1", box=True).strip() + f""",
+seen AS (SELECT DISTINCT r.user_id, r.time, z.zone FROM recs r JOIN zone_of z ON z.lon = r.lon AND z.lat = r.lat),
+opened AS (SELECT *, coalesce(lag(zone) OVER w <> zone OR date_diff('second', lag(time) OVER w, time) > {stays.GAP_S}, true) AS opens
+           FROM seen WINDOW w AS (PARTITION BY user_id ORDER BY time, zone)),
+runs AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY time, zone) AS run FROM opened),
+stays AS (SELECT user_id, run, any_value(zone) AS zone, min(time) AS first, max(time) AS last
+          FROM runs GROUP BY user_id, run HAVING date_diff('second', min(time), max(time)) >= {stays.STAY_S}),
+moves AS (SELECT user_id, lag(zone) OVER w AS o, zone AS d, lag(last) OVER w AS start, first
+          FROM stays WINDOW w AS (PARTITION BY user_id ORDER BY run))
+SELECT o, d, CAST(hour(start) AS INTEGER) AS hour, count(*) AS trips, count(DISTINCT user_id) AS users
+FROM moves WHERE o <> d AND date_diff('second', start, first) <= {stays.GAP_S} GROUP BY 1, 2, 3"""

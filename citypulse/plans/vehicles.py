@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import metrics, trips
+from citypulse.operators.clusters import clusters
 from citypulse.operators.following import seen_before
 from citypulse.operators.nearest import NearestStation
 from citypulse.operators.spatial import NO_DISTRICT, CellIndex, locate
 from citypulse.plans import inputs
 from citypulse.plans.subway import trip_district_tags
+from citypulse.session import materialize
 from citypulse.sources import cards, gps, network
 from citypulse.plans import reference_ctes as _q
 
@@ -138,6 +140,21 @@ def taxi_pickups_after_exits(spark: SparkSession, data_dir: str, near_m: int = 1
         (F.sum(followed * F.col("gap_s")) / F.sum(followed)).alias("mean_gap_s"))
 
 
+def taxi_ranks(spark: SparkSession, data_dir: str, dwell_s: int = trips.STAND_S, eps_m: int = 100, min_stands: int = 3) -> DataFrame:
+    """Places where free taxis wait: clusters of stands with at least min_stands stands within eps_m metres.
+
+    lon and lat are the mean position of a rank's stands, first_lon and first_lat that of its most western one.
+    """
+    stands = trips.taxi_stands(gps.taxi_fixes(inputs.feed(spark, data_dir, "taxi_gps"), keep_raw=True), dwell_s)
+    visits = materialize(stands.groupBy("lon", "lat", "plate").agg(F.count(F.lit(1)).alias("n")))
+    found = clusters(visits.groupBy("lon", "lat").agg(F.sum("n").alias("n")), eps_m, min_stands)
+    n = F.sum("n")
+    return visits.join(found, ["lon", "lat"]).groupBy("cluster").agg(
+        F.min(F.struct("lon", "lat")).alias("first"), (F.sum(F.col("lon") * F.col("n")) / n).alias("lon"),
+        (F.sum(F.col("lat") * F.col("n")) / n).alias("lat"), n.alias("stands"), F.count_distinct("plate").alias("taxis"),
+    ).select(F.col("first.lon").alias("first_lon"), F.col("first.lat").alias("first_lat"), "lon", "lat", "stands", "taxis")
+
+
 def taxi_occupancy_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi supply and use per traffic zone, day and hour.
 
@@ -234,3 +251,20 @@ legs AS (
 ),""" + _q.polygon_edges("zone", "zone") + "," + _q.locate_points("legs", "zone", "zone", "-1", box=True) + """
 SELECT mode, zone, CAST(hour(time) AS INTEGER) AS hour, count(*) AS legs, sum(km) AS distance_km, sum(km) * 3600 / sum(s) AS speed_kmh
 FROM legs JOIN zone_of USING (lon, lat) GROUP BY 1, 2, 3"""
+TAXI_RANKS_SQL = "WITH RECURSIVE " + _q.TAXI_FIXES + """,
+fixes AS (SELECT DISTINCT plate, time, raw, lon, lat, occupied FROM taxi_fixes),
+opened AS (SELECT *, occupied OR coalesce(lag(occupied) OVER w OR lag(lon) OVER w <> lon OR lag(lat) OVER w <> lat, true) AS opens
+           FROM fixes WINDOW w AS (PARTITION BY plate ORDER BY time, raw)),
+runs AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY plate ORDER BY time, raw) AS run FROM opened),
+stands AS (SELECT row_number() OVER () AS id, plate, any_value(lon) AS lon, any_value(lat) AS lat FROM runs WHERE NOT occupied
+           GROUP BY plate, run HAVING date_diff('second', min(time), max(time)) >= 20),
+near AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b FROM stands a JOIN stands b ON abs(a.lat - b.lat) < 0.001
+     AND 12742000 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+                              + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)) <= 100),
+busy AS MATERIALIZED (SELECT a AS id FROM near GROUP BY a HAVING count(*) >= 3),
+linked AS MATERIALIZED (SELECT a, b FROM near WHERE a IN (SELECT id FROM busy) AND b IN (SELECT id FROM busy)),
+reached AS (SELECT id AS a, id AS b FROM busy UNION SELECT r.a, l.b FROM reached r JOIN linked l ON l.a = r.b),
+ranks AS (SELECT a AS id, min(b) AS rank FROM reached GROUP BY a)
+SELECT min(lon) AS first_lon, arg_min(lat, (lon, lat)) AS first_lat, avg(lon) AS lon, avg(lat) AS lat, count(*) AS stands, count(DISTINCT plate) AS taxis
+FROM stands JOIN ranks USING (id) GROUP BY rank"""

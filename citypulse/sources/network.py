@@ -93,14 +93,14 @@ def district_stations(district_lines: DataFrame, district: str) -> DataFrame:
     )
 
 
-def station_points(district_lines: DataFrame) -> DataFrame:
-    """station, lon, lat of the subway stations; the first listed position of a station counts.
+def station_points(district_lines: DataFrame, suffix: str = SUBWAY_SUFFIX) -> DataFrame:
+    """station, lon, lat of the stations whose listed names end in suffix; the first listed position of a station counts.
 
-    Rows without the subway suffix or with a position that isn't a pair of numbers are left out.
+    Rows with another name or with a position that isn't a pair of numbers are left out.
     """
     f = fields("line")
     rows = district_lines.select("line_no", field(f, 0).alias("name"), field(f, 1).alias("x"), field(f, 2).alias("y"))
-    good = rows.where(F.col("name").endswith(SUBWAY_SUFFIX) & is_decimal(F.col("x")) & is_decimal(F.col("y")))
-    return good.groupBy(strip_subway_suffix(F.col("name")).alias("station")).agg(
+    good = rows.where(F.col("name").endswith(suffix) & is_decimal(F.col("x")) & is_decimal(F.col("y")))
+    return good.groupBy(F.col("name").substr(F.lit(1), F.length("name") - len(suffix)).alias("station")).agg(
         F.min_by(F.struct(F.col("x").cast("double").alias("lon"), F.col("y").cast("double").alias("lat")), "line_no").alias("at")
     ).select("station", "at.lon", "at.lat")

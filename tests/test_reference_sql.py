@@ -4,7 +4,7 @@ running that statement over the same raw tables."""
 import pytest
 
 from compare import diff, duck_rows, spark_rows
-from citypulse.plans import density, geo, ingest, network, subway, vehicles, walking
+from citypulse.plans import density, geo, ingest, journeys, network, subway, vehicles, walking
 
 CASES = [
     (ingest.ingest_subway_taps, ingest.INGEST_SUBWAY_TAPS_SQL),
@@ -39,6 +39,8 @@ CASES = [
     (subway.station_hourly_flows, subway.STATION_HOURLY_FLOWS_SQL),
     (subway.bus_boardings_by_route_hour, subway.BUS_BOARDINGS_BY_ROUTE_HOUR_SQL),
     (subway.bus_subway_transfers, subway.BUS_SUBWAY_TRANSFERS_SQL),
+    (journeys.bus_trips, journeys.BUS_TRIPS_SQL),
+    (journeys.transit_journeys, journeys.TRANSIT_JOURNEYS_SQL),
     (vehicles.taxi_trips, vehicles.TAXI_TRIPS_SQL),
     (vehicles.car_sessions, vehicles.CAR_SESSIONS_SQL),
     (vehicles.taxi_od_min, vehicles.TAXI_OD_MIN_SQL),
@@ -49,12 +51,14 @@ CASES = [
     (vehicles.car_delay_by_district, vehicles.CAR_DELAY_BY_DISTRICT_SQL),
     (vehicles.taxi_occupancy_by_zone_hour, vehicles.TAXI_OCCUPANCY_BY_ZONE_HOUR_SQL),
     (vehicles.zone_speed_by_hour, vehicles.ZONE_SPEED_BY_HOUR_SQL),
+    (vehicles.taxi_ranks, vehicles.TAXI_RANKS_SQL),
     (density.visit_counts, density.VISIT_COUNTS_SQL),
     (density.crowd_density_5min, density.CROWD_DENSITY_5MIN_SQL),
     (density.density_by_date, density.DENSITY_BY_DATE_SQL),
     (density.density_rounded_cells, density.DENSITY_ROUNDED_CELLS_SQL),
     (density.zone_hourly_density, density.ZONE_HOURLY_DENSITY_SQL),
     (density.phone_commute_matrix, density.PHONE_COMMUTE_MATRIX_SQL),
+    (density.phone_trip_matrix, density.PHONE_TRIP_MATRIX_SQL),
     (walking.prev_stations, walking.PREV_STATIONS_SQL),
     (walking.next_stations, walking.NEXT_STATIONS_SQL),
     (walking.station_pairs, walking.STATION_PAIRS_SQL),
