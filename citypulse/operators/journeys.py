@@ -26,7 +26,8 @@ def bus_rides(taps: DataFrame, places: DataFrame, max_s: int = RETURN_S) -> Data
     cols = ["time", "train_id", "raw", "status", "station", "line"]
     boardings = fold_copies(taps.where((F.col("status") == "bus") | F.col("tap_in")), ["card_id"], cols, count_col=None)
     bus_stops = places.where("status = 'bus'").drop("status")
-    routes = boardings.where("status = 'bus'").select("line", "station").distinct().join(bus_stops, "station")
+    # From the feed once more: its few distinct stops are found before any shuffle.
+    routes = taps.where(F.col("status") == "bus").select("line", "station").distinct().join(bus_stops, "station")
     routes = routes.groupBy("line").agg(F.collect_list(F.struct("station", "lon", "lat")).alias("stops"))
     rides = with_next(boardings, ["card_id"], cols, ["time", "status", "station"]).where("status = 'bus'")
     # Only a next boarding in time has a place.
