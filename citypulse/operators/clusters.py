@@ -85,19 +85,19 @@ def linked_cells(busy: DataFrame, grid: Grid) -> DataFrame:
 def groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """node and root, the smallest node that links (a, b) connect it with.
 
-    Each round takes the smallest root among a node's neighbours, and then that root's own,
-    so roots travel ever further in one round.
+    Each round offers the smallest root among a node's neighbours to the node and to its
+    root, so that all nodes below that root follow.  Then each takes its new root's own.
     """
     both = materialize(links.select("a", "b").union(links.select("b", "a")))
     roots = materialize(nodes.select("node", F.col("node").alias("root")))
     while True:
         offered = both.join(roots.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("offer"))
-        hung = roots.join(offered, "node", "left").select("node", F.col("root").alias("old"), F.least("root", "offer").alias("via"))
-        # The root of the new root was known before this round.
-        jumped = materialize(hung.join(roots.select(F.col("node").alias("via"), "root"), "via").select("node", "root", "old"))
-        roots = jumped.select("node", "root")
-        if jumped.where("root != old").isEmpty():
+        takers = F.explode(F.array("node", "root")).alias("node")
+        best = offered.join(roots, "node").where("offer < root").select(takers, "offer").groupBy("node").agg(F.min("offer").alias("offer"))
+        hung = materialize(roots.join(best, "node", "left").select("node", F.col("root").alias("old"), F.least("root", "offer").alias("via")))
+        if hung.where("via != old").isEmpty():
             return roots
+        roots = materialize(hung.select("node", "via").join(hung.select(F.col("node").alias("via"), F.col("via").alias("root")), "via").select("node", "root"))
 
 
 def clusters(places: DataFrame, eps_m: float, least: int) -> DataFrame:

@@ -7,6 +7,8 @@ partition coalescing) when a caller builds the session through `build_session`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes.  The broadcast threshold is the size check behind
@@ -58,7 +60,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write df to the shared checkpoint folder and read it back.
 
     Used where one result feeds several later stages, so an executor loss
-    re-reads the saved rows instead of recomputing the whole lineage.
+    re-reads the saved rows instead of recomputing the whole lineage.  The
+    planner sees the size of the saved rows.  A Spark checkpoint would keep the
+    estimate made before, and in a loop of joins these multiply until the
+    numbers alone fill the driver's memory.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/citypulse/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

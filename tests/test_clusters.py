@@ -3,7 +3,8 @@
 import random
 
 import pytest
-from citypulse.operators.clusters import clusters
+from citypulse.operators.clusters import clusters, groups
+from citypulse.session import materialize
 from test_nearest import metres
 
 
@@ -43,3 +44,22 @@ def test_clusters_equal_all_pairs(spark, lon, lat, spread, least):
 def test_no_busy_places(spark):
     rows = spark.createDataFrame([(1.0, 1.0, 2), (1.0, 2.0, 1)], "lon double, lat double, n bigint")
     assert clusters(rows, 100, 3).count() == 0 and clusters(rows.limit(0), 100, 3).count() == 0
+
+
+def test_size_estimates_stay_small_in_long_chains(spark, monkeypatch):
+    """Two chains of nodes in random order; an estimate that grows with each round would fill the driver's memory."""
+    order = list(range(4000))
+    random.Random(4).shuffle(order)
+    chains = order[:2500], order[2500:]
+    links = spark.createDataFrame([x for c in chains for x in zip(c, c[1:])], "a bigint, b bigint")
+    sizes = []
+
+    def measured(df):
+        saved = materialize(df)
+        sizes.append(saved._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return saved
+
+    monkeypatch.setattr("citypulse.operators.clusters.materialize", measured)
+    found = {r.node: r.root for r in groups(spark.range(4000).toDF("node"), links).collect()}
+    assert found == {node: min(c) for c in chains for node in c}
+    assert max(sizes) < 10_000_000 and len(sizes) < 40
