@@ -2,14 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citypulse.llm.shipping import send_package
 from citypulse.llm.storage import saved
 
 # Edges of one node that are joined in one task, and how many nodes at most may have more.
 PART_EDGES = 1000
 MOST_HUBS = 100_000
+# Edges that a task contracts at once.
+FOREST_EDGES = 1_000_000
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node that edges (a, b) connect with a smaller one, and the smallest of these."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    hung = root != np.arange(len(nodes))
+    return nodes[hung], nodes[root[hung]]
+
+
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stars (u, v) that connect the same nodes as the edges, a part of them at a time."""
+    def contracted() -> pa.RecordBatch:
+        a, b = (np.concatenate([x.column(i).to_numpy() for x in held]) for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in stars(a, b)], ["u", "v"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= FOREST_EDGES:
+            yield contracted()
+            held = []
+    if held:
+        yield contracted()
+
+
+def contracted(edges: DataFrame) -> DataFrame:
+    return saved(edges.toDF("a", "b").filter("a <> b").mapInArrow(contract, "u bigint, v bigint"), "edges")
 
 
 def beside_least(rows: DataFrame, least: DataFrame, edges: int) -> DataFrame:
@@ -27,26 +68,21 @@ def beside_least(rows: DataFrame, least: DataFrame, edges: int) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """node and root, its component's smallest node, for every node in edges (a, b).
+    """node and root, its component's smallest node, for every node in edges (a, b), both bigint.
 
-    Each round hangs a node's larger neighbours on its smallest one, then its smaller
-    neighbours and itself, until only stars remain.  A node's neighbours are reduced by
-    partial aggregation and never gathered, so a centre may have any number of them.
-    Nulls and loops are ignored.
+    Steps take turns to hang a node's larger neighbours on its smallest one, and its smaller
+    neighbours and itself, until only stars remain.  Each task first contracts the edges it
+    has.  A node's neighbours are reduced by partial aggregation and never gathered, so a
+    centre may have any number of them.  Nulls and loops are ignored.
     """
-    edges = saved(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                  .filter("u > v").distinct(), "edges")
-    before, size = None, edges.count()
+    send_package(edges.sparkSession)
+    edges, upward = contracted(edges.select("a", "b")), False
     while True:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
-        large = saved(beside_least(both.filter("v > u"), least, size).select(F.col("v").alias("u"), F.col("m").alias("v"))
-                      .distinct(), "edges")
-        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
-        small = beside_least(large, least, size).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = saved(small.filter("u > v").union(least.select("u", "m")).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
-                edges.select("v", "v").distinct())
-        before, size = now, now[0]
+        # Each node is beside itself where it has larger neighbours, so in a star all nodes have one v.
+        least = saved(edges.union(edges.select("v", "v")).groupBy("u").agg(
+            F.min("v").alias("m"), F.max("v").alias("most"), F.count("*").alias("n")), "least")
+        if least.filter("m <> most").isEmpty():
+            return least.select(F.col("u").alias("node"), F.col("m").alias("root"))
+        rows = edges.select(F.col("v").alias("u"), F.col("u").alias("v")) if upward else edges
+        hung = beside_least(rows, least, edges.count()).select("v", "m")
+        edges, upward = contracted(hung if upward else hung.union(least.select("u", "m"))), not upward

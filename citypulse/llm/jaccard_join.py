@@ -214,14 +214,14 @@ def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
         small = live.filter(F.lit(last) | (F.col("size") <= BUCKET))
         small = in_block_pairs(small.withColumn("blocks", F.ceil(F.col("size") / BUCKET)), "path", "blocks", "id")
         found.append(saved(small.select("path", "id", "sketch").repartition("path").sortWithinPartitions("path", "id")
-                           .mapInArrow(compare_buckets(keep), "a bigint, b bigint").distinct(), "links"))
+                           .mapInArrow(compare_buckets(keep), "a bigint, b bigint"), "links"))
         if last or not sizes.filter(F.col("size") > BUCKET).limit(1).count():
             break
         hubs = saved(sizes.filter(F.col("size") > BUCKET).select("path", "hub")
                      .join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub"), "hubs")
         on = saved(nodes.join(hubs, "path").join(sketches, "id").select("path", "id", "sketch", "hub", "hub_sketch")
                    .mapInArrow(past_hubs(near_hub, similarity), "path bigint, id bigint, hub bigint"), "paths")
-        found.append(on.filter("path is null").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
+        found.append(on.filter("path is null").select(F.col("id").alias("a"), F.col("hub").alias("b")))
         nodes = on.filter("path is not null").select("path", "id")
     out = found[0]
     for part in found[1:]:
@@ -273,7 +273,7 @@ def compared_in_groups(docs: DataFrame, texts: DataFrame, candidates: DataFrame,
     texts are (id, n), a doc_id for each set and the set's size; candidates (a, b) tie them
     into groups.  links counts the set's links there, and root is a set that they lead to.
     """
-    groups = saved(components(candidates), "groups")
+    groups = components(candidates)
     members = groups.join(texts.select(F.col("id").alias("node"), "n"), "node")
     weight = F.greatest("n", F.lit(LEAST_WEIGHT))
     blocks = members.groupBy("root").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"))

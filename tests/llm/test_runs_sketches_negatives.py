@@ -156,3 +156,11 @@ def test_components_split_a_large_hub(spark, monkeypatch):
     edges = [(5, i) for i in range(100, 400)] + [(399, 400), (400, 1), (1, 1), (None, 3), (7, 8)]
     rows = components.components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     assert {(r.node, r.root) for r in rows} == {(i, 1) for i in (1, 5, *range(100, 401))} | {(7, 7), (8, 7)}
+
+
+def test_components_of_stars_take_no_further_steps(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(components, "saved", lambda df, purpose, save=components.saved: saved.append(purpose) or save(df, purpose))
+    edges = spark.createDataFrame([(i % 3, i) for i in range(3, 60)], "a bigint, b bigint").coalesce(1)
+    assert {(r.node, r.root) for r in components.components(edges).collect()} == {(i, i % 3) for i in range(60)}
+    assert len(saved) == 2
